@@ -1,0 +1,20 @@
+"""Size-checked broadcast.
+
+A side is broadcast only when a count proves it small; otherwise the join is left
+to the planner (sort-merge or shuffled hash, with adaptive skew handling). Use it
+only on dimension-like inputs whose count is cheap, never on the fact table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a lookup that may be shipped to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
