@@ -1,9 +1,10 @@
 """SQL statements of the queries, kept as files beside the code that runs them.
 
-Each ``<name>.sql`` states in plain SQL, over tables registered under their input
-names, what the query of the same name returns. The statements use only SQL that
-Spark and DuckDB both accept, so they serve as independent checks of the DataFrame
-implementations, and Spark can run them directly (see :func:`run_sql`).
+Each ``<name>.sql`` states in plain SQL (DuckDB dialect), over the input tables
+registered under their names, what the query of the same name returns. They are
+independent checks of the DataFrame implementations: the tests run both and compare.
+``mart_for_day_parameterized.sql`` is different: it is Spark SQL that the
+``global_metrics_for_day`` query runs through :func:`run_sql` with bound parameters.
 """
 
 from __future__ import annotations
