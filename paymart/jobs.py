@@ -102,6 +102,49 @@ def batch_lines(lines: DataFrame, stop_at_gap: bool = True) -> DataFrame:
     return lines.join(F.broadcast(ok), "file_name", "left_semi")
 
 
+def plan_insertions(
+    spark: SparkSession,
+    lines: DataFrame,
+    root: str,
+    run: str,
+    null_keys: str = "row",
+    stop_at_gap: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """Parse batch lines, quarantine rejects and fix the rows staging will insert.
+
+    Returns ``(parsed, inserted)``, both written under ``run``: every data line with
+    its verdict, and the rows to insert with their ``source_file``. The staged table
+    itself is not changed here.
+    """
+    parsed = _materialize(parse_lines(batch_lines(lines, stop_at_gap), TRANSACTIONS), f"{run}/parsed")
+    write_rejects(rejects(parsed), root, TRANSACTIONS)
+    good = good_rows(parsed, TRANSACTIONS)
+    ordered = with_partition_column(merge_order_rows(good, TRANSACTIONS, null_keys), TRANSACTIONS)
+    target = _days_filter(read_table(spark, root, TRANSACTIONS), ordered, TRANSACTIONS.partition_by)
+    fresh = new_rows(ordered, target, TRANSACTIONS.key, null_keys)
+    inserted = _materialize(
+        fresh.select("source_file", *TRANSACTIONS.stored_schema.fieldNames()), f"{run}/inserted"
+    )
+    return parsed, inserted
+
+
+def append_missing(spark: SparkSession, rows: DataFrame, root: str, null_keys: str = "row") -> int:
+    """Append the rows whose key the staged table does not hold yet.
+
+    Appending a fixed set of planned rows this way is idempotent: a retry after a
+    partial or complete earlier append adds only what is still missing.
+    """
+    stored = rows.select(*TRANSACTIONS.stored_schema.fieldNames())
+    target = _days_filter(read_table(spark, root, TRANSACTIONS), stored, TRANSACTIONS.partition_by)
+    missing = new_rows(stored, target, TRANSACTIONS.key, null_keys)
+    run = _run_folder(root, "append")
+    pending = _materialize(missing, f"{run}/pending")
+    n = pending.count()
+    if n:
+        write_table(pending, root, TRANSACTIONS)
+    return n
+
+
 def stage_transactions(
     spark: SparkSession,
     lines: DataFrame,
@@ -113,22 +156,16 @@ def stage_transactions(
 
     Files apply in ascending number: a key's rows come only from the first file
     holding it, and only when the staged table lacks the key. A rerun over the same
-    files inserts nothing (with ``null_keys="row"``).
+    files inserts nothing (with ``null_keys="row"``). Files after the first missing
+    number wait until the gap is filled, unless ``stop_at_gap`` is false.
     """
     run = _run_folder(root, "stage_transactions")
-    parsed = _materialize(parse_lines(batch_lines(lines, stop_at_gap), TRANSACTIONS), f"{run}/parsed")
-    rej = rejects(parsed)
-    write_rejects(rej, root, TRANSACTIONS)
-    good = good_rows(parsed, TRANSACTIONS)
-    ordered = with_partition_column(merge_order_rows(good, TRANSACTIONS, null_keys), TRANSACTIONS)
-    target = read_table(spark, root, TRANSACTIONS)
-    target = _days_filter(target, ordered, TRANSACTIONS.partition_by)
-    fresh = new_rows(ordered, target, TRANSACTIONS.key, null_keys)
-    inserted = _materialize(fresh.select(*TRANSACTIONS.stored_schema.fieldNames()), f"{run}/inserted")
+    parsed, planned = plan_insertions(spark, lines, root, run, null_keys, stop_at_gap)
+    inserted = planned.select(*TRANSACTIONS.stored_schema.fieldNames())
     n = inserted.count()
     if n:
         write_table(inserted, root, TRANSACTIONS)
-    return StageResult(inserted, rej, n, run)
+    return StageResult(inserted, rejects(parsed), n, run)
 
 
 def stage_rates(spark: SparkSession, lines: DataFrame, root: str) -> StageResult:
@@ -252,6 +289,8 @@ def seed(spark: SparkSession, root: str, spec: TableSpec, rows: DataFrame) -> st
 
 __all__ = [
     "StageResult",
+    "append_missing",
+    "plan_insertions",
     "as_date",
     "backfill",
     "daily_run",
