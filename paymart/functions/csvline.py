@@ -17,9 +17,14 @@ _EVEN_QUOTES_AHEAD = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def split_fields(line: Column) -> Column:
-    """Raw fields of a CSV line, quotes still in place; trailing empty fields kept."""
+    """Raw fields of a CSV line, quotes still in place; trailing empty fields kept.
+
+    Lines without a quote, the common case, take a plain split on commas; only quoted
+    lines pay for the quote-parity split.
+    """
     pieces = F.split(F.reverse(line), _EVEN_QUOTES_AHEAD, -1)
-    return F.transform(F.reverse(pieces), lambda p: F.reverse(p))
+    quoted = F.transform(F.reverse(pieces), lambda p: F.reverse(p))
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
 def unquote(field: Column) -> Column:

@@ -120,7 +120,9 @@ def plan_insertions(
     write_rejects(rejects(parsed), root, TRANSACTIONS)
     good = good_rows(parsed, TRANSACTIONS)
     ordered = with_partition_column(merge_order_rows(good, TRANSACTIONS, null_keys), TRANSACTIONS)
-    target = _days_filter(read_table(spark, root, TRANSACTIONS), ordered, TRANSACTIONS.partition_by)
+    # The days of the good rows (read from the written parse) bound the days touched.
+    touched = with_partition_column(good.select("transaction_dt"), TRANSACTIONS)
+    target = _days_filter(read_table(spark, root, TRANSACTIONS), touched, TRANSACTIONS.partition_by)
     fresh = new_rows(ordered, target, TRANSACTIONS.key, null_keys)
     inserted = _materialize(
         fresh.select("source_file", *TRANSACTIONS.stored_schema.fieldNames()), f"{run}/inserted"

@@ -18,3 +18,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame over the cluster when its scan yields too few partitions.
+
+    A large input already arrives in many splits and is returned unchanged (no
+    shuffle). A small file with one row group would otherwise run CPU-heavy parsing
+    in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paymart.functions import field_at, parse_fields, strict_cast
+from paymart.operators.sizing import spread
 from paymart.specs import TableSpec
 
 
@@ -37,7 +38,7 @@ def _first(flags: list[tuple[str, Column]]) -> Column:
 
 def raw_fields(lines: DataFrame, header_lines: int = 1) -> DataFrame:
     """Data lines with their fields split and unquoted: ``_fields`` and ``n_fields``."""
-    data = lines.where(F.col("line_no") > header_lines)
+    data = spread(lines.where(F.col("line_no") > header_lines))
     return data.select(
         F.col("file_name").alias("source_file"),
         "line_no",

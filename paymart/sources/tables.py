@@ -55,12 +55,14 @@ def with_partition_column(df: DataFrame, spec: TableSpec) -> DataFrame:
 def write_table(df: DataFrame, root: str, spec: TableSpec, mode: str = "append") -> str:
     """Write rows in table order, partitioned as the spec says.
 
-    Rows are not shuffled by day first: a busy day would then land in one task. Each
-    task writes one file per day it holds; ``spark.sql.files.maxRecordsPerFile``
-    bounds file size.
+    Rows are rebalanced by partition value before the write, so each day is written
+    by few tasks into few files; adaptive execution splits a busy day over several
+    tasks and merges quiet ones, so a hot day never lands in a single task.
     """
     path = table_path(root, spec)
     df = with_partition_column(df, spec).select(*spec.stored_schema.fieldNames())
+    if spec.partition_by is not None:
+        df = df.hint("rebalance", spec.partition_by)
     writer = df.write.mode(mode)
     if spec.partition_by is not None:
         writer = writer.partitionBy(spec.partition_by)
