@@ -7,7 +7,7 @@ rates, ignored amount corrections, re-inserted incomplete keys and so on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.functions.keys import has_null_key
@@ -157,3 +157,47 @@ def reject_summary(rejected: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("raw_record").alias("n_distinct_records"),
     )
+
+
+def status_variants(tx: DataFrame, done: str = DONE) -> DataFrame:
+    """Per day, statuses that read as ``done`` once case and blanks are ignored.
+
+    The mart counts the exact status only, so rows written ``Done`` or ``done `` are
+    silently left out; this shows how many rows and how much native money that is.
+    """
+    near = F.lower(F.trim(F.col("status"))) == F.lit(done)
+    rows = with_business_date(tx.where(near & (F.col("status") != F.lit(done))))
+    return rows.groupBy("transaction_date", "status").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("amount").alias("native_amount"),
+    )
+
+
+def rate_gaps(tx: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
+    """Per currency and day with completed payments but no same-day rate into the base:
+    the last earlier day that had one (NULL if none) and how many days it lies back.
+
+    An as-of lookup without a range join: the payment days and rate days of a currency
+    are unioned and ordered, and a running maximum over the rate days carries the last
+    quote forward. One row per (currency, day), so the window holds a currency's
+    calendar, never its payments.
+    """
+    quoted = base_rate_lookup(rates, base).select("currency_code", "transaction_date").distinct()
+    days = (
+        with_business_date(eligible(tx).select("currency_code", "transaction_dt"))
+        .where(F.col("transaction_date").isNotNull() & F.col("currency_code").isNotNull())
+        .select("currency_code", "transaction_date")
+        .distinct()
+    )
+    cal = days.withColumn("paid", F.lit(True)).join(
+        quoted.withColumn("quoted", F.lit(True)), ["currency_code", "transaction_date"], "full_outer"
+    )
+    w = Window.partitionBy("currency_code").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
+    cal = cal.withColumn("last_quote_day", F.max(F.when(F.col("quoted"), F.col("transaction_date"))).over(w))
+    gaps = cal.where(F.col("paid") & F.col("quoted").isNull())
+    return gaps.select(
+        "transaction_date",
+        "currency_code",
+        "last_quote_day",
+        F.datediff("transaction_date", "last_quote_day").alias("days_back"),
+    )

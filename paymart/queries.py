@@ -131,6 +131,16 @@ def metrics_drift(spark: SparkSession, folder: str) -> DataFrame:
     return audits.metrics_drift(inputs.daily_metrics(spark, folder), recomputed)
 
 
+def status_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose status is 'done' but for case or blanks, which the mart leaves out."""
+    return audits.status_variants(inputs.payments(spark, folder))
+
+
+def rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment days without a same-day rate into the base, with the last quoted day."""
+    return audits.rate_gaps(inputs.payments(spark, folder), inputs.rate_history(spark, folder))
+
+
 # ---------------------------------------------------------------- lines and files
 
 
