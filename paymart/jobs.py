@@ -284,6 +284,34 @@ def daily_run(
     return publish(spark, root, run_date, base)
 
 
+def merge_insert(
+    spark: SparkSession,
+    source: DataFrame,
+    root: str,
+    spec: TableSpec,
+    null_keys: str = "row",
+) -> DataFrame:
+    """Insert-only merge of ``source`` into the table of ``spec`` under ``root``.
+
+    Rows whose key the table already holds are skipped; published or staged rows are
+    never updated. The rows to insert are written under the run folder before the
+    append, so the count and the append see the same rows. Returns them.
+    """
+    target = read_table(spark, root, spec)
+    source = with_partition_column(source, spec) if spec.partition_by == "transaction_date" else source
+    if spec.partition_by is not None and spec.partition_by in source.columns:
+        target = _days_filter(target, source.select(spec.partition_by), spec.partition_by)
+    if spec.required and set(spec.key) <= set(spec.required):
+        fresh = new_keys(source, target, spec.key)
+    else:
+        fresh = new_rows(source, target, spec.key, null_keys)
+    run = _run_folder(root, f"merge_{spec.name}")
+    inserted = _materialize(fresh.select(*spec.stored_schema.fieldNames()), f"{run}/inserted")
+    if inserted.count():
+        write_table(inserted, root, spec)
+    return inserted
+
+
 def seed(spark: SparkSession, root: str, spec: TableSpec, rows: DataFrame) -> str:
     """Load existing rows into a table under ``root`` with its stored layout."""
     return write_table(rows.select(*spec.columns), root, spec, mode="overwrite")
@@ -296,6 +324,7 @@ __all__ = [
     "as_date",
     "backfill",
     "daily_run",
+    "merge_insert",
     "merge_metrics",
     "publish",
     "read_rejects",

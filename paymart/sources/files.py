@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paymart.specs import TableSpec
+
 
 def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """``(file_name, line_no, line)`` for every line of the text files under ``path``."""
@@ -45,3 +47,27 @@ def number_lines(raw: DataFrame) -> DataFrame:
         (F.col("first_line") + F.col("row_id") - F.col("first_row_id")).cast("bigint").alias("line_no"),
         "line",
     )
+
+
+def load_csv(spark: SparkSession, path: str, spec: TableSpec, glob: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Headered CSV files bound to ``spec`` by position: (good rows, rejects).
+
+    Fields are read as text and converted once with the spec's strict rules, so
+    leading zeros, literal ``NA`` and quoted commas survive, and every line is either
+    loaded or quarantined with its reason.
+    """
+    from paymart.operators.validate import split_rejects
+
+    return split_rejects(read_lines(spark, path, glob), spec)
+
+
+def read_batches(spark: SparkSession, path: str, glob: str = "transactions_batch_*.csv", stop_at_gap: bool = True) -> DataFrame:
+    """Lines of the numbered batch files under ``path``, in one multi-file scan.
+
+    With ``stop_at_gap`` files numbered after the first missing number are left out
+    until the gap is filled; :func:`paymart.operators.merge.loadable_files` reports
+    which files those are.
+    """
+    from paymart.jobs import batch_lines
+
+    return batch_lines(read_lines(spark, path, glob), stop_at_gap)

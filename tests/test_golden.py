@@ -132,3 +132,28 @@ def test_files_after_a_gap_wait(spark, root):
     result = jobs.stage_transactions(spark, lines_frame(spark, {**B1, "transactions_batch_3.csv": BATCH_3}), root)
     assert result.rows_inserted == 9
     assert result.inserted.where("operation_id = 'f1'").count() == 0
+
+
+def test_generic_merge_insert_and_conform(spark, root):
+    from paymart.operators.project import conform
+
+    jobs.stage_rates(spark, lines_frame(spark, {"currencies_history.csv": RATES_CSV}), root)
+    jobs.stage_transactions(spark, lines_frame(spark, {**B1, **B2}), root)
+    tx = read_table(spark, root, TRANSACTIONS)
+    rows = global_metrics(tx, read_table(spark, root, RATES), day_column="transaction_date")
+    first = jobs.merge_insert(spark, conform(rows, METRICS), root, METRICS)
+    assert first.count() == 4
+    assert jobs.merge_insert(spark, conform(rows, METRICS), root, METRICS).count() == 0
+    again = jobs.merge_insert(spark, tx.drop("transaction_date"), root, TRANSACTIONS)
+    assert again.count() == 0
+
+
+def test_csv_files_load_with_rejects(spark, tmp_path):
+    from paymart.sources.files import load_csv, read_batches
+
+    for name, text in {**B1, **B2, "transactions_batch_4.csv": BATCH_3}.items():
+        (tmp_path / name).write_text(text)
+    good, rejected = load_csv(spark, str(tmp_path), TRANSACTIONS, glob="transactions_batch_*.csv")
+    assert good.count() == 10 + 7 + 1 and rejected.count() == 2
+    files = {r.file_name for r in read_batches(spark, str(tmp_path)).select("file_name").distinct().collect()}
+    assert files == {"transactions_batch_1.csv", "transactions_batch_2.csv"}
