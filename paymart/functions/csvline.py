@@ -42,8 +42,12 @@ def unquote(field: Column) -> Column:
 
 
 def parse_fields(line: Column) -> Column:
-    """Unquoted fields of a CSV line; an empty field becomes NULL. No trimming."""
-    return F.transform(split_fields(line), lambda p: F.nullif(unquote(p), F.lit("")))
+    """Unquoted fields of a CSV line; an empty field becomes NULL. No trimming.
+
+    An empty line has no fields at all, as CSV readers see it.
+    """
+    fields = F.transform(split_fields(line), lambda p: F.nullif(unquote(p), F.lit("")))
+    return F.when(line == F.lit(""), F.array().cast("array<string>")).otherwise(fields)
 
 
 def field_at(fields: Column, position: int) -> Column:

@@ -2,7 +2,8 @@
 WITH fields AS (
     SELECT file_name AS source_file, line_no, line AS raw_record,
            list_transform(
-               regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+               CASE WHEN line = '' THEN []::VARCHAR[]
+                    ELSE regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) END,
                lambda t: nullif(CASE WHEN length(t) >= 2 AND t[1] = '"' AND t[-1] = '"'
                                 THEN replace(t[2:-2], '""', '"') ELSE t END, '')
            ) AS v

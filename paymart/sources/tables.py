@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from paymart.functions import business_date
 from paymart.specs import TableSpec
@@ -18,27 +19,20 @@ def table_path(root: str, spec: TableSpec) -> str:
     return f"{root.rstrip('/')}/{spec.name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("parquet").load(path).schema
-        return True
-    except Exception as exc:  # the scan raises when nothing was written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
-
-
 def read_table(spark: SparkSession, root: str, spec: TableSpec, days=None) -> DataFrame:
     """A stored table with its declared schema; empty if it was never written.
 
     ``days`` is an optional (first, last) pair filtering the partition column, which
-    prunes the scan to those directories.
+    prunes the scan to those directories. The schema is given, so nothing is inferred
+    from file footers.
     """
     schema = spec.stored_schema
-    path = table_path(root, spec)
-    if not _exists(spark, path):
+    try:
+        df = spark.read.schema(schema).parquet(table_path(root, spec))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(path)
     if days is not None and spec.partition_by is not None:
         first, last = days
         df = df.where(F.col(spec.partition_by).between(F.lit(first), F.lit(last)))

@@ -25,10 +25,10 @@ def write_line(fields):
 @settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.lists(FIELD, min_size=1, max_size=5), min_size=1, max_size=20))
 def test_split_matches_python_csv(spark, rows):
-    lines = [write_line(r) for r in rows]
+    lines = [write_line(r) for r in rows] + [""]
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     got = [r.v for r in df.select(parse_fields(F.col("line")).alias("v")).collect()]
-    expected = [[x if x != "" else None for x in next(csv.reader([line]))] if line else [None] for line in lines]
+    expected = [[x if x != "" else None for x in next(csv.reader([line]), [])] for line in lines]
     assert got == expected
 
 
