@@ -19,7 +19,7 @@ def previous_day(run_date: Column) -> Column:
 
 
 def previous_day_of(run_date: str | _dt.date) -> _dt.date:
-    """Driver-side form of :func:`previous_day` for job parameters."""
+    """Plain-Python form of :func:`previous_day` for job parameters."""
     if isinstance(run_date, str):
         run_date = _dt.date.fromisoformat(run_date)
     return run_date - _dt.timedelta(days=1)

@@ -113,7 +113,7 @@ def plan_insertions(
     """Parse batch lines, quarantine rejects and fix the rows staging will insert.
 
     Returns ``(parsed, inserted)``, both written under ``run``: every data line with
-    its verdict, and the rows to insert with their ``source_file``. The staged table
+    its outcome, and the rows to insert with their ``source_file``. The staged table
     itself is not changed here.
     """
     parsed = _materialize(parse_lines(batch_lines(lines, stop_at_gap), TRANSACTIONS), f"{run}/parsed")

@@ -1,4 +1,4 @@
-"""Staging and publishing the hand-made fixture give the counts worked out by hand."""
+"""Staging and publishing a hand-made set of files give the counts worked out by hand."""
 
 import datetime as dt
 

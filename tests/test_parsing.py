@@ -77,13 +77,13 @@ def test_reject_order_and_byte_limits(spark):
         ]
     )
     parsed = validate.parse_lines(lines_frame(spark, {"transactions_batch_1.csv": text}), TRANSACTIONS)
-    verdicts = {r.operation_id or r.raw_record[:2]: (r.reason, r.column_name) for r in parsed.collect()}
-    assert verdicts["o1"] == ("too_long", "country")
-    assert verdicts["o2"] == ("too_long", "country")
-    assert verdicts["o3"] == (None, None)
-    assert verdicts["o4"] == (None, None)
-    assert verdicts["o5"] == ("bad_cast", "account_number_from")
-    assert verdicts["o6"] == ("field_count", None)
+    outcomes = {r.operation_id or r.raw_record[:2]: (r.reason, r.column_name) for r in parsed.collect()}
+    assert outcomes["o1"] == ("too_long", "country")
+    assert outcomes["o2"] == ("too_long", "country")
+    assert outcomes["o3"] == (None, None)
+    assert outcomes["o4"] == (None, None)
+    assert outcomes["o5"] == ("bad_cast", "account_number_from")
+    assert outcomes["o6"] == ("field_count", None)
     good = {r.operation_id: r for r in validate.good_rows(parsed, TRANSACTIONS).collect()}
     assert good["o3"].country == "north, upper" and good["o3"].currency_code == "036"
     assert good["o4"].country == "NA"
