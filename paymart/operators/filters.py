@@ -46,11 +46,12 @@ def on_days(
         return tx.where(cond)
     ts = F.col("transaction_dt")
     cond = ts.isNotNull()
+    # Zone-less literals from text, so no session or process time zone applies.
     if first is not None:
-        cond = cond & (ts >= F.lit(_dt.datetime.combine(first, _dt.time())).cast("timestamp_ntz"))
+        cond = cond & (ts >= F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz"))
     if last is not None:
-        upper = _dt.datetime.combine(last + _dt.timedelta(days=1), _dt.time())
-        cond = cond & (ts < F.lit(upper).cast("timestamp_ntz"))
+        upper = last + _dt.timedelta(days=1)
+        cond = cond & (ts < F.lit(f"{upper.isoformat()} 00:00:00").cast("timestamp_ntz"))
     return tx.where(cond)
 
 
