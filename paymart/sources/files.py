@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paymart.operators.sizing import broadcast_if_small
 from paymart.specs import TableSpec
 
 
@@ -34,14 +35,18 @@ def number_lines(raw: DataFrame) -> DataFrame:
 
     ``row_id`` grows with the position inside a split, and a split is one
     (file_name, block_start). The per-split summary is one row per split, so it is
-    small next to the lines themselves.
+    small next to the lines themselves. ``raw`` is read twice (summary, then lines);
+    both reads plan the same splits, so ``row_id`` agrees between them.
     """
     splits = raw.groupBy("file_name", "block_start").agg(
         F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row_id")
     )
     earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("first_line", F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.lit(1))
-    numbered = raw.join(splits.select("file_name", "block_start", "first_row_id", "first_line"), ["file_name", "block_start"])
+    # One row per split: broadcast once its count proves it small, so the lines
+    # themselves are never shuffled.
+    splits = broadcast_if_small(splits.select("file_name", "block_start", "first_row_id", "first_line"))
+    numbered = raw.join(splits, ["file_name", "block_start"])
     return numbered.select(
         "file_name",
         (F.col("first_line") + F.col("row_id") - F.col("first_row_id")).cast("bigint").alias("line_no"),

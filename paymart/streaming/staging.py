@@ -163,9 +163,11 @@ class MicroBatchStager:
         _overwrite(counts.select("reason", "n_lines", "source_file"), f"{f}/reject_counts", "source_file")
 
         self._late_rows(spark, data, good)
-        touched = planned.select("transaction_date").distinct()
-        self._account_totals(spark, touched)
-        self._live_mart(spark, touched)
+        # Days the batch inserted into: a bounded calendar list, collected once.
+        days = [r[0] for r in planned.select("transaction_date").distinct().collect() if r[0] is not None]
+        if days:
+            self._account_totals(spark, days)
+            self._live_mart(spark, days)
 
     def _late_rows(self, spark: SparkSession, data: DataFrame, good: DataFrame) -> None:
         f = self.folder
@@ -192,25 +194,17 @@ class MicroBatchStager:
         _overwrite(batch_max.select("batch_no", "max_dt", "source_file"), f"{f}/file_max", "source_file")
         _overwrite(late, f"{f}/late_rows", "source_file")
 
-    def _account_totals(self, spark: SparkSession, touched: DataFrame) -> None:
-        days = [r[0] for r in touched.collect()]
-        known = [d for d in days if d is not None]
-        if not known:
-            return
+    def _account_totals(self, spark: SparkSession, days: list) -> None:
         inserted = spark.read.schema(PLANNED_SCHEMA).parquet(f"{self.folder}/inserted")
-        inserted = inserted.where(F.col("transaction_date").isin(known))
-        rates = read_table(spark, self.root, RATES)
+        inserted = inserted.where(F.col("transaction_date").isin(days))
+        rates = read_table(spark, self.root, RATES).where(F.col("date_update").isin(days))
         totals = account_daily(to_base_currency(inserted, rates, self.base, day_column="transaction_date"))
         _overwrite(totals, f"{self.folder}/account_totals", "transaction_date")
 
-    def _live_mart(self, spark: SparkSession, touched: DataFrame) -> None:
-        days = [r[0] for r in touched.collect() if r[0] is not None]
-        if not days:
-            return
+    def _live_mart(self, spark: SparkSession, days: list) -> None:
         tx = read_table(spark, self.root, TRANSACTIONS).where(F.col("transaction_date").isin(days))
-        rates = read_table(spark, self.root, RATES)
-        mart = global_metrics(tx, rates, min(days), max(days), self.base, day_column="transaction_date")
-        mart = mart.where(F.col("date_update").isin(days))
+        rates = read_table(spark, self.root, RATES).where(F.col("date_update").isin(days))
+        mart = global_metrics(tx, rates, base=self.base, day_column="transaction_date")
         _overwrite(mart.select(*METRICS.columns), f"{self.folder}/live_mart", METRICS.partition_by)
 
 
