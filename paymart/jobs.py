@@ -27,7 +27,7 @@ from paymart.functions import as_date, previous_day_of
 from paymart.operators.merge import batch_number, loadable_files, merge_order_rows, new_keys, new_rows
 from paymart.operators.metrics import global_metrics
 from paymart.operators.validate import good_rows, key_violations, parse_lines, rejects
-from paymart.sources.tables import read_table, table_path, with_partition_column, write_table
+from paymart.sources.tables import read_table, staged_rows, table_path, with_partition_column, write_table
 from paymart.specs import BASE_CURRENCY, METRICS, RATES, REJECT_SCHEMA, TRANSACTIONS, TableSpec
 
 # Distinct days a merge may list to prune the target; more days scan it whole.
@@ -87,10 +87,23 @@ def _days_filter(target: DataFrame, source_days: DataFrame, day_column: str) ->
     if len(days) > MAX_PRUNED_DAYS:
         return target
     known = [d for d in days if d is not None]
+    with_null = len(known) < len(days)
     cond = F.col(day_column).isin(known) if known else F.lit(False)
-    if len(known) < len(days):
+    if with_null:
         cond = cond | F.col(day_column).isNull()
-    return target.where(cond)
+    target = target.where(cond)
+    if "transaction_dt" in target.columns:
+        # A pushable range for parts of the target without the day partition column.
+        ts = F.col("transaction_dt")
+        rng = F.lit(False)
+        if known:
+            lo = F.lit(f"{min(known).isoformat()} 00:00:00").cast("timestamp_ntz")
+            hi = F.lit(f"{(max(known) + _dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+            rng = (ts >= lo) & (ts < hi)
+        if with_null:
+            rng = rng | ts.isNull()
+        target = target.where(rng)
+    return target
 
 
 def batch_lines(lines: DataFrame, stop_at_gap: bool = True) -> DataFrame:
@@ -109,6 +122,7 @@ def plan_insertions(
     run: str,
     null_keys: str = "row",
     stop_at_gap: bool = True,
+    prior: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Parse batch lines, quarantine rejects and fix the rows staging will insert.
 
@@ -122,7 +136,7 @@ def plan_insertions(
     ordered = with_partition_column(merge_order_rows(good, TRANSACTIONS, null_keys), TRANSACTIONS)
     # The days of the good rows (read from the written parse) bound the days touched.
     touched = with_partition_column(good.select("transaction_dt"), TRANSACTIONS)
-    target = _days_filter(read_table(spark, root, TRANSACTIONS), touched, TRANSACTIONS.partition_by)
+    target = _days_filter(staged_rows(spark, root, TRANSACTIONS, prior), touched, TRANSACTIONS.partition_by)
     fresh = new_rows(ordered, target, TRANSACTIONS.key, null_keys)
     inserted = _materialize(
         fresh.select("source_file", *TRANSACTIONS.stored_schema.fieldNames()), f"{run}/inserted"
@@ -130,14 +144,16 @@ def plan_insertions(
     return parsed, inserted
 
 
-def append_missing(spark: SparkSession, rows: DataFrame, root: str, null_keys: str = "row") -> int:
+def append_missing(
+    spark: SparkSession, rows: DataFrame, root: str, null_keys: str = "row", prior: DataFrame | None = None
+) -> int:
     """Append the rows whose key the staged table does not hold yet.
 
     Appending a fixed set of planned rows this way is idempotent: a retry after a
     partial or complete earlier append adds only what is still missing.
     """
     stored = rows.select(*TRANSACTIONS.stored_schema.fieldNames())
-    target = _days_filter(read_table(spark, root, TRANSACTIONS), stored, TRANSACTIONS.partition_by)
+    target = _days_filter(staged_rows(spark, root, TRANSACTIONS, prior), stored, TRANSACTIONS.partition_by)
     missing = new_rows(stored, target, TRANSACTIONS.key, null_keys)
     run = _run_folder(root, "append")
     pending = _materialize(missing, f"{run}/pending")
@@ -153,16 +169,18 @@ def stage_transactions(
     root: str,
     null_keys: str = "row",
     stop_at_gap: bool = True,
+    prior: DataFrame | None = None,
 ) -> StageResult:
     """Stage batch files insert-only into ``transactions``; quarantine bad lines.
 
     Files apply in ascending number: a key's rows come only from the first file
     holding it, and only when the staged table lacks the key. A rerun over the same
     files inserts nothing (with ``null_keys="row"``). Files after the first missing
-    number wait until the gap is filled, unless ``stop_at_gap`` is false.
+    number wait until the gap is filled, unless ``stop_at_gap`` is false. ``prior``
+    holds rows staged before outside ``root``; they count as staged but stay put.
     """
     run = _run_folder(root, "stage_transactions")
-    parsed, planned = plan_insertions(spark, lines, root, run, null_keys, stop_at_gap)
+    parsed, planned = plan_insertions(spark, lines, root, run, null_keys, stop_at_gap, prior)
     inserted = planned.select(*TRANSACTIONS.stored_schema.fieldNames())
     n = inserted.count()
     if n:
@@ -198,9 +216,10 @@ def _publish_days(
     first: _dt.date,
     last: _dt.date,
     base: str,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Insert-only publish of the mart rows of business days [first, last]."""
-    tx = read_table(spark, root, TRANSACTIONS)
+    tx = staged_rows(spark, root, TRANSACTIONS, prior)
     rates = read_table(spark, root, RATES)
     computed = global_metrics(tx, rates, first, last, base, day_column=TRANSACTIONS.partition_by)
     published = read_table(spark, root, METRICS, days=(first, last)).select(*METRICS.key)
@@ -218,6 +237,7 @@ def publish(
     run_date: str | _dt.date,
     base: str = BASE_CURRENCY,
     restate: bool = False,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Publish the business day before ``run_date``.
 
@@ -228,8 +248,8 @@ def publish(
     """
     day = previous_day_of(run_date)
     if not restate:
-        return _publish_days(spark, root, day, day, base)
-    tx = read_table(spark, root, TRANSACTIONS)
+        return _publish_days(spark, root, day, day, base, prior)
+    tx = staged_rows(spark, root, TRANSACTIONS, prior)
     rates = read_table(spark, root, RATES)
     computed = global_metrics(tx, rates, day, day, base, day_column=TRANSACTIONS.partition_by)
     run = _run_folder(root, "restate")
@@ -245,6 +265,7 @@ def backfill(
     first_run: str | _dt.date,
     last_run: str | _dt.date,
     base: str = BASE_CURRENCY,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Publish run dates ``first_run``..``last_run`` (inclusive) in one job.
 
@@ -253,12 +274,14 @@ def backfill(
     """
     first = previous_day_of(first_run)
     last = previous_day_of(last_run)
-    return _publish_days(spark, root, first, last, base)
+    return _publish_days(spark, root, first, last, base, prior)
 
 
-def merge_metrics(spark: SparkSession, root: str, base: str = BASE_CURRENCY) -> DataFrame:
+def merge_metrics(
+    spark: SparkSession, root: str, base: str = BASE_CURRENCY, prior: DataFrame | None = None
+) -> DataFrame:
     """Insert computed mart rows of every staged day; published rows stay unchanged."""
-    tx = read_table(spark, root, TRANSACTIONS)
+    tx = staged_rows(spark, root, TRANSACTIONS, prior)
     rates = read_table(spark, root, RATES)
     computed = global_metrics(tx, rates, base=base, day_column=TRANSACTIONS.partition_by)
     published = read_table(spark, root, METRICS).select(*METRICS.key)
@@ -277,11 +300,12 @@ def daily_run(
     root: str,
     run_date: str | _dt.date,
     base: str = BASE_CURRENCY,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """One run date: stage rates and batch files, then publish the previous day."""
     stage_rates(spark, rate_file_lines, root)
-    stage_transactions(spark, batch_file_lines, root)
-    return publish(spark, root, run_date, base)
+    stage_transactions(spark, batch_file_lines, root, prior=prior)
+    return publish(spark, root, run_date, base, prior=prior)
 
 
 def merge_insert(

@@ -37,13 +37,16 @@ def on_days(
     first = as_date(first) if first is not None else None
     last = as_date(last) if last is not None else first
     if day_column is not None:
+        # The partition filter prunes directories; the timestamp range below is kept
+        # as well so that parts of the input without the partition column still skip
+        # row groups by their statistics.
         day = F.col(day_column)
         cond = day.isNotNull()
         if first is not None:
             cond = cond & (day >= F.lit(first))
         if last is not None:
             cond = cond & (day <= F.lit(last))
-        return tx.where(cond)
+        tx = tx.where(cond)
     ts = F.col("transaction_dt")
     cond = ts.isNotNull()
     # Zone-less literals from text, so no session or process time zone applies.

@@ -222,9 +222,20 @@ def merge_batches_in_order(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _staging_root(spark: SparkSession, folder: str, label: str, with_mart: bool = False, with_rates: bool = False) -> str:
+def _staging_root(
+    spark: SparkSession,
+    folder: str,
+    label: str,
+    with_mart: bool = False,
+    with_rates: bool = False,
+    with_payments: bool = False,
+) -> str:
+    """A fresh table root. The small rate and mart tables are copied in when asked;
+    the payments table is copied only where its day layout is the point, otherwise
+    jobs read it in place as ``prior``."""
     root = new_workspace(spark, label)
-    jobs.seed(spark, root, TRANSACTIONS, inputs.payments(spark, folder))
+    if with_payments:
+        jobs.seed(spark, root, TRANSACTIONS, inputs.payments(spark, folder))
     if with_rates:
         jobs.seed(spark, root, RATES, inputs.rate_history(spark, folder))
     if with_mart:
@@ -235,13 +246,15 @@ def _staging_root(spark: SparkSession, folder: str, label: str, with_mart: bool
 def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Rows staging all batch files inserts into the staged payments."""
     root = _staging_root(spark, folder, "stage_transactions")
-    return jobs.stage_transactions(spark, inputs.payment_files(spark, folder), root).inserted
+    prior = inputs.payments(spark, folder)
+    return jobs.stage_transactions(spark, inputs.payment_files(spark, folder), root, prior=prior).inserted
 
 
 def stage_transactions_reference_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Staging with plain SQL key equality: incomplete keys are always inserted."""
     root = _staging_root(spark, folder, "stage_transactions_sql_nulls")
-    return jobs.stage_transactions(spark, inputs.payment_files(spark, folder), root, null_keys="sql").inserted
+    prior = inputs.payments(spark, folder)
+    return jobs.stage_transactions(spark, inputs.payment_files(spark, folder), root, null_keys="sql", prior=prior).inserted
 
 
 def stage_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,10 +268,11 @@ def restage_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Staging run twice over the same files: the replay adds nothing."""
     root = _staging_root(spark, folder, "restage_replay")
     lines = inputs.payment_files(spark, folder)
+    prior = inputs.payments(spark, folder)
     rows = []
     for run in (1, 2):
-        result = jobs.stage_transactions(spark, lines, root)
-        staged = tables.read_table(spark, root, TRANSACTIONS).count()
+        result = jobs.stage_transactions(spark, lines, root, prior=prior)
+        staged = tables.staged_rows(spark, root, TRANSACTIONS, prior).count()
         rejected = jobs.read_rejects(spark, root, TRANSACTIONS).count()
         rows.append((run, result.rows_inserted, staged, rejected))
     return spark.createDataFrame(rows, "run int, rows_inserted bigint, staged_rows bigint, reject_rows bigint")
@@ -267,37 +281,45 @@ def restage_replay(spark: SparkSession, folder: str) -> DataFrame:
 def publish_daily(spark: SparkSession, folder: str, run_date: str = "2022-10-25") -> DataFrame:
     """Rows a run date inserts into the mart for its previous business day."""
     root = _staging_root(spark, folder, "publish_daily", with_mart=True, with_rates=True)
-    return jobs.publish(spark, root, run_date)
+    return jobs.publish(spark, root, run_date, prior=inputs.payments(spark, folder))
 
 
 def publish_daily_restate(spark: SparkSession, folder: str, run_date: str = "2022-10-16") -> DataFrame:
     """The mart's rows for one business day after replacing it with a recomputation."""
     root = _staging_root(spark, folder, "publish_daily_restate", with_mart=True, with_rates=True)
-    return jobs.publish(spark, root, run_date, restate=True)
+    return jobs.publish(spark, root, run_date, restate=True, prior=inputs.payments(spark, folder))
 
 
 def backfill(spark: SparkSession, folder: str, first_run: str = "2022-10-01", last_run: str = "2022-11-01") -> DataFrame:
     """Rows a range of run dates inserts into the mart."""
     root = _staging_root(spark, folder, "backfill", with_mart=True, with_rates=True)
-    return jobs.backfill(spark, root, first_run, last_run)
+    return jobs.backfill(spark, root, first_run, last_run, prior=inputs.payments(spark, folder))
 
 
 def merge_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Computed mart rows of all days that the published mart lacks."""
     root = _staging_root(spark, folder, "merge_metrics", with_mart=True, with_rates=True)
-    return jobs.merge_metrics(spark, root)
+    return jobs.merge_metrics(spark, root, prior=inputs.payments(spark, folder))
 
 
 def daily_run(spark: SparkSession, folder: str, run_date: str = "2022-11-02") -> DataFrame:
     """Stage the rate file and batch files, then publish the previous day."""
     root = _staging_root(spark, folder, "daily_run", with_mart=True, with_rates=True)
-    return jobs.daily_run(spark, inputs.rate_lines(spark, folder), inputs.payment_files(spark, folder), root, run_date)
+    return jobs.daily_run(
+        spark,
+        inputs.rate_lines(spark, folder),
+        inputs.payment_files(spark, folder),
+        root,
+        run_date,
+        prior=inputs.payments(spark, folder),
+    )
 
 
 def late_rows_after_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Newly staged completed payments for days and currencies already published."""
     root = _staging_root(spark, folder, "late_rows")
-    inserted = jobs.stage_transactions(spark, inputs.payment_files(spark, folder), root).inserted
+    prior = inputs.payments(spark, folder)
+    inserted = jobs.stage_transactions(spark, inputs.payment_files(spark, folder), root, prior=prior).inserted
     return audits.late_rows_after_publish(inserted, inputs.daily_metrics(spark, folder))
 
 
@@ -319,14 +341,14 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     """Payments stored by transaction day, with the row count of each partition."""
-    root = _staging_root(spark, folder, "partitioned_write")
+    root = _staging_root(spark, folder, "partitioned_write", with_payments=True)
     stored = tables.read_table(spark, root, TRANSACTIONS)
     return stored.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def payments_day_scan(spark: SparkSession, folder: str, first: str = "2022-10-10", last: str = "2022-10-16") -> DataFrame:
     """Staged payments of a day range, read from the day partitions only."""
-    root = _staging_root(spark, folder, "payments_day_scan")
+    root = _staging_root(spark, folder, "payments_day_scan", with_payments=True)
     return tables.read_table(spark, root, TRANSACTIONS, days=(D.fromisoformat(first), D.fromisoformat(last)))
 
 
@@ -341,7 +363,7 @@ def clustered_write(spark: SparkSession, folder: str, buckets: int = 16) -> Data
 
 def clone_empty_table(spark: SparkSession, folder: str) -> DataFrame:
     """An empty scratch table created like the staged transactions table."""
-    root = _staging_root(spark, folder, "clone_empty_table")
+    root = _staging_root(spark, folder, "clone_empty_table", with_payments=True)
     suffix = root.rsplit("-", 1)[-1]
     source = f"staged_transactions_{suffix}"
     scratch = f"staged_transactions_tmp_{suffix}"

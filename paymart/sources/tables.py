@@ -39,6 +39,20 @@ def read_table(spark: SparkSession, root: str, spec: TableSpec, days=None) -> Da
     return df
 
 
+def staged_rows(spark: SparkSession, root: str, spec: TableSpec, prior: DataFrame | None = None) -> DataFrame:
+    """The table under ``root`` plus rows staged earlier elsewhere.
+
+    ``prior`` is a read-only frame of rows that already count as staged (for example
+    an existing warehouse table in another layout). Jobs read through it but only
+    ever write under ``root``, so an existing fact table is never copied.
+    """
+    table = read_table(spark, root, spec)
+    if prior is None:
+        return table
+    earlier = with_partition_column(prior.select(*spec.columns), spec)
+    return table.unionByName(earlier.select(*spec.stored_schema.fieldNames()))
+
+
 def with_partition_column(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the derived partition column (the transaction day) when missing."""
     if spec.partition_by is None or spec.partition_by in df.columns:

@@ -40,7 +40,7 @@ from paymart.operators.merge import batch_number
 from paymart.operators.metrics import account_daily, global_metrics
 from paymart.operators.validate import good_rows
 from paymart.sources.files import number_lines
-from paymart.sources.tables import read_table, write_table
+from paymart.sources.tables import read_table, staged_rows, write_table
 from paymart.specs import BASE_CURRENCY, METRICS, RATES, TRANSACTIONS
 
 BATCH_GLOB = "transactions_batch_*.csv"
@@ -98,8 +98,16 @@ def read_batch_stream(spark: SparkSession, landing: str, max_files_per_trigger:
 class MicroBatchStager:
     """The ``foreachBatch`` handler: stage one micro-batch of whole files."""
 
-    def __init__(self, root: str, null_keys: str = "row", monitors: bool = True, base: str = BASE_CURRENCY):
+    def __init__(
+        self,
+        root: str,
+        null_keys: str = "row",
+        monitors: bool = True,
+        base: str = BASE_CURRENCY,
+        prior: DataFrame | None = None,
+    ):
         self.root = root.rstrip("/")
+        self.prior = prior
         self.null_keys = null_keys
         self.monitors = monitors
         self.base = base
@@ -122,13 +130,13 @@ class MicroBatchStager:
             parsed = spark.read.parquet(f"{run}/parsed")
         else:
             parsed, planned = jobs.plan_insertions(
-                spark, lines, self.root, run, self.null_keys, stop_at_gap=False
+                spark, lines, self.root, run, self.null_keys, stop_at_gap=False, prior=self.prior
             )
             planned.write.mode("overwrite").partitionBy(TRANSACTIONS.partition_by).parquet(planned_path)
         planned = spark.read.schema(PLANNED_SCHEMA).parquet(planned_path)
         if replay:
             # An earlier attempt may have appended some or all planned rows.
-            jobs.append_missing(spark, planned, self.root, self.null_keys)
+            jobs.append_missing(spark, planned, self.root, self.null_keys, prior=self.prior)
         else:
             write_table(planned.drop("source_file"), self.root, TRANSACTIONS)
         if self.monitors:
@@ -202,15 +210,17 @@ class MicroBatchStager:
         _overwrite(totals, f"{self.folder}/account_totals", "transaction_date")
 
     def _live_mart(self, spark: SparkSession, days: list) -> None:
-        tx = read_table(spark, self.root, TRANSACTIONS).where(F.col("transaction_date").isin(days))
+        tx = staged_rows(spark, self.root, TRANSACTIONS, self.prior).where(F.col("transaction_date").isin(days))
         rates = read_table(spark, self.root, RATES).where(F.col("date_update").isin(days))
         mart = global_metrics(tx, rates, base=self.base, day_column="transaction_date")
         _overwrite(mart.select(*METRICS.columns), f"{self.folder}/live_mart", METRICS.partition_by)
 
 
-def bootstrap_live_mart(spark: SparkSession, root: str, base: str = BASE_CURRENCY) -> None:
+def bootstrap_live_mart(
+    spark: SparkSession, root: str, base: str = BASE_CURRENCY, prior: DataFrame | None = None
+) -> None:
     """Fill the live mart from the staged tables before the stream starts."""
-    tx = read_table(spark, root, TRANSACTIONS)
+    tx = staged_rows(spark, root, TRANSACTIONS, prior)
     rates = read_table(spark, root, RATES)
     mart = global_metrics(tx, rates, base=base, day_column="transaction_date")
     _overwrite(mart.select(*METRICS.columns), f"{stream_folder(root)}/live_mart", METRICS.partition_by)
@@ -226,15 +236,17 @@ def stage_incremental(
     monitors: bool = True,
     available_now: bool = True,
     base: str = BASE_CURRENCY,
+    prior: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start staging the batch files of ``landing`` as they arrive.
 
     With ``available_now`` the query processes what has landed and stops; a later
     start with the same ``checkpoint`` resumes with the files that arrived since.
+    ``prior`` holds rows staged before outside ``root`` (read, never rewritten).
     """
     stream = read_batch_stream(spark, landing, max_files_per_trigger)
     writer = (
-        stream.writeStream.foreachBatch(MicroBatchStager(root, null_keys, monitors, base))
+        stream.writeStream.foreachBatch(MicroBatchStager(root, null_keys, monitors, base, prior))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
