@@ -20,7 +20,8 @@ DEFAULTS = {
 
 
 def build_session(app: str = "paymart", master: str | None = None, **conf: str) -> SparkSession:
-    builder = SparkSession.builder.appName(app)
+    """A session with the settings above; the web UI stays off unless asked for."""
+    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULTS, **conf}.items():
