@@ -201,3 +201,31 @@ def rate_gaps(tx: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> Dat
         "last_quote_day",
         F.datediff("transaction_date", "last_quote_day").alias("days_back"),
     )
+
+
+def top_sender_share(tx: DataFrame, rates: DataFrame, n: int = 5, base: str = BASE_CURRENCY) -> DataFrame:
+    """Per day and currency, the converted turnover of the ``n`` largest senders and
+    its share of the day's turnover: how concentrated activity is.
+
+    Senders rank by converted turnover (ties by account). ``row_number() <= n`` is
+    planned with a partial group limit before the shuffle, so a day with millions of
+    senders still ships at most ``n`` per map task.
+    """
+    from paymart.operators.currency import to_base_currency
+    from paymart.operators.metrics import account_daily
+
+    per_sender = account_daily(to_base_currency(tx, rates, base)).where(F.col("amount_total").isNotNull())
+    w = Window.partitionBy("transaction_date", "currency_code").orderBy(
+        F.col("amount_total").desc(), F.col("account_number_from")
+    )
+    top = per_sender.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n)
+    top = top.groupBy("transaction_date", "currency_code").agg(F.sum("amount_total").alias("top_amount"))
+    total = per_sender.groupBy("transaction_date", "currency_code").agg(F.sum("amount_total").alias("amount_total"))
+    out = top.join(total, ["transaction_date", "currency_code"])
+    return out.select(
+        F.col("transaction_date").alias("date_update"),
+        F.col("currency_code").alias("currency_from"),
+        "top_amount",
+        "amount_total",
+        F.try_divide(F.col("top_amount"), F.col("amount_total")).alias("top_share"),
+    )

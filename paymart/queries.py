@@ -141,6 +141,11 @@ def rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return audits.rate_gaps(inputs.payments(spark, folder), inputs.rate_history(spark, folder))
 
 
+def top_sender_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and currency, the turnover share of the five largest senders."""
+    return audits.top_sender_share(inputs.payments(spark, folder), inputs.rate_history(spark, folder))
+
+
 # ---------------------------------------------------------------- lines and files
 
 
