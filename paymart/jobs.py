@@ -32,6 +32,8 @@ from paymart.specs import BASE_CURRENCY, METRICS, RATES, REJECT_SCHEMA, TRANSACT
 
 # Distinct days a merge may list to prune the target; more days scan it whole.
 MAX_PRUNED_DAYS = 20_000
+# Batch files a load may name in a scan filter; more files are matched by a join.
+MAX_LISTED_FILES = 50_000
 
 
 @dataclass
@@ -110,9 +112,12 @@ def batch_lines(lines: DataFrame, stop_at_gap: bool = True) -> DataFrame:
     """Lines of numbered batch files; after the first missing number nothing loads."""
     if not stop_at_gap:
         return lines.where(batch_number(F.col("file_name")).isNotNull())
-    files = loadable_files(lines.select("file_name").distinct())
-    ok = files.where("loadable").select("file_name")
-    return lines.join(F.broadcast(ok), "file_name", "left_semi")
+    files = loadable_files(lines.select("file_name").distinct()).where("loadable").select("file_name")
+    names = [r.file_name for r in files.limit(MAX_LISTED_FILES + 1).collect()]
+    if len(names) <= MAX_LISTED_FILES:
+        # A bounded list of names becomes a filter pushed into the scan.
+        return lines.where(F.col("file_name").isin(names))
+    return lines.join(files, "file_name", "left_semi")
 
 
 def plan_insertions(

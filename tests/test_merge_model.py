@@ -67,3 +67,4 @@ def test_anti_join_null_rules(spark):
     )
     assert sorted(r.amount for r in new_rows(source, target, KEY).collect()) == [20]
     assert sorted(r.amount for r in new_rows(source, target, KEY, null_keys="sql").collect()) == [10, 20]
+
