@@ -51,3 +51,24 @@ def test_restating_one_day_leaves_other_days_untouched(spark):
     jobs.publish(spark, root, "2022-10-16", restate=True)
     after = {tuple(r) for r in read_table(spark, root, METRICS).where("date_update <> DATE'2022-10-15'").collect()}
     assert before == after
+
+
+def test_reruns_insert_nothing(spark):
+    where = folder("odd")
+    prior = inputs.payments(spark, where)
+    root = new_workspace(spark, "rerun")
+    jobs.seed(spark, root, RATES, inputs.rate_history(spark, where))
+    jobs.seed(spark, root, METRICS, inputs.daily_metrics(spark, where))
+    assert jobs.merge_metrics(spark, root, prior=prior).count() > 0
+    assert jobs.merge_metrics(spark, root, prior=prior).count() == 0
+
+    run_root = new_workspace(spark, "rerun-daily")
+    jobs.seed(spark, run_root, RATES, inputs.rate_history(spark, where))
+    jobs.seed(spark, run_root, METRICS, inputs.daily_metrics(spark, where))
+    args = (inputs.rate_lines(spark, where), inputs.payment_files(spark, where), run_root, "2022-11-02")
+    jobs.daily_run(spark, *args, prior=prior)
+    staged = read_table(spark, run_root, TRANSACTIONS).count()
+    rates = read_table(spark, run_root, RATES).count()
+    assert jobs.daily_run(spark, *args, prior=prior).count() == 0
+    assert read_table(spark, run_root, TRANSACTIONS).count() == staged
+    assert read_table(spark, run_root, RATES).count() == rates
