@@ -46,3 +46,15 @@ def test_preview_limits_before_the_shuffle(spark):
     lines = inputs.payment_files(spark, folder("sf0.001"))
     plan = plan_of(preview_lines(lines, 5))
     assert "WindowGroupLimit" in plan
+
+
+def test_prior_rows_are_read_with_a_pushed_time_range(spark):
+    from paymart.sources.tables import staged_rows
+
+    where = folder("sf0.001")
+    root = new_workspace(spark, "plans-prior")
+    tx = staged_rows(spark, root, TRANSACTIONS, inputs.payments(spark, where))
+    mart = global_metrics(tx, inputs.rate_history(spark, where), "2022-10-24", "2022-10-24", day_column="transaction_date")
+    plan = plan_of(mart)
+    assert "GreaterThanOrEqual(transaction_dt,2022-10-24T00:00)" in plan
+    assert "LessThan(transaction_dt,2022-10-25T00:00)" in plan
