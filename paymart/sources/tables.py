@@ -36,7 +36,8 @@ def read_table(spark: SparkSession, root: str, spec: TableSpec, days=None) -> Da
     if days is not None and spec.partition_by is not None:
         first, last = days
         df = df.where(F.col(spec.partition_by).between(F.lit(first), F.lit(last)))
-    return df
+    # Partition columns come back last; return the table's own column order.
+    return df.select(*schema.fieldNames())
 
 
 def staged_rows(spark: SparkSession, root: str, spec: TableSpec, prior: DataFrame | None = None) -> DataFrame:
