@@ -23,7 +23,6 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 # Contractions, words, numbers and other runs, each with an optional leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,6 +44,27 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def cut_before_spaces(text: str) -> list[str]:
+    """Parts of ``text`` that the split pattern treats separately: it is cut before single spaces.
+
+    A space that follows white space belongs to a longer run, which the pattern treats as
+    a whole, so there the text isn't cut.
+    """
+    if not text:
+        return []
+    first, *rest = text.split(" ")
+    parts = [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
+    if _SPACE_BEFORE_SPACE.search(text):
+        joined: list[str] = []
+        for part in parts:
+            if joined and joined[-1][-1].isspace():
+                joined[-1] += part
+            else:
+                joined.append(part)
+        parts = joined
+    return parts
+
+
 class PairTable:
     """Maps a pair of token ids to the id of their merged token: open addressing in numpy arrays."""
 
@@ -197,7 +217,7 @@ class BytePairCoder:
 
     def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
         """Ids of each text."""
-        chunked = [self._chunks(text) for text in texts]
+        chunked = [cut_before_spaces(text) for text in texts]
         words = set().union(*chunked)
         new = words.difference(self.words)
         if len(self.words) + len(new) > CACHED_WORDS:
@@ -207,26 +227,6 @@ class BytePairCoder:
         for chunks in chunked:
             yield list(chain.from_iterable(map(self.words.__getitem__, chunks)))
 
-    def _chunks(self, text: str) -> list[str]:
-        """Cut before single spaces, where no piece can reach across.
-
-        A space that follows white space belongs to a longer run, which the pattern
-        treats as a whole, so there the text isn't cut.
-        """
-        if not text:
-            return []
-        first, *rest = text.split(" ")
-        chunks = [first, *[" " + word for word in rest]]
-        if _SPACE_BEFORE_SPACE.search(text) or text[0] == " ":
-            joined: list[str] = []
-            for chunk in chunks:
-                if joined and (not joined[-1] or joined[-1][-1].isspace()):
-                    joined[-1] += chunk
-                else:
-                    joined.append(chunk)
-            chunks = joined
-        return chunks
-
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
@@ -244,7 +244,7 @@ def share_file(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def _slices(texts: pa.Array, characters: int = 4_000_000) -> Iterator[list[str]]:
+def text_slices(texts: pa.Array, characters: int = 4_000_000) -> Iterator[list[str]]:
     """The texts in lists of bounded total length; a longer text is alone in its list."""
     part: list[str] = []
     held = 0
@@ -259,11 +259,11 @@ def _slices(texts: pa.Array, characters: int = 4_000_000) -> Iterator[list[str]]
         yield part
 
 
-def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``ids``, the token ids of each text, to the columns of ``docs``.
+def encoded_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Token ids of every text: doc_id, n_tokens, ids, round_trip, one row per document.
 
-    A null text counts as empty and has no ids. Rows, their order and repeats stay as
-    they are. A column that already has the name ``ids`` is replaced.
+    ``round_trip`` tells whether decoding the ids gives back the text's bytes. A null text
+    is an empty one and has no ids.
     """
     name = share_file(docs.sparkSession, ranks_path)
 
@@ -271,15 +271,20 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
         coder = _coder(name)
         for batch in batches:
             at = 0
-            for texts in _slices(batch.column("text")):
-                ids = pa.array([np.array(x, np.int32) for x in coder.encode_all(texts)], pa.list_(pa.int32()))
-                part = batch.slice(at, len(texts))
+            for texts in text_slices(batch.column("text")):
+                coded = list(coder.encode_all(texts))
+                same = [coder.decode(ids) == text.encode("utf-8", "replace") for ids, text in zip(coded, texts, strict=True)]
+                counts = np.fromiter(map(len, coded), np.int64, len(coded))
+                flat = np.fromiter(chain.from_iterable(coded), np.int32, int(counts.sum()))
+                offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+                keys = batch.column("doc_id").slice(at, len(texts))
                 at += len(texts)
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
+                yield pa.RecordBatch.from_arrays([keys, pa.array(counts), ids, pa.array(same)], ["doc_id", "n_tokens", "ids", "round_trip"])
 
-    docs = docs.drop("ids").withColumn("text", F.col("text").cast("string"))
-    schema = StructType([*docs.schema.fields, StructField("ids", ArrayType(IntegerType()))])
-    return docs.mapInArrow(run, schema)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, n_tokens long, ids array<int>, round_trip boolean"
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, schema)
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -287,7 +292,7 @@ def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     Columns: doc_id; n_tokens; ids_sha256, of the decimal ids joined by commas;
     decoded_sha256, of the decoded bytes; one row per document. A null text is an empty
-    one. The ids themselves come from :func:`encode_documents`.
+    one. The ids themselves come from :func:`encoded_documents`.
     """
     name = share_file(docs.sparkSession, ranks_path)
 
@@ -295,7 +300,7 @@ def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
         coder = _coder(name)
         for batch in batches:
             counts, coded, decoded = [], [], []
-            for texts in _slices(batch.column("text")):
+            for texts in text_slices(batch.column("text")):
                 for ids in coder.encode_all(texts):
                     counts.append(len(ids))
                     coded.append(hashlib.sha256(",".join(map(coder.text_of.__getitem__, ids)).encode()).hexdigest())

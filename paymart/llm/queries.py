@@ -12,7 +12,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.llm import byte_bpe, near_dups, sharding
+from paymart.llm import (
+    byte_bpe,
+    decontamination,
+    language,
+    licences,
+    near_dups,
+    quality,
+    sharding,
+    token_store,
+    wrappers,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +47,40 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's byte-level BPE ids and of the decoded bytes."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     return byte_bpe.token_digests(_table(spark, folder, "documents"), ranks)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, and whether it is accepted."""
+    return language.identify(_table(spark, folder, "documents"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page from its text, markup and address, by a model fitted on the documents."""
+    model = language.train(_table(spark, folder, "documents"))
+    return language.identify_pages(_table(spark, folder, "pages"), model)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document from its text, its source and its section."""
+    return quality.score(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def token_files(spark: SparkSession, folder: str, end_id: int = 2) -> DataFrame:
+    """Write all documents' token ids in id order and return place, count and checksum read back."""
+    store = token_store.write_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id)
+    return token_store.read_documents(store)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, and how many edits it shows."""
+    return decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licences.licence_report(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return wrappers.extract_text(_table(spark, folder, "pages"))
