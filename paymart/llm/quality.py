@@ -1,7 +1,7 @@
 """Document quality: a text classifier, corrected by what its site and section are like.
 
 The classifier is a logistic regression on how often each byte occurs in a text. It is
-fitted on at most ``SAMPLE_ROWS`` labelled documents. Its probabilities are summed over
+fitted on about ``SAMPLE_ROWS`` labelled documents. Its probabilities are summed over
 every section and site of the whole table; sections are shrunk towards their site and
 sites towards the average of all documents, the more so the fewer documents they have
 (beta-binomial empirical Bayes). The two kinds of evidence add up as log-odds.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paymart.llm.storage import stored
 
-# Labelled documents to fit on, taken by a hash of their ids.
+# Labelled documents to fit on, about this many, taken by a hash of their ids.
 SAMPLE_ROWS = 6_000
 PENALTY = 3.0
 # Documents below this probability of being good are rejected.
@@ -53,7 +53,9 @@ def fit(x: np.ndarray, y: np.ndarray, penalty: float = PENALTY, rounds: int = 25
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Fit on labelled documents; without labels of both kinds every document gets even odds."""
     labelled = labels.where("quality in (0, 1)").select("doc_id", "quality")
-    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    share = min(1.0, sample_rows / max(labelled.count(), 1))
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = chosen.limit(2 * sample_rows)  # only reached if ids repeat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
