@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.llm.storage import stored
@@ -22,6 +22,7 @@ from paymart.llm.storage import stored
 # Documents of each declared language to fit on, taken by a hash of their text, and their longest text.
 SAMPLE_ROWS = 300
 SAMPLE_CHARACTERS = 20_000
+MOST_LANGUAGES = 200
 SLOTS = 1 << 16
 # Neighbouring trigrams overlap, so a long text counts as no more than this many independent ones.
 MOST_TRIGRAMS = 40
@@ -80,11 +81,18 @@ def fit(samples: list[tuple[str, str]]) -> TextModel:
 def train(docs: DataFrame, declared: str = "lang", sample_rows: int = SAMPLE_ROWS) -> TextModel:
     """Fit on at most ``sample_rows`` documents of each declared language."""
     usable = docs.where((F.trim(declared) != "") & (F.char_length("text").between(50, SAMPLE_CHARACTERS)))
-    languages = [r[0] for r in usable.groupBy(declared).count().orderBy(F.desc("count"), declared).limit(200).collect()]
-    samples: list[tuple[str, str]] = []
-    for language in languages:
-        rows = usable.where(F.col(declared) == language).orderBy(F.xxhash64("text")).limit(sample_rows)
-        samples += [(language, r["text"]) for r in rows.select("text").collect()]
+    sizes = usable.groupBy(F.col(declared).alias("language")).count().orderBy(F.desc("count"), "language").limit(MOST_LANGUAGES)
+    shares = {r["language"]: min(1.0, 1.5 * sample_rows / r["count"]) for r in sizes.collect()}
+    if not shares:
+        return fit([])
+    # A share of each language's hashes: copies of a text have one hash and count once.
+    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("language"))
+    hashed = usable.select(F.col(declared).alias("language"), F.xxhash64("text").alias("hash"), "text")
+    drawn = hashed.where(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000)
+    texts = drawn.groupBy("language", "hash").agg(F.first("text").alias("text"))
+    place = F.row_number().over(Window.partitionBy("language").orderBy("hash"))
+    rows = texts.withColumn("place", place).where(F.col("place") <= sample_rows).orderBy("language", "hash").collect()
+    samples = [(r["language"], r["text"]) for r in rows]
     return fit(samples)
 
 
