@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Written forms accepted for each declared type.
-INTEGER_FORM = r"^-?[0-9]+$"
-TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_FORM = r"^-?[0-9]+\z"
+TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strict_long(text: Column) -> Column:

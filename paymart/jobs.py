@@ -11,6 +11,8 @@ Tables under ``root``:
 ``transactions_rej``       quarantined batch lines, partitioned by ``source_file``
 ``currencies_history``     staged rates
 ``currencies_history_rej`` quarantined rate lines, partitioned by ``source_file``
+``currencies_history_conflicts`` staged rate keys with several different rates
+``global_metrics_csv``     one CSV file for each day published by :func:`publish`
 ``global_metrics``         the published mart, partitioned by ``date_update``
 """
 
@@ -23,18 +25,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.functions import as_date, previous_day_of
-from paymart.operators.merge import batch_number, loadable_files, merge_order_rows, new_keys, new_rows
+from paymart.functions import as_date, business_date, previous_day_of
+from paymart.operators.merge import batch_number, merge_order_rows, new_keys, new_rows
 from paymart.operators.metrics import global_metrics
-from paymart.operators.validate import good_rows, key_violations, parse_lines, rejects
+from paymart.operators.validate import good_rows, parse_lines, rejects
+from paymart.sources.moves import append_once, finish_loads
+from paymart.sources.sinks import export_daily
 from paymart.sources.tables import read_table, staged_rows, table_path, with_partition_column, write_table
 from paymart.specs import BASE_CURRENCY, METRICS, RATES, REJECT_SCHEMA, TRANSACTIONS, TableSpec
 
-# Distinct days a merge may list to prune the target; more days scan it whole.
-MAX_PRUNED_DAYS = 20_000
-# Batch files a load may name in a scan filter; more files are matched by a join.
-MAX_LISTED_FILES = 50_000
-
 
 @dataclass
 class StageResult:
@@ -58,10 +57,18 @@ def reject_path(root: str, spec: TableSpec) -> str:
     return f"{table_path(root, spec)}_rej"
 
 
-def write_rejects(rej: DataFrame, root: str, spec: TableSpec) -> None:
-    """Replace the quarantined lines of every file present in ``rej``."""
+def write_rejects(rej: DataFrame, root: str, spec: TableSpec, lines: DataFrame) -> None:
+    """Replace the quarantined lines of every file in ``lines``, also of those without any now.
+
+    Each file gets one row without a reason, so its earlier rejects are always replaced;
+    :func:`read_rejects` leaves those rows out.
+    """
+    columns = REJECT_SCHEMA.fields
+    files = lines.select(F.col("file_name").alias("source_file")).distinct()
+    marks = files.select(*[F.col(c.name) if c.name == "source_file" else F.lit(None).cast(c.dataType).alias(c.name) for c in columns])
     (
         rej.select(*REJECT_SCHEMA.fieldNames())
+        .unionByName(marks)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
@@ -72,52 +79,36 @@ def write_rejects(rej: DataFrame, root: str, spec: TableSpec) -> None:
 def read_rejects(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     path = reject_path(root, spec)
     try:
-        return spark.read.schema(REJECT_SCHEMA).parquet(path)
+        return spark.read.schema(REJECT_SCHEMA).parquet(path).where("reason IS NOT NULL")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], REJECT_SCHEMA)
         raise
 
 
-def _days_filter(target: DataFrame, source_days: DataFrame, day_column: str) -> DataFrame:
-    """Restrict the target to the days the source touches (NULL day included).
+def touched_part(target: DataFrame, source: DataFrame, day_column: str | None = None) -> DataFrame:
+    """The rows of ``target`` that can share a key with ``source``.
 
-    The day list is bounded by the calendar; past ``MAX_PRUNED_DAYS`` the target is
-    read whole, which is slower but exact.
+    Both hold ``transaction_dt``, which every merge key contains. Its range in ``source``
+    bounds the scan of the target, and with ``day_column`` the days between unused ones
+    are left out by a join, which prunes partitions. There is a row for each calendar day
+    at most, 60 MB for all of them, so the days can always be broadcast.
     """
-    days = [r[0] for r in source_days.select(day_column).distinct().limit(MAX_PRUNED_DAYS + 1).collect()]
-    if len(days) > MAX_PRUNED_DAYS:
-        return target
-    known = [d for d in days if d is not None]
-    with_null = len(known) < len(days)
-    cond = F.col(day_column).isin(known) if known else F.lit(False)
-    if with_null:
-        cond = cond | F.col(day_column).isNull()
-    target = target.where(cond)
-    if "transaction_dt" in target.columns:
-        # A pushable range for parts of the target without the day partition column.
-        ts = F.col("transaction_dt")
-        rng = F.lit(False)
-        if known:
-            lo = F.lit(f"{min(known).isoformat()} 00:00:00").cast("timestamp_ntz")
-            hi = F.lit(f"{(max(known) + _dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
-            rng = (ts >= lo) & (ts < hi)
-        if with_null:
-            rng = rng | ts.isNull()
-        target = target.where(rng)
-    return target
-
-
-def batch_lines(lines: DataFrame, stop_at_gap: bool = True) -> DataFrame:
-    """Lines of numbered batch files; after the first missing number nothing loads."""
-    if not stop_at_gap:
-        return lines.where(batch_number(F.col("file_name")).isNotNull())
-    files = loadable_files(lines.select("file_name").distinct()).where("loadable").select("file_name")
-    names = [r.file_name for r in files.limit(MAX_LISTED_FILES + 1).collect()]
-    if len(names) <= MAX_LISTED_FILES:
-        # A bounded list of names becomes a filter pushed into the scan.
-        return lines.where(F.col("file_name").isin(names))
-    return lines.join(files, "file_name", "left_semi")
+    time = F.col("transaction_dt")
+    # Text, because Python has no dates before year 1.
+    low, high, nulls = source.agg(F.min(time).cast("string"), F.max(time).cast("string"), F.count_if(time.isNull())).first()
+    known = target.where(
+        time.between(F.lit(low).cast("timestamp_ntz"), F.lit(high).cast("timestamp_ntz")) if low else F.lit(False)
+    )
+    if day_column and low:
+        days = source.select(business_date(time).alias(day_column)).where(F.col(day_column).isNotNull()).distinct()
+        known = known.join(F.broadcast(days), day_column, "left_semi").select(*target.columns)
+    return known.unionByName(target.where(time.isNull())) if nulls else known
+
+
+def batch_lines(lines: DataFrame) -> DataFrame:
+    """Lines of numbered batch files; missing numbers don't hold back later files."""
+    return lines.where(batch_number(F.col("file_name")).isNotNull())
 
 
 def plan_insertions(
@@ -126,7 +117,6 @@ def plan_insertions(
     root: str,
     run: str,
     null_keys: str = "row",
-    stop_at_gap: bool = True,
     prior: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Parse batch lines, quarantine rejects and fix the rows staging will insert.
@@ -135,13 +125,13 @@ def plan_insertions(
     its outcome, and the rows to insert with their ``source_file``. The staged table
     itself is not changed here.
     """
-    parsed = _materialize(parse_lines(batch_lines(lines, stop_at_gap), TRANSACTIONS), f"{run}/parsed")
-    write_rejects(rejects(parsed), root, TRANSACTIONS)
+    parsed = _materialize(parse_lines(batch_lines(lines), TRANSACTIONS), f"{run}/parsed")
+    write_rejects(rejects(parsed), root, TRANSACTIONS, batch_lines(lines))
     good = good_rows(parsed, TRANSACTIONS)
     ordered = with_partition_column(merge_order_rows(good, TRANSACTIONS, null_keys), TRANSACTIONS)
-    # The days of the good rows (read from the written parse) bound the days touched.
-    touched = with_partition_column(good.select("transaction_dt"), TRANSACTIONS)
-    target = _days_filter(staged_rows(spark, root, TRANSACTIONS, prior), touched, TRANSACTIONS.partition_by)
+    finish_loads(spark, root, TRANSACTIONS)
+    # The good rows, read from the written parse, bound what is read of the staged table.
+    target = touched_part(staged_rows(spark, root, TRANSACTIONS, prior), good, TRANSACTIONS.partition_by)
     fresh = new_rows(ordered, target, TRANSACTIONS.key, null_keys)
     inserted = _materialize(
         fresh.select("source_file", *TRANSACTIONS.stored_schema.fieldNames()), f"{run}/inserted"
@@ -149,47 +139,26 @@ def plan_insertions(
     return parsed, inserted
 
 
-def append_missing(
-    spark: SparkSession, rows: DataFrame, root: str, null_keys: str = "row", prior: DataFrame | None = None
-) -> int:
-    """Append the rows whose key the staged table does not hold yet.
-
-    Appending a fixed set of planned rows this way is idempotent: a retry after a
-    partial or complete earlier append adds only what is still missing.
-    """
-    stored = rows.select(*TRANSACTIONS.stored_schema.fieldNames())
-    target = _days_filter(staged_rows(spark, root, TRANSACTIONS, prior), stored, TRANSACTIONS.partition_by)
-    missing = new_rows(stored, target, TRANSACTIONS.key, null_keys)
-    run = _run_folder(root, "append")
-    pending = _materialize(missing, f"{run}/pending")
-    n = pending.count()
-    if n:
-        write_table(pending, root, TRANSACTIONS)
-    return n
-
-
 def stage_transactions(
     spark: SparkSession,
     lines: DataFrame,
     root: str,
     null_keys: str = "row",
-    stop_at_gap: bool = True,
     prior: DataFrame | None = None,
 ) -> StageResult:
     """Stage batch files insert-only into ``transactions``; quarantine bad lines.
 
     Files apply in ascending number: a key's rows come only from the first file
     holding it, and only when the staged table lacks the key. A rerun over the same
-    files inserts nothing (with ``null_keys="row"``). Files after the first missing
-    number wait until the gap is filled, unless ``stop_at_gap`` is false. ``prior``
-    holds rows staged before outside ``root``; they count as staged but stay put.
+    files inserts nothing (with ``null_keys="row"``). A run that stopped during its
+    append is completed by the next one. ``prior`` holds rows staged before outside ``root``; they count as staged but stay put.
     """
     run = _run_folder(root, "stage_transactions")
-    parsed, planned = plan_insertions(spark, lines, root, run, null_keys, stop_at_gap, prior)
+    parsed, planned = plan_insertions(spark, lines, root, run, null_keys, prior)
     inserted = planned.select(*TRANSACTIONS.stored_schema.fieldNames())
     n = inserted.count()
     if n:
-        write_table(inserted, root, TRANSACTIONS)
+        append_once(inserted, root, TRANSACTIONS, run.rsplit("/", 1)[-1])
     return StageResult(inserted, rejects(parsed), n, run)
 
 
@@ -197,13 +166,13 @@ def stage_rates(spark: SparkSession, lines: DataFrame, root: str) -> StageResult
     """Stage the rate file insert-only on (pair, day); quarantine bad lines.
 
     A key new to the staged table brings every distinct rate the file holds for it; a
-    changed rate for a staged key is ignored. Keys holding several rates after the
-    load are reported in ``violations``.
+    changed rate for a staged key is ignored. Keys holding several different rates after
+    the load are stored in ``currencies_history_conflicts`` and returned as ``violations``.
     """
     run = _run_folder(root, "stage_rates")
     parsed = _materialize(parse_lines(lines, RATES), f"{run}/parsed")
     rej = rejects(parsed)
-    write_rejects(rej, root, RATES)
+    write_rejects(rej, root, RATES, lines)
     good = good_rows(parsed, RATES).select(*RATES.columns).distinct()
     target = read_table(spark, root, RATES)
     fresh = new_keys(good, target, RATES.key)
@@ -211,7 +180,8 @@ def stage_rates(spark: SparkSession, lines: DataFrame, root: str) -> StageResult
     n = inserted.count()
     if n:
         write_table(inserted, root, RATES)
-    violations = key_violations(read_table(spark, root, RATES), RATES.key)
+    several = read_table(spark, root, RATES).groupBy(*RATES.key).agg(F.count_distinct("currency_with_div").alias("n_rates"))
+    violations = _materialize(several.where("n_rates > 1"), f"{table_path(root, RATES)}_conflicts")
     return StageResult(inserted, rej, n, run, violations)
 
 
@@ -247,13 +217,15 @@ def publish(
     """Publish the business day before ``run_date``.
 
     Insert-only by default: a published (day, currency) row never changes, a missing
-    currency is added. With ``restate=True`` the day's partition is replaced by the
+    currency is added. The day's published rows are also written as a CSV file. With ``restate=True`` the day's partition is replaced by the
     recomputation, removing currencies that no longer have rows; other days are not
     touched. Returns the rows inserted, or with ``restate`` the day's rows after it.
     """
     day = previous_day_of(run_date)
     if not restate:
-        return _publish_days(spark, root, day, day, base, prior)
+        inserted = _publish_days(spark, root, day, day, base, prior)
+        export_daily(read_table(spark, root, METRICS, days=(day, day)), f"{root.rstrip('/')}/{METRICS.name}_csv")
+        return inserted
     tx = staged_rows(spark, root, TRANSACTIONS, prior)
     rates = read_table(spark, root, RATES)
     computed = global_metrics(tx, rates, day, day, base, day_column=TRANSACTIONS.partition_by)
@@ -261,7 +233,9 @@ def publish(
     rows = _materialize(computed.select(*METRICS.columns), f"{run}/rows")
     day_folder = f"{table_path(root, METRICS)}/{METRICS.partition_by}={day.isoformat()}"
     rows.drop(METRICS.partition_by).coalesce(1).write.mode("overwrite").parquet(day_folder)
-    return read_table(spark, root, METRICS, days=(day, day)).select(*METRICS.columns)
+    restated = read_table(spark, root, METRICS, days=(day, day)).select(*METRICS.columns)
+    export_daily(restated, f"{root.rstrip('/')}/{METRICS.name}_csv")
+    return restated
 
 
 def backfill(
@@ -328,8 +302,8 @@ def merge_insert(
     """
     target = read_table(spark, root, spec)
     source = with_partition_column(source, spec) if spec.partition_by == "transaction_date" else source
-    if spec.partition_by is not None and spec.partition_by in source.columns:
-        target = _days_filter(target, source.select(spec.partition_by), spec.partition_by)
+    if spec.partition_by == "transaction_date":
+        target = touched_part(target, source, spec.partition_by)
     if spec.required and set(spec.key) <= set(spec.required):
         fresh = new_keys(source, target, spec.key)
     else:
@@ -348,7 +322,6 @@ def seed(spark: SparkSession, root: str, spec: TableSpec, rows: DataFrame) -> st
 
 __all__ = [
     "StageResult",
-    "append_missing",
     "plan_insertions",
     "as_date",
     "backfill",

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from paymart.functions.keys import has_null_key
 from paymart.operators.currency import base_rate_lookup, distinct_eligible, rows_without_rate
 from paymart.operators.filters import eligible, with_business_date
-from paymart.operators.sizing import broadcast_if_small
 from paymart.specs import BASE_CURRENCY, DONE, METRICS, TRANSACTION_COLUMNS, TRANSACTIONS
 
 
@@ -35,7 +34,7 @@ def double_counted_payments(tx: DataFrame, rates: DataFrame, base: str = BASE_CU
     """
     lookup = base_rate_lookup(rates, base)
     multi = lookup.groupBy("currency_code", "transaction_date").agg(F.count(F.lit(1)).alias("n_rates"))
-    multi = broadcast_if_small(multi.where(F.col("n_rates") >= 2))
+    multi = multi.where(F.col("n_rates") >= 2)
     rows = distinct_eligible(tx).select("currency_code", "transaction_date")
     hit = rows.join(multi, ["currency_code", "transaction_date"], "inner")
     return hit.groupBy("transaction_date", "currency_code").agg(

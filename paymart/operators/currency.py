@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from paymart.functions import business_date
 from paymart.operators.filters import eligible, on_days, with_business_date
-from paymart.operators.sizing import broadcast_if_small
 from paymart.specs import BASE_CURRENCY, TRANSACTION_COLUMNS
 
 
@@ -91,7 +90,7 @@ def to_base_currency(
     Payments without a same-day rate are dropped. Two rates for one pair and day give
     two rows, as the warehouse query does.
     """
-    lookup = broadcast_if_small(base_rate_lookup(rates, base, first, last))
+    lookup = base_rate_lookup(rates, base, first, last)
     rows = distinct_eligible(tx, first, last, day_column)
     return rows.join(lookup, ["currency_code", "transaction_date"], "inner").select(
         *TRANSACTION_COLUMNS, "transaction_date", "rate"
@@ -108,7 +107,7 @@ def rows_without_rate(
     lookup = base_rate_lookup(rates, base).select("currency_code", "transaction_date").distinct()
     rows = distinct_eligible(tx, day_column=day_column)
     return rows.join(
-        broadcast_if_small(lookup),
+        lookup,
         (rows["currency_code"] == lookup["currency_code"]) & (rows["transaction_date"] == lookup["transaction_date"]),
         "left_anti",
     )

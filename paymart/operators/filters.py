@@ -52,7 +52,7 @@ def on_days(
     # Zone-less literals from text, so no session or process time zone applies.
     if first is not None:
         cond = cond & (ts >= F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz"))
-    if last is not None:
+    if last is not None and last < _dt.date.max:
         upper = last + _dt.timedelta(days=1)
         cond = cond & (ts < F.lit(f"{upper.isoformat()} 00:00:00").cast("timestamp_ntz"))
     return tx.where(cond)

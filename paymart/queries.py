@@ -127,8 +127,10 @@ def incoming_rate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Published mart against a recomputation from staged data."""
-    recomputed = metrics.global_metrics(inputs.payments(spark, folder), inputs.rate_history(spark, folder))
-    return audits.metrics_drift(inputs.daily_metrics(spark, folder), recomputed)
+    published = inputs.daily_metrics(spark, folder)
+    first, last = published.agg(F.min("date_update"), F.max("date_update")).first()
+    recomputed = metrics.global_metrics(inputs.payments(spark, folder), inputs.rate_history(spark, folder), first, last)
+    return audits.metrics_drift(published, recomputed)
 
 
 def status_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +216,8 @@ def dedup_within_file(spark: SparkSession, folder: str) -> DataFrame:
 def new_rows_anti_join(spark: SparkSession, folder: str) -> DataFrame:
     """Batch rows whose merge key is not staged yet."""
     source = dedup_within_file(spark, folder).drop("n_copies")
-    fresh = merge.new_rows(source, inputs.payments(spark, folder), TRANSACTIONS.key)
+    staged = jobs.touched_part(inputs.payments(spark, folder), source)
+    fresh = merge.new_rows(source, staged, TRANSACTIONS.key)
     return fresh.select("source_file", *TRANSACTION_COLUMNS)
 
 
@@ -371,7 +374,7 @@ def clone_empty_table(spark: SparkSession, folder: str) -> DataFrame:
     root = _staging_root(spark, folder, "clone_empty_table", with_payments=True)
     suffix = root.rsplit("-", 1)[-1]
     source = f"staged_transactions_{suffix}"
-    scratch = f"staged_transactions_tmp_{suffix}"
+    scratch = "staged_transactions_tmp"
     tables.create_table(spark, source, TRANSACTIONS, tables.table_path(root, TRANSACTIONS))
     spark.sql(f"MSCK REPAIR TABLE {source}")
     tables.empty_like(spark, source, scratch, f"{root}/scratch")

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paymart.operators.sizing import broadcast_if_small
 from paymart.specs import TableSpec
 
 
@@ -43,9 +42,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
     earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("first_line", F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.lit(1))
-    # One row per split: broadcast once its count proves it small, so the lines
-    # themselves are never shuffled.
-    splits = broadcast_if_small(splits.select("file_name", "block_start", "first_row_id", "first_line"))
+    splits = splits.select("file_name", "block_start", "first_row_id", "first_line")
     numbered = raw.join(splits, ["file_name", "block_start"])
     return numbered.select(
         "file_name",
@@ -66,13 +63,11 @@ def load_csv(spark: SparkSession, path: str, spec: TableSpec, glob: str | None =
     return split_rejects(read_lines(spark, path, glob), spec)
 
 
-def read_batches(spark: SparkSession, path: str, glob: str = "transactions_batch_*.csv", stop_at_gap: bool = True) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, glob: str = "transactions_batch_*.csv") -> DataFrame:
     """Lines of the numbered batch files under ``path``, in one multi-file scan.
 
-    With ``stop_at_gap`` files numbered after the first missing number are left out
-    until the gap is filled; :func:`paymart.operators.merge.loadable_files` reports
-    which files those are.
+    :func:`paymart.operators.merge.loadable_files` reports missing numbers.
     """
     from paymart.jobs import batch_lines
 
-    return batch_lines(read_lines(spark, path, glob), stop_at_gap)
+    return batch_lines(read_lines(spark, path, glob))

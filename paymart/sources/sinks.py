@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paymart.sources.moves import data_files, move
 from paymart.specs import METRICS
 
 # Text written exactly as held: no trimming of leading or trailing blanks.
@@ -14,6 +17,8 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
+    # A quote inside a value is doubled.
+    "escape": '"',
 }
 
 
@@ -29,6 +34,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         spark.read.schema(schema)
         .option("header", "true")
         .option("mode", "FAILFAST")
+        .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
@@ -41,25 +47,22 @@ def daily_file_name(day) -> F.Column:
 def export_daily(metrics: DataFrame, path: str) -> str:
     """One headered CSV per business day, replacing only the days written.
 
-    The mart's six columns are written in table order under a directory named
-    ``file_name=global_metrics_<yyyy-MM-dd>.csv``. Each day's rows are gathered into
-    one task (a day holds one row per currency, a small bounded set), so each day is
-    exactly one file, and dynamic partition overwrite leaves other days alone.
+    The mart's six columns are written in table order to files named
+    ``global_metrics_<yyyy-MM-dd>.csv``. Each day's rows are gathered into one task (a day
+    holds one row per currency, a small bounded set) and the finished file is renamed into
+    place, so a reader sees a day's old file or its new one.
     """
+    spark = metrics.sparkSession
+    scratch = f"{path.rstrip('/')}/_export-{uuid.uuid4().hex}"
     out = metrics.select(*METRICS.columns).withColumn("file_name", daily_file_name(F.col("date_update")))
-    (
-        out.repartition("file_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**_WRITE_OPTIONS)
-        .partitionBy("file_name")
-        .csv(path)
-    )
+    out.repartition("file_name").write.options(**_WRITE_OPTIONS).partitionBy("file_name").csv(scratch)
+    for below, name in data_files(spark, scratch):
+        move(spark, f"{scratch}/{below}/{name}", f"{path.rstrip('/')}/{below.removeprefix('file_name=')}")
     return path
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
     """All exported mart rows with the name of the file they came from."""
-    schema = T.StructType(list(METRICS.schema.fields) + [T.StructField("file_name", T.StringType(), True)])
-    df = read_csv(spark, path, schema)
-    return df.select("file_name", *METRICS.columns)
+    reader = spark.read.schema(METRICS.schema).options(**_WRITE_OPTIONS).option("mode", "FAILFAST")
+    days = reader.option("pathGlobFilter", "global_metrics_*.csv").csv(path)
+    return days.select(F.col("_metadata.file_name").alias("file_name"), *METRICS.columns)

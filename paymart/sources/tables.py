@@ -7,6 +7,8 @@ filters prune directories instead of scanning every file.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -68,7 +70,11 @@ def write_table(df: DataFrame, root: str, spec: TableSpec, mode: str = "append")
     by few tasks into few files; adaptive execution splits a busy day over several
     tasks and merges quiet ones, so a hot day never lands in a single task.
     """
-    path = table_path(root, spec)
+    return write_rows(df, table_path(root, spec), spec, mode)
+
+
+def write_rows(df: DataFrame, path: str, spec: TableSpec, mode: str) -> str:
+    """:func:`write_table` to any folder."""
     df = with_partition_column(df, spec).select(*spec.stored_schema.fieldNames())
     if spec.partition_by is not None:
         df = df.hint("rebalance", spec.partition_by)
@@ -87,15 +93,17 @@ def write_clustered(
     buckets: int,
     mode: str = "overwrite",
 ) -> str:
-    """Hash-distribute rows into ``buckets`` files by ``by``, each file sorted by ``sort_by``.
+    """Hash-distribute rows into ``buckets`` folders by ``by``, in the order of ``sort_by``.
 
-    All rows of one key value (NULL included) land in the same bucket, which is what a
-    per-key aggregation or join needs to avoid a shuffle. A path-based layout: for a
-    catalog table use ``bucketBy(...).sortBy(...).saveAsTable`` instead.
+    All rows of one key value (NULL included) land in the folder ``bucket=<n>`` of one
+    bucket. Tasks take ranges of (bucket, ``sort_by``), so the files of a bucket follow
+    each other in order and a key with very many rows spans several tasks and files. A
+    path-based layout: for a catalog table use ``bucketBy(...).sortBy(...).saveAsTable``.
     """
     by = [by] if isinstance(by, str) else list(by)
-    laid_out = df.repartition(buckets, *by).sortWithinPartitions(*sort_by)
-    laid_out.write.mode(mode).parquet(path)
+    order = ["bucket", *sort_by]
+    laid_out = df.withColumn("bucket", F.pmod(F.hash(*by), F.lit(buckets))).repartitionByRange(*order)
+    laid_out.sortWithinPartitions(*order).write.mode(mode).partitionBy("bucket").parquet(path)
     return path
 
 
@@ -120,8 +128,12 @@ def create_table(spark: SparkSession, name: str, spec: TableSpec, location: str)
 
 
 def empty_like(spark: SparkSession, source: str, name: str, location: str | None = None) -> str:
-    """Drop ``name`` and recreate it empty with the schema and layout of ``source``."""
+    """Drop ``name`` and recreate it empty with the schema and layout of ``source``.
+
+    With ``location`` the table gets a new folder below it, so files that an earlier
+    table left there don't show.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    where = f" LOCATION '{location}'" if location else ""
+    where = f" LOCATION '{location.rstrip("/")}/{uuid.uuid4().hex}'" if location else ""
     spark.sql(f"CREATE TABLE {name} LIKE {source}{where}")
     return name

@@ -12,7 +12,7 @@ repeats rows:
 
 1. the batch's numbered lines and its planned insertions are written under
    ``<root>/_stream`` once, keyed by the micro-batch id, and reused on a replay;
-2. planned rows are appended only where the staged table still lacks their key;
+2. planned rows are written once and moved into the staged table file by file;
 3. rejects and monitor tables are replaced per file or per day, never appended.
 
 Monitor tables kept next to the staged data (all under ``<root>/_stream``):
@@ -35,12 +35,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paymart import jobs
-from paymart.operators.currency import to_base_currency
+from paymart.operators.currency import base_rate_lookup, to_base_currency
 from paymart.operators.merge import batch_number
 from paymart.operators.metrics import account_daily, global_metrics
 from paymart.operators.validate import good_rows
 from paymart.sources.files import number_lines
-from paymart.sources.tables import read_table, staged_rows, write_table
+from paymart.sources.moves import append_once
+from paymart.sources.tables import read_table, staged_rows
 from paymart.specs import BASE_CURRENCY, METRICS, RATES, TRANSACTIONS
 
 BATCH_GLOB = "transactions_batch_*.csv"
@@ -83,6 +84,15 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
+def _on_days(df: DataFrame, days: list[str], column: str = "transaction_date") -> DataFrame:
+    """Rows of the given days; a range on the transaction time also reaches scans without the day column."""
+    df = df.where(F.col(column).isin([F.lit(day).cast("date") for day in days]))
+    if "transaction_dt" in df.columns:
+        first, last = f"{min(days)} 00:00:00", f"{max(days)} 23:59:59.999999"
+        df = df.where(F.col("transaction_dt").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
+    return df
+
+
 def read_batch_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Lines of batch files arriving in ``landing``, with file name and split start."""
     reader = spark.readStream.format("text").option("pathGlobFilter", BATCH_GLOB)
@@ -130,20 +140,16 @@ class MicroBatchStager:
             parsed = spark.read.parquet(f"{run}/parsed")
         else:
             parsed, planned = jobs.plan_insertions(
-                spark, lines, self.root, run, self.null_keys, stop_at_gap=False, prior=self.prior
+                spark, lines, self.root, run, self.null_keys, prior=self.prior
             )
             planned.write.mode("overwrite").partitionBy(TRANSACTIONS.partition_by).parquet(planned_path)
         planned = spark.read.schema(PLANNED_SCHEMA).parquet(planned_path)
-        if replay:
-            # An earlier attempt may have appended some or all planned rows.
-            jobs.append_missing(spark, planned, self.root, self.null_keys, prior=self.prior)
-        else:
-            write_table(planned.drop("source_file"), self.root, TRANSACTIONS)
+        append_once(planned.drop("source_file"), self.root, TRANSACTIONS, f"epoch-{epoch}")
         if self.monitors:
-            self._monitor(spark, lines, parsed, planned)
+            self._monitor(spark, lines, parsed, planned, epoch)
         spark.createDataFrame([(epoch,)], "epoch long").write.mode("overwrite").parquet(done)
 
-    def _monitor(self, spark: SparkSession, lines: DataFrame, parsed: DataFrame, planned: DataFrame) -> None:
+    def _monitor(self, spark: SparkSession, lines: DataFrame, parsed: DataFrame, planned: DataFrame, epoch: int) -> None:
         f = self.folder
         data = lines.where(F.col("line_no") > 1)
         per_file = lines.groupBy(F.col("file_name").alias("source_file")).agg(
@@ -171,11 +177,16 @@ class MicroBatchStager:
         _overwrite(counts.select("reason", "n_lines", "source_file"), f"{f}/reject_counts", "source_file")
 
         self._late_rows(spark, data, good)
-        # Days the batch inserted into: a bounded calendar list, collected once.
-        days = [r[0] for r in planned.select("transaction_date").distinct().collect() if r[0] is not None]
+        # Days with new rows or new rates, as text: one entry for each calendar day at most.
+        rates = base_rate_lookup(read_table(spark, self.root, RATES), self.base)
+        used = _read_or_empty(spark, f"{f}/rates_used", "currency_code string, transaction_date date, rate double")
+        new_rates = jobs._materialize(rates.subtract(used.select(*rates.columns)), f"{f}/new_rates/epoch={epoch}")
+        touched = planned.select("transaction_date").union(new_rates.select("transaction_date")).distinct()
+        days = [r[0] for r in touched.select(F.col("transaction_date").cast("string")).collect() if r[0] is not None]
         if days:
             self._account_totals(spark, days)
             self._live_mart(spark, days)
+        new_rates.write.mode("overwrite").parquet(f"{f}/rates_used/epoch={epoch}")
 
     def _late_rows(self, spark: SparkSession, data: DataFrame, good: DataFrame) -> None:
         f = self.folder
@@ -195,7 +206,7 @@ class MicroBatchStager:
         mine = seen.join(batch_max.select("source_file"), "source_file", "left_semi").select("source_file", "max_seen")
         late = (
             good.where(F.col("transaction_dt").isNotNull())
-            .join(F.broadcast(mine), "source_file")
+            .join(mine, "source_file")
             .where(F.col("transaction_dt") < F.col("max_seen") - F.expr("INTERVAL 24 HOURS"))
             .select("line_no", "transaction_dt", "max_seen", "source_file")
         )
@@ -204,14 +215,14 @@ class MicroBatchStager:
 
     def _account_totals(self, spark: SparkSession, days: list) -> None:
         inserted = spark.read.schema(PLANNED_SCHEMA).parquet(f"{self.folder}/inserted")
-        inserted = inserted.where(F.col("transaction_date").isin(days))
-        rates = read_table(spark, self.root, RATES).where(F.col("date_update").isin(days))
+        inserted = _on_days(inserted, days)
+        rates = _on_days(read_table(spark, self.root, RATES), days, "date_update")
         totals = account_daily(to_base_currency(inserted, rates, self.base, day_column="transaction_date"))
         _overwrite(totals, f"{self.folder}/account_totals", "transaction_date")
 
     def _live_mart(self, spark: SparkSession, days: list) -> None:
-        tx = staged_rows(spark, self.root, TRANSACTIONS, self.prior).where(F.col("transaction_date").isin(days))
-        rates = read_table(spark, self.root, RATES).where(F.col("date_update").isin(days))
+        tx = _on_days(staged_rows(spark, self.root, TRANSACTIONS, self.prior), days)
+        rates = _on_days(read_table(spark, self.root, RATES), days, "date_update")
         mart = global_metrics(tx, rates, base=self.base, day_column="transaction_date")
         _overwrite(mart.select(*METRICS.columns), f"{self.folder}/live_mart", METRICS.partition_by)
 
@@ -224,6 +235,7 @@ def bootstrap_live_mart(
     rates = read_table(spark, root, RATES)
     mart = global_metrics(tx, rates, base=base, day_column="transaction_date")
     _overwrite(mart.select(*METRICS.columns), f"{stream_folder(root)}/live_mart", METRICS.partition_by)
+    base_rate_lookup(rates, base).write.mode("overwrite").parquet(f"{stream_folder(root)}/rates_used/epoch=-1")
 
 
 def stage_incremental(

@@ -57,8 +57,5 @@ def test_daily_export_replaces_only_written_days(spark):
     back = sinks.read_daily(spark, path)
     assert back.where(F.col("date_update") == day).count() == 1
     assert back.where(F.col("date_update") != day).count() == mart.where(F.col("date_update") != day).count()
-    folders = [d for d in os.listdir(_local(path)) if d.startswith("file_name=")]
-    assert len(folders) == mart.select("date_update").distinct().count()
-    for d in folders:
-        parts = [f for f in os.listdir(os.path.join(_local(path), d)) if f.endswith(".csv")]
-        assert len(parts) == 1
+    names = {f for f in os.listdir(_local(path)) if f.endswith(".csv")}
+    assert names == {f"global_metrics_{r[0]}.csv" for r in mart.select("date_update").distinct().collect()}

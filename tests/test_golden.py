@@ -40,7 +40,7 @@ def test_batches_one_at_a_time(spark, root, null_keys, expected):
     counts = []
     for batch in (B1, B2, B3):
         # Each call sees one file only, so earlier numbers are absent by design.
-        jobs.stage_transactions(spark, lines_frame(spark, batch), root, null_keys=null_keys, stop_at_gap=False)
+        jobs.stage_transactions(spark, lines_frame(spark, batch), root, null_keys=null_keys)
         counts.append(staged_count(spark, root))
     assert counts == expected
 
@@ -91,7 +91,7 @@ def test_mart_publish_and_restate(spark, root):
     }
     assert _mart(spark, root) == expected
 
-    jobs.stage_transactions(spark, lines_frame(spark, B3), root, stop_at_gap=False)
+    jobs.stage_transactions(spark, lines_frame(spark, B3), root)
     assert jobs.publish(spark, root, "2022-10-02").count() == 0
     assert _mart(spark, root) == expected
 
@@ -128,10 +128,10 @@ def test_restate_of_a_day_that_became_empty(spark, root):
     assert read_table(spark, empty_root_rates, METRICS).count() == 0
 
 
-def test_files_after_a_gap_wait(spark, root):
+def test_files_after_a_gap_load(spark, root):
     result = jobs.stage_transactions(spark, lines_frame(spark, {**B1, "transactions_batch_3.csv": BATCH_3}), root)
-    assert result.rows_inserted == 9
-    assert result.inserted.where("operation_id = 'f1'").count() == 0
+    assert result.rows_inserted == 10
+    assert result.inserted.where("operation_id = 'f1'").count() == 1
 
 
 def test_generic_merge_insert_and_conform(spark, root):
@@ -156,4 +156,4 @@ def test_csv_files_load_with_rejects(spark, tmp_path):
     good, rejected = load_csv(spark, str(tmp_path), TRANSACTIONS, glob="transactions_batch_*.csv")
     assert good.count() == 10 + 7 + 1 and rejected.count() == 2
     files = {r.file_name for r in read_batches(spark, str(tmp_path)).select("file_name").distinct().collect()}
-    assert files == {"transactions_batch_1.csv", "transactions_batch_2.csv"}
+    assert files == {"transactions_batch_1.csv", "transactions_batch_2.csv", "transactions_batch_4.csv"}

@@ -41,15 +41,15 @@ def test_sender_buckets_hold_whole_accounts_sorted(spark):
     where = folder("odd")
     path = new_workspace(spark, "layout-buckets")
     tables.write_clustered(inputs.payments(spark, where), path, TRANSACTIONS.cluster_by, TRANSACTIONS.sort_by, 16)
-    files = sorted(f for f in os.listdir(_local(path)) if f.endswith(".parquet"))
-    assert 1 <= len(files) <= 16
-    seen = {}
-    for name in files:
-        rows = spark.read.parquet(os.path.join(_local(path), name)).select("account_number_from", "transaction_dt").collect()
-        keys = [(r.account_number_from is not None, r.account_number_from or 0, r.transaction_dt is not None, r.transaction_dt) for r in rows]
-        ordered = sorted(keys, key=lambda k: (k[0], k[1], k[2], str(k[3])))
-        assert [k[:2] for k in keys] == [k[:2] for k in ordered]
-        for account in {r.account_number_from for r in rows}:
-            assert seen.setdefault(account, name) == name
+    rows = spark.read.parquet(path).select("bucket", "account_number_from", F.col("_metadata.file_path").alias("file"))
+    per_account = rows.groupBy("account_number_from").agg(F.count_distinct("bucket").alias("n"))
+    assert per_account.where("n > 1").count() == 0
+    assert rows.select("bucket").distinct().count() <= 16
+    files = {}
+    for r in rows.groupBy("bucket", "file").agg(F.min("account_number_from").alias("a"), F.max("account_number_from").alias("b")).collect():
+        files.setdefault(r.bucket, []).append((r.file, r.a or 0, r.b or 0))
+    for parts in files.values():
+        parts.sort()
+        assert all(x[2] <= y[1] for x, y in zip(parts, parts[1:], strict=False))
     back = queries.clustered_write(spark, where)
     assert back.count() == inputs.payments(spark, where).count()
