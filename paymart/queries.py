@@ -366,7 +366,7 @@ def clustered_write(spark: SparkSession, folder: str, buckets: int = 16) -> Data
     tables.write_clustered(
         inputs.payments(spark, folder), path, TRANSACTIONS.cluster_by, TRANSACTIONS.sort_by, buckets
     )
-    return spark.read.schema(TRANSACTIONS.schema).parquet(path)
+    return spark.read.schema(TRANSACTIONS.schema).parquet(path).select(*TRANSACTION_COLUMNS)
 
 
 def clone_empty_table(spark: SparkSession, folder: str) -> DataFrame:
