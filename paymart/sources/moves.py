@@ -38,6 +38,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     hadoop = spark._jvm.org.apache.hadoop.fs
     fs, to = _file_system(spark, target)
     fs.mkdirs(to.getParent())
+    if not fs.exists(to) and fs.rename(hadoop.Path(source), to):
+        return
+    # Replacing a file in one step takes the slower interface.
     how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     how[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())

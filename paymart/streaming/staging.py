@@ -23,11 +23,16 @@ Monitor tables kept next to the staged data (all under ``<root>/_stream``):
 ``late_rows``       good lines more than a day behind earlier files' latest time
 ``account_totals``  per currency, day and sender: converted totals of inserted rows
 ``live_mart``       the daily mart over the staged tables, refreshed per touched day
+
+A stream keeps the monitors it is asked for. Rates staged after their payments reach
+``account_totals`` and ``live_mart`` with the next file, or at once through
+:func:`follow_rates`.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,7 +52,7 @@ from paymart.specs import BASE_CURRENCY, METRICS, RATES, TRANSACTIONS
 BATCH_GLOB = "transactions_batch_*.csv"
 # Planned insertions of one micro-batch: origin file, then the stored columns.
 PLANNED_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())] + TRANSACTIONS.stored_schema.fields)
-LATE_AFTER = _dt.timedelta(hours=24)
+MONITORS = ("progress", "reject_counts", "late_rows", "account_totals", "live_mart")
 
 
 def stream_folder(root: str) -> str:
@@ -112,10 +117,12 @@ class MicroBatchStager:
         self,
         root: str,
         null_keys: str = "row",
-        monitors: bool = True,
+        monitors: Collection[str] = MONITORS,
         base: str = BASE_CURRENCY,
         prior: DataFrame | None = None,
     ):
+        if unknown := set(monitors) - set(MONITORS):
+            raise ValueError(f"unknown monitors: {sorted(unknown)}")
         self.root = root.rstrip("/")
         self.prior = prior
         self.null_keys = null_keys
@@ -145,18 +152,27 @@ class MicroBatchStager:
             planned.write.mode("overwrite").partitionBy(TRANSACTIONS.partition_by).parquet(planned_path)
         planned = spark.read.schema(PLANNED_SCHEMA).parquet(planned_path)
         append_once(planned.drop("source_file"), self.root, TRANSACTIONS, f"epoch-{epoch}")
-        if self.monitors:
-            self._monitor(spark, lines, parsed, planned, epoch)
+        self._monitor(spark, lines, parsed, planned)
         spark.createDataFrame([(epoch,)], "epoch long").write.mode("overwrite").parquet(done)
 
-    def _monitor(self, spark: SparkSession, lines: DataFrame, parsed: DataFrame, planned: DataFrame, epoch: int) -> None:
-        f = self.folder
-        data = lines.where(F.col("line_no") > 1)
+    def _monitor(self, spark: SparkSession, lines: DataFrame, parsed: DataFrame, planned: DataFrame) -> None:
+        if "progress" in self.monitors:
+            self._progress(lines, parsed, planned)
+        if "reject_counts" in self.monitors:
+            counts = parsed.where(F.col("reason").isNotNull()).groupBy("source_file", "reason").agg(
+                F.count(F.lit(1)).alias("n_lines")
+            )
+            _overwrite(counts.select("reason", "n_lines", "source_file"), f"{self.folder}/reject_counts", "source_file")
+        if "late_rows" in self.monitors:
+            self._late_rows(spark, lines.where(F.col("line_no") > 1), good_rows(parsed, TRANSACTIONS))
+        if {"account_totals", "live_mart"} & set(self.monitors):
+            self.refresh_days(spark, planned.select("transaction_date"))
+
+    def _progress(self, lines: DataFrame, parsed: DataFrame, planned: DataFrame) -> None:
         per_file = lines.groupBy(F.col("file_name").alias("source_file")).agg(
             F.count(F.when(F.col("line_no") > 1, F.lit(1))).alias("data_lines")
         )
-        good = good_rows(parsed, TRANSACTIONS)
-        good_per_file = good.groupBy("source_file").agg(F.count(F.lit(1)).alias("good_lines"))
+        good_per_file = good_rows(parsed, TRANSACTIONS).groupBy("source_file").agg(F.count(F.lit(1)).alias("good_lines"))
         inserted_per_file = planned.groupBy("source_file").agg(F.count(F.lit(1)).alias("inserted_rows"))
         progress = (
             per_file.join(good_per_file, "source_file", "left")
@@ -169,24 +185,23 @@ class MicroBatchStager:
                 "source_file",
             )
         )
-        _overwrite(progress, f"{f}/progress", "source_file")
+        _overwrite(progress, f"{self.folder}/progress", "source_file")
 
-        counts = parsed.where(F.col("reason").isNotNull()).groupBy("source_file", "reason").agg(
-            F.count(F.lit(1)).alias("n_lines")
-        )
-        _overwrite(counts.select("reason", "n_lines", "source_file"), f"{f}/reject_counts", "source_file")
-
-        self._late_rows(spark, data, good)
-        # Days with new rows or new rates, as text: one entry for each calendar day at most.
+    def refresh_days(self, spark: SparkSession, paid: DataFrame) -> None:
+        """Recompute the day tables for the days of ``paid`` and those with rates not used so far."""
+        f = self.folder
         rates = base_rate_lookup(read_table(spark, self.root, RATES), self.base)
         used = _read_or_empty(spark, f"{f}/rates_used", "currency_code string, transaction_date date, rate double")
-        new_rates = jobs._materialize(rates.subtract(used.select(*rates.columns)), f"{f}/new_rates/epoch={epoch}")
-        touched = planned.select("transaction_date").union(new_rates.select("transaction_date")).distinct()
+        step = uuid.uuid4().hex
+        new_rates = jobs._materialize(rates.subtract(used.select(*rates.columns)), f"{f}/new_rates/{step}")
+        touched = paid.select("transaction_date").union(new_rates.select("transaction_date")).distinct()
+        # As text: one entry for each calendar day at most.
         days = [r[0] for r in touched.select(F.col("transaction_date").cast("string")).collect() if r[0] is not None]
-        if days:
+        if days and "account_totals" in self.monitors:
             self._account_totals(spark, days)
+        if days and "live_mart" in self.monitors:
             self._live_mart(spark, days)
-        new_rates.write.mode("overwrite").parquet(f"{f}/rates_used/epoch={epoch}")
+        new_rates.write.mode("append").parquet(f"{f}/rates_used")
 
     def _late_rows(self, spark: SparkSession, data: DataFrame, good: DataFrame) -> None:
         f = self.folder
@@ -214,7 +229,7 @@ class MicroBatchStager:
         _overwrite(late, f"{f}/late_rows", "source_file")
 
     def _account_totals(self, spark: SparkSession, days: list) -> None:
-        inserted = spark.read.schema(PLANNED_SCHEMA).parquet(f"{self.folder}/inserted")
+        inserted = _read_or_empty(spark, f"{self.folder}/inserted", PLANNED_SCHEMA)
         inserted = _on_days(inserted, days)
         rates = _on_days(read_table(spark, self.root, RATES), days, "date_update")
         totals = account_daily(to_base_currency(inserted, rates, self.base, day_column="transaction_date"))
@@ -235,7 +250,23 @@ def bootstrap_live_mart(
     rates = read_table(spark, root, RATES)
     mart = global_metrics(tx, rates, base=base, day_column="transaction_date")
     _overwrite(mart.select(*METRICS.columns), f"{stream_folder(root)}/live_mart", METRICS.partition_by)
-    base_rate_lookup(rates, base).write.mode("overwrite").parquet(f"{stream_folder(root)}/rates_used/epoch=-1")
+    base_rate_lookup(rates, base).write.mode("overwrite").parquet(f"{stream_folder(root)}/rates_used")
+
+
+def follow_rates(
+    spark: SparkSession,
+    root: str,
+    monitors: Collection[str] = ("account_totals", "live_mart"),
+    base: str = BASE_CURRENCY,
+    prior: DataFrame | None = None,
+) -> None:
+    """Bring the day tables up to date with rates staged since they were last written.
+
+    Call it after staging rates while no file is being staged. Takes the same ``monitors``,
+    ``base`` and ``prior`` as the stream.
+    """
+    stager = MicroBatchStager(root, monitors=monitors, base=base, prior=prior)
+    stager.refresh_days(spark, spark.createDataFrame([], "transaction_date date"))
 
 
 def stage_incremental(
@@ -245,7 +276,7 @@ def stage_incremental(
     checkpoint: str,
     null_keys: str = "row",
     max_files_per_trigger: int | None = 1,
-    monitors: bool = True,
+    monitors: Collection[str] = MONITORS,
     available_now: bool = True,
     base: str = BASE_CURRENCY,
     prior: DataFrame | None = None,
@@ -255,6 +286,7 @@ def stage_incremental(
     With ``available_now`` the query processes what has landed and stops; a later
     start with the same ``checkpoint`` resumes with the files that arrived since.
     ``prior`` holds rows staged before outside ``root`` (read, never rewritten).
+    ``monitors`` names the monitor tables to keep.
     """
     stream = read_batch_stream(spark, landing, max_files_per_trigger)
     writer = (
