@@ -17,6 +17,7 @@ INTEGER_FORM = r"^-?[0-9]+\z"
 TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DECIMAL_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NON_FINITE_FORM = r"^(NaN|[+-]?Infinity)\z"
 
 
 def strict_long(text: Column) -> Column:
@@ -34,14 +35,15 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_FORM), text.try_cast(T.DateType()))
 
 
-def strict_double(text: Column) -> Column:
-    """Finite decimal number; NaN, Infinity and decimal commas are refused."""
+def strict_double(text: Column, finite_only: bool = True) -> Column:
+    """Decimal number; decimal commas are refused, and NaN and infinities unless asked for."""
     value = text.try_cast(T.DoubleType())
     finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return F.when(text.rlike(DECIMAL_FORM) & finite, value)
+    number = F.when(text.rlike(DECIMAL_FORM) & finite, value)
+    return number if finite_only else number.when(text.rlike(NON_FINITE_FORM), value)
 
 
-def strict_cast(text: Column, data_type: T.DataType) -> Column:
+def strict_cast(text: Column, data_type: T.DataType, finite_only: bool = True) -> Column:
     """Convert text to ``data_type``; NULL when it is not a valid written value."""
     if isinstance(data_type, T.StringType):
         return text
@@ -52,5 +54,5 @@ def strict_cast(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DateType):
         return strict_date(text)
     if isinstance(data_type, T.DoubleType):
-        return strict_double(text)
+        return strict_double(text, finite_only)
     raise TypeError(f"no strict conversion for {data_type.simpleString()}")

@@ -29,7 +29,7 @@ from paymart.functions import as_date, business_date, previous_day_of
 from paymart.operators.merge import batch_number, merge_order_rows, new_keys, new_rows
 from paymart.operators.metrics import global_metrics
 from paymart.operators.validate import good_rows, parse_lines, rejects
-from paymart.sources.moves import append_once, finish_loads
+from paymart.sources.moves import append_once, finish_loads, finish_replacements
 from paymart.sources.sinks import export_daily
 from paymart.sources.tables import read_table, staged_rows, table_path, with_partition_column, write_table
 from paymart.specs import BASE_CURRENCY, METRICS, RATES, REJECT_SCHEMA, TRANSACTIONS, TableSpec
@@ -63,6 +63,7 @@ def write_rejects(rej: DataFrame, root: str, spec: TableSpec, lines: DataFrame)
     Each file gets one row without a reason, so its earlier rejects are always replaced;
     :func:`read_rejects` leaves those rows out.
     """
+    finish_replacements(rej.sparkSession, reject_path(root, spec))
     columns = REJECT_SCHEMA.fields
     files = lines.select(F.col("file_name").alias("source_file")).distinct()
     marks = files.select(*[F.col(c.name) if c.name == "source_file" else F.lit(None).cast(c.dataType).alias(c.name) for c in columns])
@@ -127,16 +128,19 @@ def plan_insertions(
     """
     parsed = _materialize(parse_lines(batch_lines(lines), TRANSACTIONS), f"{run}/parsed")
     write_rejects(rejects(parsed), root, TRANSACTIONS, batch_lines(lines))
-    good = good_rows(parsed, TRANSACTIONS)
+    return parsed, plan_good_rows(spark, good_rows(parsed, TRANSACTIONS), root, run, null_keys, prior)
+
+
+def plan_good_rows(
+    spark: SparkSession, good: DataFrame, root: str, run: str, null_keys: str = "row", prior: DataFrame | None = None
+) -> DataFrame:
+    """Fix which of the good batch rows the staged table lacks; writes them under ``run``."""
     ordered = with_partition_column(merge_order_rows(good, TRANSACTIONS, null_keys), TRANSACTIONS)
     finish_loads(spark, root, TRANSACTIONS)
     # The good rows, read from the written parse, bound what is read of the staged table.
     target = touched_part(staged_rows(spark, root, TRANSACTIONS, prior), good, TRANSACTIONS.partition_by)
     fresh = new_rows(ordered, target, TRANSACTIONS.key, null_keys)
-    inserted = _materialize(
-        fresh.select("source_file", *TRANSACTIONS.stored_schema.fieldNames()), f"{run}/inserted"
-    )
-    return parsed, inserted
+    return _materialize(fresh.select("source_file", *TRANSACTIONS.stored_schema.fieldNames()), f"{run}/inserted")
 
 
 def stage_transactions(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paymart.functions import converted_amount
 from paymart.functions.keys import has_null_key
 from paymart.operators.currency import base_rate_lookup, distinct_eligible, rows_without_rate
 from paymart.operators.filters import eligible, with_business_date
@@ -228,3 +229,22 @@ def top_sender_share(tx: DataFrame, rates: DataFrame, n: int = 5, base: str = BA
         "amount_total",
         F.try_divide(F.col("top_amount"), F.col("amount_total")).alias("top_share"),
     )
+
+
+def chargeback_impact(tx: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
+    """Per mart row, how much of its turnover was charged back later.
+
+    A payment is charged back if its operation has a later row with status exactly
+    ``chargeback``, on any day. It counts once, even with several rates; the amounts of the
+    chargebacks themselves aren't used.
+    """
+    day_rates = base_rate_lookup(rates, base).groupBy("currency_code", "transaction_date").agg(F.sum("rate").alias("rate"))
+    returned = tx.where("status = 'chargeback' AND operation_id IS NOT NULL").groupBy("operation_id").agg(F.max("transaction_dt").alias("returned_at"))
+    paid = distinct_eligible(tx).join(day_rates, ["currency_code", "transaction_date"]).join(returned, "operation_id", "left")
+    value = converted_amount(F.col("amount"), F.col("rate"))
+    is_back = F.coalesce(F.col("returned_at") > F.col("transaction_dt"), F.lit(False))
+    return paid.groupBy(F.col("transaction_date").alias("date_update"), F.col("currency_code").alias("currency_from")).agg(
+        F.sum(value).alias("amount_total"),
+        F.count_if(is_back).alias("n_charged_back"),
+        F.coalesce(F.sum(F.when(is_back, value)), F.lit(0.0)).alias("amount_charged_back"),
+    )

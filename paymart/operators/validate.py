@@ -58,7 +58,11 @@ def parse_lines(lines: DataFrame, spec: TableSpec, header_lines: int = 1) -> Dat
     that failed to convert, file order), ``reason`` and ``column_name`` (both NULL
     for a good line).
     """
-    split = raw_fields(lines, header_lines)
+    return parse_fields_of(raw_fields(lines, header_lines), spec)
+
+
+def parse_fields_of(split: DataFrame, spec: TableSpec) -> DataFrame:
+    """:func:`parse_lines` for lines already split by :func:`raw_fields`."""
     order = list(spec.file_order)
     with_raw = split.select(
         "source_file",
@@ -68,7 +72,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec, header_lines: int = 1) -> Dat
         *[field_at(F.col("_fields"), i).alias(_raw(c)) for i, c in enumerate(order)],
     )
     typed = with_raw.select(
-        "*", *[strict_cast(F.col(_raw(c)), spec.type_of(c)).alias(c) for c in order]
+        "*", *[strict_cast(F.col(_raw(c)), spec.type_of(c), spec.finite).alias(c) for c in order]
     )
     bad = [
         (c, F.col(_raw(c)).isNotNull() & F.col(c).isNull())

@@ -14,8 +14,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart import jobs
-from paymart.operators import approx, audits, currency, filters, merge, metrics, preview, validate
+from paymart import jobs, upkeep
+from paymart.operators import approx, audits, currency, filters, merge, metrics, preview, timelines, validate
 from paymart.plans import load_sql, run_sql
 from paymart.session import new_workspace
 from paymart.sources import inputs, jdbc, sinks, tables
@@ -148,6 +148,21 @@ def top_sender_share(spark: SparkSession, folder: str) -> DataFrame:
     return audits.top_sender_share(inputs.payments(spark, folder), inputs.rate_history(spark, folder))
 
 
+def chargeback_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and currency of the mart, the turnover that was charged back later."""
+    return audits.chargeback_impact(inputs.payments(spark, folder), inputs.rate_history(spark, folder))
+
+
+def account_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Money sent, received and the balance of every account, by currency and day."""
+    return timelines.account_ledger(inputs.payments(spark, folder))
+
+
+def operation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The statuses of every operation, each with the period it held."""
+    return timelines.operation_history(inputs.payments(spark, folder))
+
+
 # ---------------------------------------------------------------- lines and files
 
 
@@ -323,6 +338,27 @@ def daily_run(spark: SparkSession, folder: str, run_date: str = "2022-11-02") ->
     )
 
 
+def apply_amount_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge keys whose staged amounts were replaced by those of a later batch file."""
+    root = _staging_root(spark, folder, "amount_corrections", with_payments=True)
+    return upkeep.correct_amounts(spark, inputs.payment_files(spark, folder), root)
+
+
+def recover_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows inserted from quarantined lines whose values are only written differently."""
+    root = _staging_root(spark, folder, "recover_rejects")
+    prior = inputs.payments(spark, folder)
+    jobs.stage_transactions(spark, inputs.payment_files(spark, folder), root, prior=prior)
+    return upkeep.recover_rejects(spark, root, prior)
+
+
+def refresh_late_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart after restating the published days that newly staged rows touch."""
+    root = _staging_root(spark, folder, "refresh_late_days", with_mart=True, with_rates=True)
+    lines, rate_lines = inputs.payment_files(spark, folder), inputs.rate_lines(spark, folder)
+    return upkeep.refresh_late_days(spark, rate_lines, lines, root, prior=inputs.payments(spark, folder))
+
+
 def late_rows_after_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Newly staged completed payments for days and currencies already published."""
     root = _staging_root(spark, folder, "late_rows")

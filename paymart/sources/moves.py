@@ -1,4 +1,9 @@
-"""Moving finished files into place through Hadoop's file system API."""
+"""Moving finished files into place through Hadoop's file system API.
+
+Rows join a table by :func:`append_once` and take the place of files in it by
+:func:`replace_files`. Both write everything first and then only rename files, and both
+can be finished after an interruption: :func:`finish_loads` does so.
+"""
 
 from __future__ import annotations
 
@@ -73,10 +78,83 @@ def _move_load(spark: SparkSession, root: str, spec: TableSpec, load: str) -> No
 
 
 def finish_loads(spark: SparkSession, root: str, spec: TableSpec) -> None:
-    """Move what interrupted loads have written but not yet moved into the table."""
+    """Complete interrupted loads and replacements, as far as all their rows were written."""
+    finish_replacements(spark, table_path(root, spec))
     fs, top = _file_system(spark, _loads(root, spec))
     if fs.exists(top):
         for status in fs.listStatus(top):
             load = status.getPath().getName()
             if is_written(spark, f"{_loads(root, spec)}/{load}"):
                 _move_load(spark, root, spec, load)
+
+
+def table_files(spark: SparkSession, table: str) -> list[tuple[str, str, int]]:
+    """(partition folder, file name, bytes) of every data file of a table."""
+    fs, top = _file_system(spark, table)
+    if not fs.exists(top):
+        return []
+    base = fs.makeQualified(top).toString().rstrip("/")
+    found, files = [], fs.listFiles(top, True)
+    while files.hasNext():
+        status = files.next()
+        below = status.getPath().getParent().toString().removeprefix(base).strip("/")
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")) and not below.startswith(("_", ".")):
+            found.append((below, name, status.getLen()))
+    return found
+
+
+def _replacements(table: str) -> str:
+    parent, name = table.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_replacements/{name}"
+
+
+def replace_files(rows: DataFrame, table: str, partition_by: str, old: list[str], name: str) -> None:
+    """Put ``rows`` into a table in place of its files ``old`` (paths below the table).
+
+    The rows and the list of old files are written first. Then the old files move to a
+    folder beside the table, where they stay, and the new ones move in. Files that join
+    the table meanwhile are not touched.
+    """
+    spark = rows.sparkSession
+    folder = f"{_replacements(table)}/{name}"
+    spark.createDataFrame([(path,) for path in old], "path string").coalesce(1).write.text(f"{folder}/old")
+    rows.write.option("maxRecordsPerFile", 0).partitionBy(partition_by).parquet(f"{folder}/new")
+    _finish_replacement(spark, table, name)
+
+
+def _finish_replacement(spark: SparkSession, table: str, name: str) -> None:
+    folder = f"{_replacements(table)}/{name}"
+    done = f"{folder}/done"
+    if is_marked(spark, done) or not is_written(spark, f"{folder}/new"):
+        return
+    present = {f"{below}/{file}" for below, file, _ in table_files(spark, table)}
+    for row in spark.read.text(f"{folder}/old").collect():
+        if row[0] in present:
+            move(spark, f"{table}/{row[0]}", f"{folder}/replaced/{row[0]}")
+    for below, file in data_files(spark, f"{folder}/new"):
+        move(spark, f"{folder}/new/{below}/{file}", f"{table}/{below}/{name}-{file}")
+    mark(spark, done)
+
+
+def finish_replacements(spark: SparkSession, table: str) -> None:
+    """Complete the replacements in a table that were interrupted after their rows were written."""
+    for name in folders_in(spark, _replacements(table)):
+        _finish_replacement(spark, table, name)
+
+
+def folders_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies directly in a folder, in order; none if it doesn't exist."""
+    fs, top = _file_system(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(top)) if fs.exists(top) else []
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, where = _file_system(spark, path)
+    fs.create(where, True).close()
+
+
+def is_marked(spark: SparkSession, path: str) -> bool:
+    fs, where = _file_system(spark, path)
+    return fs.exists(where)

@@ -25,6 +25,8 @@ class TableSpec:
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    # Whether doubles in input files must be finite.
+    finite: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -134,6 +136,7 @@ METRICS = TableSpec(
     partition_by="date_update",
     cluster_by=("currency_from",),
     sort_by=("currency_from", "date_update"),
+    finite=False,
 )
 
 REJECT_SCHEMA = T.StructType(

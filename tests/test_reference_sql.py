@@ -24,6 +24,7 @@ JOBS = {
     "merge_metrics",
     "daily_run",
     "late_rows_after_publish",
+    "apply_amount_corrections",
     "daily_metrics_export",
     "csv_sink",
     "partitioned_write",
