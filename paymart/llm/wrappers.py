@@ -171,6 +171,13 @@ def content_paths(wrapper: Wrapper) -> list[str]:
     return sorted({item[0] for item in chosen})
 
 
+def main_text(found: list[tuple[str, str]], paths: frozenset[str]) -> list[str]:
+    """The blocks under the host's content paths; a page laid out unlike its host's others goes by its own wrapper."""
+    if not any(path in paths for path, _ in found):
+        paths = frozenset(content_paths(page_wrapper(found)))
+    return [text for path, text in found if path in paths]
+
+
 def host_of(url: Column) -> Column:
     """Host of an address in lower case, empty if there is none."""
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
@@ -227,7 +234,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                     if len(known) > 20_000:
                         known.clear()
                     known[text] = frozenset(content_paths(json.loads(text)))
-                texts.append("\n".join(t for path, t in blocks(html.as_py()) if path in known[text]))
+                texts.append("\n".join(main_text(blocks(html.as_py()), known[text])))
             columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 

@@ -172,10 +172,12 @@ PLAIN = "<body><div>Site name</div><div><p>Story {0} one</p><p>Story {0} two</p>
 
 def test_page_texts(spark):
     rows = [(i, "http://a.example.de/x", PAGE.format(i)) for i in range(3)] + [(i, "https://b.example/y", PLAIN.format(i)) for i in range(3, 6)]
-    pages = spark.createDataFrame([*rows, (6, None, None), (7, "bad", ""), (8, "http://c", "only text")], "page_id long, url string, html string")
+    pages = spark.createDataFrame([*rows, (6, None, None), (7, "bad", ""), (8, "http://c", "only text"),
+                                   (9, "http://a.example.de/z", "<nav>Home</nav><div><p>Old layout</p></div><footer>Bye</footer>")], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in wrappers.extract_text(pages).collect()}
     assert got[1] == "Title 1\nFirst & best 1 line\nSecond 1"
     assert "Story 4 one\nStory 4 two" in got[4] and "Search" not in got[4]
+    assert got[9] == "Old layout"
     assert got[6] == got[7] == "" and got[8] == "only text"
     assert wrappers.extract_text(pages.limit(0)).count() == 0
 
