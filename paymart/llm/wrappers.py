@@ -3,9 +3,9 @@
 A page is a stream of text blocks, each under its path of container elements. The pages
 of a host are aligned one after another into a wrapper, a regular expression without
 unions: a block that repeats becomes a repeated group, a block that some pages lack
-becomes optional, and where texts differ stands a text slot. The wrapper tells which
-paths hold the article: those inside article or main elements if the host has any, else
-the slots whose text changes from page to page.
+becomes optional, and where texts differ stands a text slot. The main text of a page is
+what stands inside its article or main elements. On a page without them it is everything
+but the texts that the host's wrapper shows unchanged on several different pages.
 
 Wrappers merge like pages do. Each task aligns its own pages first, so a host with very
 many pages sends one small wrapper per task and never gathers its pages.
@@ -17,10 +17,13 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
+from itertools import groupby
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +104,7 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
     return found
 
 
+@lru_cache(1 << 16)
 def is_furniture(path: str) -> bool:
     steps = path.split("/")
     inside = False
@@ -112,25 +116,43 @@ def is_furniture(path: str) -> bool:
     return False
 
 
+@lru_cache(1 << 16)
 def in_article(path: str) -> bool:
     return any(step.split(".")[0] in ARTICLE for step in path.split("/"))
 
 
-# A wrapper is a list of items [path, text or None for a slot, optional, repeated].
+# A wrapper is a list of items [path, text or None for a slot, optional, repeated, *pages].
+# ``pages`` marks up to two different pages that have the text.
 Wrapper = list[list]
 
 
-def page_wrapper(found: list[tuple[str, str]]) -> Wrapper:
+def groups(found: list[tuple[str, str]]) -> Iterator[tuple[str, str, list[str]]]:
+    """Neighbouring blocks under one path: the path, a short form of their text, and the texts.
+
+    Long texts are shortened to a digest, so that wrappers stay small.
+    """
+    for path, members in groupby(found, key=lambda block: block[0]):
+        texts = [text for _, text in members]
+        whole = "\n".join(dict.fromkeys(texts))
+        yield path, whole if len(whole) <= 32 else xxhash.xxh3_128_hexdigest(whole.encode("utf-8", "replace")), texts
+
+
+def page_mark(found: list[tuple[str, str]]) -> int:
+    """Equal for pages that differ in markup and furniture only."""
+    whole = "\n".join(text for path, text in found if not is_furniture(path))
+    return xxhash.xxh3_64_intdigest(whole.encode("utf-8", "replace"))
+
+
+def page_wrapper(found: list[tuple[str, str]], *pages: int) -> Wrapper:
     """The wrapper of one page: neighbouring blocks under one path form a repeated group."""
-    items: Wrapper = []
-    for path, text in found:
-        if items and items[-1][0] == path:
-            items[-1][3] = True
-            if items[-1][1] != text:
-                items[-1][1] = None
-        else:
-            items.append([path, text, False, False])
-    return items
+    return [[path, short, False, len(texts) > 1, *pages] for path, short, texts in groups(found)]
+
+
+def merge_items(x: list, y: list, optional: bool, repeated: bool) -> list:
+    """One item for two under the same path; a text that both have keeps the pages of both."""
+    if x[1] is None or x[1] != y[1]:
+        return [x[0], None, optional, repeated]
+    return [x[0], x[1], optional, repeated, *sorted({*x[4:], *y[4:]})[:2]]
 
 
 def align(a: Wrapper, b: Wrapper) -> Wrapper:
@@ -142,9 +164,9 @@ def align(a: Wrapper, b: Wrapper) -> Wrapper:
     for kind, a0, a1, b0, b1 in SequenceMatcher(None, paths_a, paths_b, autojunk=False).get_opcodes():
         if kind == "equal":
             for x, y in zip(a[a0:a1], b[b0:b1], strict=True):
-                merged.append([x[0], x[1] if x[1] == y[1] else None, x[2] or y[2], x[3] or y[3]])
+                merged.append(merge_items(x, y, x[2] or y[2], x[3] or y[3]))
         else:
-            merged.extend([i[0], i[1], True, i[3]] for i in a[a0:a1] + b[b0:b1])
+            merged.extend([i[0], i[1], True, *i[3:]] for i in a[a0:a1] + b[b0:b1])
     return fold(merged)
 
 
@@ -156,26 +178,25 @@ def fold(items: Wrapper) -> Wrapper:
         for size in (1, 2, 3):
             one, two = out[-2 * size : -size], out[-size:]
             if len(one) == size and [i[0] for i in one] == [i[0] for i in two]:
-                both = [[x[0], x[1] if x[1] == y[1] else None, x[2] and y[2], True] for x, y in zip(one, two, strict=True)]
+                both = [merge_items(x, y, x[2] and y[2], True) for x, y in zip(one, two, strict=True)]
                 out[-2 * size :] = both
                 break
     return out
 
 
-def content_paths(wrapper: Wrapper) -> list[str]:
-    """Paths of a host that hold the main text."""
-    open_items = [item for item in wrapper if not is_furniture(item[0])]
-    chosen = [item for item in open_items if in_article(item[0])]
-    if not chosen:
-        chosen = [item for item in open_items if item[1] is None] or open_items
-    return sorted({item[0] for item in chosen})
+def recurring_texts(wrapper: Wrapper) -> frozenset[tuple[str, str]]:
+    """Path and short text of what stands unchanged on several different pages of a host."""
+    return frozenset((item[0], item[1]) for item in wrapper if item[1] is not None and len(item) > 5)
 
 
-def main_text(found: list[tuple[str, str]], paths: frozenset[str]) -> list[str]:
-    """The blocks under the host's content paths; a page laid out unlike its host's others goes by its own wrapper."""
-    if not any(path in paths for path, _ in found):
-        paths = frozenset(content_paths(page_wrapper(found)))
-    return [text for path, text in found if path in paths]
+def main_text(found: list[tuple[str, str]], recurring: frozenset[tuple[str, str]]) -> list[str]:
+    """The blocks inside article or main elements, else those that do not recur on the host, else all but furniture."""
+    open_blocks = [block for block in found if not is_furniture(block[0])]
+    article = [text for path, text in open_blocks if in_article(path)]
+    if article:
+        return article
+    own = [text for path, short, texts in groups(found) if not is_furniture(path) and (path, short) not in recurring for text in texts]
+    return own or [text for _, text in open_blocks]
 
 
 def host_of(url: Column) -> Column:
@@ -190,7 +211,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         wrappers: dict[str, Wrapper] = {}
         for batch in batches:
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                page = page_wrapper(blocks(html.as_py()))
+                found = blocks(html.as_py())
+                page = page_wrapper(found, page_mark(found))
                 wrappers[host] = align(wrappers[host], page) if host in wrappers else page
             if len(wrappers) > 20_000:  # bounds the memory of a task that meets very many hosts
                 yield as_batch(wrappers)
@@ -225,7 +247,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     joined = pages.join(F.broadcast(wrappers) if size <= BROADCAST_BYTES else wrappers, "host")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, frozenset[str]] = {}
+        known: dict[str, frozenset[tuple[str, str]]] = {}
         for batch in batches:
             texts = []
             for html, wrapper in zip(batch.column(2), batch.column(3), strict=True):
@@ -233,7 +255,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 if text not in known:
                     if len(known) > 20_000:
                         known.clear()
-                    known[text] = frozenset(content_paths(json.loads(text)))
+                    known[text] = recurring_texts(json.loads(text))
                 texts.append("\n".join(main_text(blocks(html.as_py()), known[text])))
             columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])

@@ -182,6 +182,17 @@ def test_page_texts(spark):
     assert wrappers.extract_text(pages.limit(0)).count() == 0
 
 
+def test_only_texts_on_several_pages_are_left_out(spark):
+    links = "<ul><li>Home</li><li>About</li></ul>"
+    one, two = f"{links}<section><p>Story one</p></section>", f"{links}<section><p>Story two</p></section><dl><dd>Only here</dd></dl>"
+    rows = [("http://a.example", "<h1>Title</h1><div><p>A</p><p>B</p></div>"), ("http://b.example", f"{links}<section><p>Single</p></section>"),
+            ("http://c.example/1", one), ("http://c.example/2", two), ("http://c.example/copy", f"<!-- copy -->{two}")]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    for parts in (1, 5):
+        got = {r.page_id: r.text for r in wrappers.extract_text(pages.repartition(parts)).collect()}
+        assert got == {0: "Title\nA\nB", 1: "Home\nAbout\nSingle", 2: "Story one", 3: "Story two\nOnly here", 4: "Story two\nOnly here"}
+
+
 def test_wrapper_has_optional_and_repeated_groups_and_slots():
     one = wrappers.page_wrapper([("a", "Menu"), ("b", "x"), ("b", "y")])
     two = wrappers.page_wrapper([("a", "Menu"), ("b", "z"), ("c", "extra")])
