@@ -47,9 +47,10 @@ BLOCKS = frozenset(
 CONTAINERS = frozenset(
     "article aside body details dialog div dl fieldset figure footer form head header main menu nav ol section table ul".split()
 )
-# Words in a class, id or role that mark furniture, adverts, notices and reader comments.
+# Words in a class, id or role that mark furniture, adverts, notices and reader comments. A
+# layout such as "has-sidebar" is none.
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|menu"
+    r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bwithout)(?<!\bno)[_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|menu"
     r"|masthead|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond"
     r"|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])",
     re.I,
@@ -61,22 +62,28 @@ TOKENS = re.compile(
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+# An element is its name, then the words that mark it as furniture.
+Element = list[str]
+
+
 def blocks(html: str | None) -> list[tuple[str, str]]:
     """Path and text of each text block of a page, in page order.
 
     Character references are decoded, white space inside a block becomes one space and
     blocks without text are left out. Elements that were never closed end with the
-    element around them.
+    element around them. A path names the furniture marks of its elements, except those of
+    the body and of elements that hold the article.
     """
     html = html or ""
-    found: list[tuple[str, str]] = []
-    path: list[str] = []
+    found: list[tuple[tuple[Element, ...], str]] = []
+    path: list[Element] = []
     text: list[str] = []
+    marked_article = False
 
     def end_block() -> None:
         joined = " ".join(unescape("".join(text)).split())
         if joined:
-            found.append(("/".join(path), joined))
+            found.append((tuple(path), joined))
         text.clear()
 
     at = 0
@@ -92,16 +99,37 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
         if name not in CONTAINERS:
             continue
         if token[2]:
-            opened = next((i for i in range(len(path) - 1, -1, -1) if path[i].split(".")[0] == name), None)
+            opened = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == name), None)
             if opened is not None:
                 del path[opened:]
         elif not token[4].endswith("/"):
-            names = " ".join(next(filter(None, m), "") for m in NAMED.findall(token[4]))
-            marks = ".".join(sorted({m.strip(" _-").lower() for m in MARKED.findall(names)}))
-            path.append(f"{name}.{marks}" if marks else name)
+            names = " ".join(next(filter(None, m), "") for m in NAMED.findall(token[4])) if name != "body" else ""
+            path.append([name, *sorted({m.strip(" _-").lower() for m in MARKED.findall(names)})])
+            marked_article = marked_article or name in ARTICLE and any(len(element) > 1 for element in path)
     text.append(html[at:])
     end_block()
-    return found
+    if marked_article:
+        for element in article_elements(found):
+            del element[1:]
+    return [("/".join(map(".".join, steps)), joined) for steps, joined in found]
+
+
+def article_elements(found: list[tuple[tuple[Element, ...], str]]) -> tuple[Element, ...]:
+    """The article or main element with the most text of its own and all elements around it.
+
+    There is none if the page has more text outside such elements, as when only its reader
+    comments are article elements.
+    """
+    sizes: dict[int, int] = {0: 0}
+    holders: dict[int, tuple[Element, ...]] = {0: ()}
+    for steps, text in found:
+        depth = next((i for i in range(len(steps), 0, -1) if steps[i - 1][0] in ARTICLE), 0)
+        if is_furniture("/".join(".".join(element if not depth else element[:1]) for element in steps)):
+            continue
+        holder = id(steps[depth - 1]) if depth else 0
+        holders[holder] = steps[:depth]
+        sizes[holder] = sizes.get(holder, 0) + len(text)
+    return holders[max(sizes, key=sizes.__getitem__)]
 
 
 @lru_cache(1 << 16)
@@ -109,8 +137,9 @@ def is_furniture(path: str) -> bool:
     steps = path.split("/")
     inside = False
     for step in steps:
-        name, _, marks = step.partition(".")
-        if marks or name in FURNITURE and not (name == "header" and inside):
+        name, *marks = step.split(".")
+        signs = {*marks, name} if name in FURNITURE else {*marks}
+        if signs - {"header"} if inside else signs:  # an article's own header holds its headline
             return True
         inside = inside or name in ARTICLE
     return False

@@ -193,6 +193,19 @@ def test_only_texts_on_several_pages_are_left_out(spark):
         assert got == {0: "Title\nA\nB", 1: "Home\nAbout\nSingle", 2: "Story one", 3: "Story two\nOnly here", 4: "Story two\nOnly here"}
 
 
+def test_marks_around_and_in_an_article_keep_its_text():
+    def text(html):
+        return wrappers.main_text(wrappers.blocks(html), frozenset())
+
+    story = '<header class="entry-header"><h1>Headline</h1></header><p>A long enough story</p><div class="share">Share</div>'
+    whole = ["Headline", "A long enough story"]
+    assert text(f'<body class="has-sidebar"><article>{story}</article><div class="sidebar">Links</div>') == whole
+    assert text(f'<div class="with-sidebar"><article class="post category-social">{story}</article><div class="related"><article>Next</article></div></div>') == whole
+    assert text(f'<main id="main"><div class="no-sidebar"><article>{story}</article></div></main>') == whole
+    assert text('<body class="sidebar-left"><div class="has-sidebar"><p>No article element</p></div>') == ["No article element"]
+    assert text('<div><p>The post itself</p></div><div id="comments"><article>Nice!</article></div>') == ["The post itself"]
+
+
 def test_wrapper_has_optional_and_repeated_groups_and_slots():
     one = wrappers.page_wrapper([("a", "Menu"), ("b", "x"), ("b", "y")])
     two = wrappers.page_wrapper([("a", "Menu"), ("b", "z"), ("c", "extra")])
