@@ -1,7 +1,7 @@
 """Document quality: a text classifier, corrected by what its site and section are like.
 
-The classifier is a logistic regression on how often each byte occurs in a text. It is
-fitted on about ``SAMPLE_ROWS`` labelled documents. Its probabilities are summed over
+The classifier is a logistic regression on how often each byte occurs in a text and on how
+much the text repeats itself. It is fitted on about ``SAMPLE_ROWS`` labelled documents. Its probabilities are summed over
 every section and site of the whole table; sections are shrunk towards their site and
 sites towards the average of all documents, the more so the fewer documents they have
 (beta-binomial empirical Bayes). The two kinds of evidence add up as log-odds.
@@ -10,6 +10,8 @@ sites towards the average of all documents, the more so the fewer documents they
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +25,25 @@ SAMPLE_ROWS = 6_000
 PENALTY = 3.0
 # Documents below this probability of being good are rejected.
 THRESHOLD = 0.3
-N_FEATURES = 258
+N_FEATURES = 262
+
+
+def repetition(text: str) -> list[float]:
+    """Share of words equal to the one before, of words and word pairs seen earlier, and of lines seen earlier."""
+    words = text.split()
+    lines = [line for line in map(str.strip, text.split("\n")) if line]
+    n = max(len(words), 1)
+    again = sum(map(eq, words, islice(words, 1, None)))
+    pairs = len(set(zip(words, islice(words, 1, None))))
+    return [again / n, 1 - len(set(words)) / n, 1 - (pairs + 1) / n, 1 - len(set(lines)) / max(len(lines), 1)]
 
 
 def features(text: str | None) -> np.ndarray:
-    """Root of each byte's share, then logs of the length and of the mean word length."""
+    """Root of each byte's share, logs of the length and of the mean word length, then :func:`repetition`."""
     raw = (text or "").encode("utf-8", "replace")
     counts = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
     gaps = counts[32] + counts[10] + 1
-    return np.concatenate((np.sqrt(counts / max(len(raw), 1)), [np.log1p(len(raw)) / 10, np.log1p(len(raw) / gaps)]))
+    return np.concatenate((np.sqrt(counts / max(len(raw), 1)), [np.log1p(len(raw)) / 10, np.log1p(len(raw) / gaps)], repetition(text or "")))
 
 
 def fit(x: np.ndarray, y: np.ndarray, penalty: float = PENALTY, rounds: int = 25) -> np.ndarray:

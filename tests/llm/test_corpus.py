@@ -247,6 +247,16 @@ def test_quality_on_held_out_documents(spark, odd, empty):
     assert quality.keep_good(empty, labels).count() == 0
 
 
+def test_repeated_words_are_told_from_prose_of_the_same_letters():
+    # Made-up junk: the words of ordinary texts, each several times in a row.
+    rng = random.Random(11)
+    words = lambda n: ["".join(rng.choices(["tha", "ing", "the", "and", "ould"], k=rng.randrange(1, 4))) for _ in range(n)]
+    texts = [" ".join(words(60)) if i % 2 else " ".join(w for w in words(12) for _ in range(5)) for i in range(600)]
+    x, good = np.stack([quality.features(t) for t in texts]), np.arange(600) % 2
+    weights = quality.fit(x[:400], good[:400].astype(float))
+    assert ((x[400:] @ weights[:-1] + weights[-1] > 0) == good[400:]).mean() >= 0.97
+
+
 def test_sparse_sections_shrink_towards_their_site(spark):
     rows = [("s", "big", 90.0, 100), ("s", "small", 0.0, 1)]
     table = spark.createDataFrame(rows, "site string, section string, good double, n long")
