@@ -9,7 +9,7 @@ their domain, and domains towards the whole table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from paymart.llm.storage import stored
 
-# Documents of each declared language to fit on, taken by a hash of their text, and their longest text.
+# Documents of each declared language to fit on, taken by a hash of their text, and how much of each is read.
 SAMPLE_ROWS = 300
 SAMPLE_CHARACTERS = 20_000
-MOST_LANGUAGES = 200
+# Shorter texts are only fitted on where a language has too few others.
+SHORT_CHARACTERS = 50
 SLOTS = 1 << 16
 # Neighbouring trigrams overlap, so a long text counts as no more than this many independent ones.
 MOST_TRIGRAMS = 40
@@ -66,34 +67,53 @@ def trigrams(text: str | None) -> np.ndarray:
     return ((mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64)
 
 
-def fit(samples: list[tuple[str, str]]) -> TextModel:
+def fit(samples: Iterable[tuple[str, str]]) -> TextModel:
     """Trigram frequencies from pairs of language and text, smoothed by half a count."""
-    languages = tuple(sorted({lang for lang, _ in samples}))
-    counts = np.zeros((len(languages), SLOTS))
+    found: dict[str, np.ndarray] = {}
     for lang, text in samples:
-        counts[languages.index(lang)] += np.bincount(trigrams(text), minlength=SLOTS)
+        if lang not in found:
+            found[lang] = np.zeros(SLOTS, np.float32)
+        found[lang] += np.bincount(trigrams(text), minlength=SLOTS)
+    languages = tuple(sorted(found))
+    total = np.zeros(SLOTS)
+    for counts in found.values():
+        total += counts
     # A text in none of the languages may hold any trigram; one common to all is a little likelier.
-    anything = 0.98 / SLOTS + 0.02 * (counts.sum(axis=0) + 1e-9) / (counts.sum() + 1e-9 * SLOTS)
-    shares = (counts + 0.5 * anything * SLOTS * 0.1) / (counts + 0.5 * anything * SLOTS * 0.1).sum(axis=1, keepdims=True)
-    return TextModel(languages, np.log(np.vstack((shares, anything))).astype(np.float32))
+    anything = 0.98 / SLOTS + 0.02 * (total + 1e-9) / (total.sum() + 1e-9 * SLOTS)
+    logs = np.empty((len(languages) + 1, SLOTS), np.float32)
+    for row, lang in enumerate(languages):
+        smoothed = found.pop(lang) + 0.5 * anything * SLOTS * 0.1
+        logs[row] = np.log(smoothed / smoothed.sum())
+    logs[-1] = np.log(anything)
+    return TextModel(languages, logs)
+
+
+def language_of_tag(tag: Column) -> Column:
+    """The language of a tag such as en-US or pt_BR in lower case, without region or script; null if blank."""
+    plain = F.regexp_replace(F.lower(F.trim(tag.cast("string"))), r"^([a-z]{2,8})[-_.].*$", "$1")
+    return F.when(plain != "", plain)
 
 
 def train(docs: DataFrame, declared: str = "lang", sample_rows: int = SAMPLE_ROWS) -> TextModel:
-    """Fit on at most ``sample_rows`` documents of each declared language."""
-    usable = docs.where((F.trim(declared) != "") & (F.char_length("text").between(50, SAMPLE_CHARACTERS)))
-    sizes = usable.groupBy(F.col(declared).alias("language")).count().orderBy(F.desc("count"), "language").limit(MOST_LANGUAGES)
-    shares = {r["language"]: min(1.0, 1.5 * sample_rows / r["count"]) for r in sizes.collect()}
-    if not shares:
-        return fit([])
+    """Fit on at most ``sample_rows`` documents of every declared language that has a text with letters."""
+    text = F.col("text").cast("string")
+    named = docs.select(language_of_tag(F.col(declared)).alias("language"), text.alias("text"), F.xxhash64(text).alias("hash"))
+    usable = named.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    long_enough = F.char_length("text") >= SHORT_CHARACTERS
     # A share of each language's hashes: copies of a text have one hash and count once.
-    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("language"))
-    hashed = usable.select(F.col(declared).alias("language"), F.xxhash64("text").alias("hash"), "text")
-    drawn = hashed.where(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000)
-    texts = drawn.groupBy("language", "hash").agg(F.first("text").alias("text"))
+    n, n_long = F.approx_count_distinct("hash"), F.approx_count_distinct(F.when(long_enough, F.col("hash")))
+    wanted = usable.groupBy("language").agg(n.alias("n"), n_long.alias("n_long")).select(
+        "language",
+        (F.col("n_long") < sample_rows).alias("with_short"),
+        (1.5e6 * sample_rows / F.when(F.col("n_long") < sample_rows, F.col("n")).otherwise(F.col("n_long"))).alias("share"),
+    )
+    drawn = usable.join(F.broadcast(wanted), "language").where(
+        (long_enough | F.col("with_short")) & (F.pmod("hash", F.lit(1_000_000)) < F.col("share"))
+    )
+    texts = drawn.groupBy("language", "hash").agg(F.first(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"))
     place = F.row_number().over(Window.partitionBy("language").orderBy("hash"))
-    rows = texts.withColumn("place", place).where(F.col("place") <= sample_rows).orderBy("language", "hash").collect()
-    samples = [(r["language"], r["text"]) for r in rows]
-    return fit(samples)
+    rows = texts.withColumn("place", place).where(F.col("place") <= sample_rows).select("language", "text")
+    return fit((r["language"], r["text"]) for r in rows.toLocalIterator())
 
 
 def text_evidence(model: TextModel, text: str | None) -> np.ndarray:
@@ -160,7 +180,7 @@ def identify(docs: DataFrame, declared: str = "lang", host: str = "source", mode
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "declared", "host", "logs", "known"])
 
     texts = docs.select(
-        "doc_id", F.col(declared).cast("string").alias("declared"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+        "doc_id", language_of_tag(F.col(declared)).alias("declared"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
         F.col("text").cast("string").alias("text"),
     )
     languages = F.array(*map(F.lit, names))

@@ -238,6 +238,20 @@ def test_language_on_held_out_documents(spark, odd, empty):
     assert {r.page_id: r.language for r in language.identify_pages(pages, model).collect()} == {1: "bb", 2: None}
 
 
+def test_every_declared_language_gets_a_model(spark):
+    # Made-up languages, each with its own few letters.
+    tags = [f"{a}{b}" for a in "abcdefghijklmno" for b in "abcdefghijklmno"]
+    text = lambda i, n: " ".join(chr(0x4E00 + 9 * i + k % 7) * 2 for k in range(n))
+    rows = [(0, text(i, 40), tag, None) for i, tag in enumerate(tags)]
+    rows += [(0, text(300, 3), "short", None), (0, text(301, 9000), "long", None)]
+    rows += [(0, text(302, 40 + i), tag, None) for i, tag in enumerate(["xx", "xx-US", "XX_gb.UTF-8", " "])]
+    rows += [(0, text(303, 40), "copied", None)] * 3000
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert model.languages == tuple(sorted([*tags, "short", "long", "xx", "copied"]))
+    docs = spark.createDataFrame([(1, text(302, 30), "xx-AU", "h"), (2, text(224, 30), None, "h")], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id: r.language for r in language.identify(docs, model=model).collect()} == {1: "xx", 2: tags[224]}
+
+
 def test_quality_on_held_out_documents(spark, odd, empty):
     docs = made_up_documents(spark)
     labels = docs.where("doc_id < 400").select("doc_id", F.col("good").alias("quality"))
