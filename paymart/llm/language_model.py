@@ -36,11 +36,11 @@ PRIOR = 100.0
 SMOOTHING = 0.1
 LEVEL_BASE = 1.5
 # Filter bits spent on each level of each pair, and how many of them it sets.
-BITS_PER_LEVEL, SET_BITS = 12, 5
+BITS_PER_LEVEL, SET_BITS = 10, 4
 # A pair's levels share one block of eight words; a slice of the filter is built by one task.
 BLOCK_WORDS, SLICE_BLOCKS = 8, 1 << 14
 # Most slices (1 MB each) and words (16 bytes each) in one broadcast.
-PART_SLICES, PART_WORDS = 128, 8_000_000
+PART_SLICES, PART_WORDS = 96, 4_000_000
 # The filter is sized by the pairs whose hash ends in this many zero bits.
 SIZING_BITS = 8
 CHUNK = 1_000_000
@@ -133,17 +133,20 @@ class LanguageModel:
 
     def part(self, number: int) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
         """Sorted hashes and counts of a share of the words, the share's first block and its blocks."""
-        share = F.shiftrightunsigned(F.shiftrightunsigned("hash", 32) * self.n_parts, 32) == number
-        words = self.words.where(share).select("hash", "n").toArrow()
-        hashes = words["hash"].to_numpy().view(np.uint64)
-        order = np.argsort(hashes)
         per_part = -(-self.n_slices // self.n_parts)
         first, last = min(number * per_part, self.n_slices), min((number + 1) * per_part, self.n_slices)
         blocks = np.zeros((last - first) * SLICE_BLOCKS * BLOCK_WORDS, np.uint64)
         for row in self.slices.where((F.col("slice") >= first) & (F.col("slice") < last)).toLocalIterator():
             at = (row["slice"] - first) * SLICE_BLOCKS * BLOCK_WORDS
             blocks[at : at + SLICE_BLOCKS * BLOCK_WORDS] = np.frombuffer(row["data"], np.uint64)
-        return hashes[order], words["n"].to_numpy()[order], first * SLICE_BLOCKS, blocks
+        return *self._words(number), first * SLICE_BLOCKS, blocks
+
+    def _words(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        share = F.shiftrightunsigned(F.shiftrightunsigned("hash", 32) * self.n_parts, 32) == number
+        words = self.words.where(share).select("hash", "n").toArrow()
+        hashes = words["hash"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        return hashes[order], words["n"].to_numpy()[order]
 
 
 def train(texts: DataFrame) -> LanguageModel:
@@ -154,7 +157,7 @@ def train(texts: DataFrame) -> LanguageModel:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(0), 16_000_000):
+            for part in text_slices(batch.column(0)):
                 words, _ = word_hashes(part)
                 pairs = pair_hashes(words)
                 for is_pair, found in ((False, words), (True, pairs[pairs & np.uint64((1 << SIZING_BITS) - 1) == 0])):
@@ -174,7 +177,7 @@ def train(texts: DataFrame) -> LanguageModel:
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(0), 16_000_000):
+            for part in text_slices(batch.column(0)):
                 values, n = np.unique(pair_hashes(word_hashes(part)[0]), return_counts=True)
                 yield _emit(["slice", "hash", "n"], _blocks(values, n_blocks) // SLICE_BLOCKS, values, n)
 
@@ -245,7 +248,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
             known, n_of, first, blocks = shared.value
             for batch in batches:
                 at = 0
-                for texts in text_slices(batch.column("text")):
+                for texts in text_slices(batch.column("text"), CHUNK):
                     rows = batch.slice(at, len(texts))
                     at += len(texts)
                     words, ends = word_hashes(texts)

@@ -28,11 +28,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from paymart.llm.byte_bpe import CACHED_WORDS, cut_before_spaces, share_file, text_slices
+from paymart.llm.byte_bpe import cut_before_spaces, share_file, text_slices
 from paymart.llm.storage import stored
 
 # Most id pairs in one broadcast, 17 bytes each.
-PART_PAIRS = 12_000_000
+PART_PAIRS = 8_000_000
+# A worker keeps twice as many aligned words, about 400 bytes each, and aligns new ones in such lots.
+KEPT_WORDS, LEARNT_AT_ONCE = 300_000, 20_000
 SPACE_MARK = "▁"
 
 class Aligned(NamedTuple):
@@ -54,6 +56,11 @@ def _flat(lists: list, kind) -> np.ndarray:
     return np.fromiter(chain.from_iterable(lists), kind)
 
 
+def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each value stands among the others, both in ascending order."""
+    return others[np.minimum(np.searchsorted(others, values), len(others) - 1)] == values
+
+
 class TokenAligner:
     """Aligns the tokens of texts, each with a space before it; remembers the words it has seen."""
 
@@ -77,6 +84,7 @@ class TokenAligner:
         n_ids = max(len(self.a_bytes), self.n_b_ids)
         self.texts = {mark: np.array([f"{i}{mark}" for i in range(n_ids)], object) for mark in ",|;"}
         self.words: dict[str, Aligned | None] = {}
+        self.older: dict[str, Aligned | None] = {}
 
     def _learn(self, words: list[str]) -> None:
         """Align new words all at once, as if they were one text."""
@@ -107,13 +115,14 @@ class TokenAligner:
         a_ends, b_ends = token_ends(byte_at[a_spans], self.lengths[0][a_flat]), token_ends(b_spans, self.lengths[1][b_flat])
 
         # Between two ends of any kind lie one token of each side: a link.
-        ends, both = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends)
+        a_shared, b_shared = _among(a_ends, b_ends), _among(b_ends, a_ends)
+        ends, both = np.sort(np.concatenate((a_ends, b_ends[~b_shared])), kind="stable"), a_ends[a_shared]
         links = a_flat[np.searchsorted(a_ends, ends)] * self.n_b_ids + b_flat[np.searchsorted(b_ends, ends)]
         order = np.argsort(np.concatenate((2 * np.searchsorted(both, a_ends), 2 * np.searchsorted(both, b_ends) + 1)), kind="stable")
         written = np.concatenate(
             (
-                np.where(np.isin(a_ends, both), self.texts["|"][a_flat], self.texts[","][a_flat]),
-                np.where(np.isin(b_ends, both), self.texts[";"][b_flat], self.texts[","][b_flat]),
+                np.where(a_shared, self.texts["|"][a_flat], self.texts[","][a_flat]),
+                np.where(b_shared, self.texts[";"][b_flat], self.texts[","][b_flat]),
             )
         )[order].tolist()
         n_groups = np.diff(np.searchsorted(both, word_ends, "right"), prepend=0)
@@ -126,11 +135,14 @@ class TokenAligner:
 
     def align_all(self, texts: list[str]) -> Iterator[list[Aligned]]:
         """The aligned words of each text; none for an empty one or one that the tokens don't give back."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+        if len(self.words) > KEPT_WORDS:
+            self.older, self.words = self.words, {}  # words still in use come back from there
         cut = [cut_before_spaces(" " + text) if text else [] for text in texts]
-        if new := list({word for words in cut for word in words} - self.words.keys()):
-            self._learn(new)
+        missing = {word for words in cut for word in words} - self.words.keys()
+        self.words |= {word: self.older[word] for word in missing & self.older.keys()}
+        new = list(missing - self.words.keys())
+        for start in range(0, len(new), LEARNT_AT_ONCE):
+            self._learn(new[start : start + LEARNT_AT_ONCE])
         for words in cut:
             found = list(map(self.words.__getitem__, words))
             yield [] if None in found else found
