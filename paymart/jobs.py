@@ -8,9 +8,9 @@ and fixes the rows an append will add before the target changes.
 Tables under ``root``:
 
 ``transactions``           staged payments, partitioned by ``transaction_date``
-``transactions_rej``       quarantined batch lines, partitioned by ``source_file``
+``transactions_rej``       quarantined batch lines of every load; a file's latest load counts
 ``currencies_history``     staged rates
-``currencies_history_rej`` quarantined rate lines, partitioned by ``source_file``
+``currencies_history_rej`` quarantined rate lines, kept in the same way
 ``currencies_history_conflicts`` staged rate keys with several different rates
 ``global_metrics_csv``     one CSV file for each day published by :func:`publish`
 ``global_metrics``         the published mart, partitioned by ``date_update``
@@ -19,17 +19,22 @@ Tables under ``root``:
 from __future__ import annotations
 
 import datetime as _dt
+import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paymart.functions import as_date, business_date, previous_day_of
+from paymart.operators.key_filter import FILTERED_KEYS, with_likely_keys
 from paymart.operators.merge import batch_number, merge_order_rows, new_keys, new_rows
 from paymart.operators.metrics import global_metrics
-from paymart.operators.validate import good_rows, parse_lines, rejects
-from paymart.sources.moves import append_once, finish_loads, finish_replacements
+from paymart.operators.validate import good_rows, parse_lines, parse_places, rejects
+from paymart.sources.files import first_lines, number_lines
+from paymart.sources.moves import append_once, finish_loads, is_written, mark
 from paymart.sources.sinks import export_daily
 from paymart.sources.tables import read_table, staged_rows, table_path, with_partition_column, write_table
 from paymart.specs import BASE_CURRENCY, METRICS, RATES, REJECT_SCHEMA, TRANSACTIONS, TableSpec
@@ -41,6 +46,7 @@ class StageResult:
     rejects: DataFrame
     rows_inserted: int
     run_folder: str
+    parsed: DataFrame
     violations: DataFrame | None = None
 
 
@@ -48,63 +54,89 @@ def _run_folder(root: str, label: str) -> str:
     return f"{root.rstrip('/')}/_runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _run_name(run: str) -> str:
+    return run.rsplit("/", 1)[-1]
+
+
 def _materialize(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _written_once(df: DataFrame, path: str) -> DataFrame:
+    """:func:`_materialize`, but what an earlier try wrote completely is kept."""
+    return df.sparkSession.read.parquet(path) if is_written(df.sparkSession, path) else _materialize(df, path)
+
+
+def parse_once(lines: DataFrame, spec: TableSpec, run: str) -> tuple[DataFrame, DataFrame]:
+    """Parse lines in one pass over them and write the outcome under ``run``.
+
+    ``lines`` come from a table of numbered lines or from
+    :func:`paymart.sources.files.scan_lines`, whose lines get their numbers from the written
+    outcome. Returns the data lines as :func:`parse_lines` gives them, and for every file
+    its number of data lines, with its path and time of change where lines have a place.
+    """
+    if "line_no" in lines.columns:
+        every = _written_once(parse_lines(lines, spec, header_lines=0), f"{run}/parsed")
+        places = []
+    else:
+        placed = _written_once(parse_places(lines, spec), f"{run}/parsed")
+        every = number_lines(placed, _written_once(first_lines(placed), f"{run}/parts"))
+        places = ["place.path", "place.modified"]
+    files = every.groupBy("source_file", *places).agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
+    columns = ["source_file", "line_no", "raw_record", "n_fields", *spec.columns, "bad_columns", "reason", "column_name"]
+    return every.where("line_no > 1").select(*columns), files
+
+
 def reject_path(root: str, spec: TableSpec) -> str:
     return f"{table_path(root, spec)}_rej"
 
 
-def write_rejects(rej: DataFrame, root: str, spec: TableSpec, lines: DataFrame) -> None:
-    """Replace the quarantined lines of every file in ``lines``, also of those without any now.
+def write_rejects(rej: DataFrame, files: DataFrame, root: str, spec: TableSpec) -> None:
+    """Replace the quarantined lines of every file in ``files``, also of those without any now.
 
-    Each file gets one row without a reason, so its earlier rejects are always replaced;
-    :func:`read_rejects` leaves those rows out.
+    The lines are added under a load number that grows with time, with a row without a
+    reason for each file. :func:`read_rejects` takes each file's lines from its latest load.
     """
-    finish_replacements(rej.sparkSession, reject_path(root, spec))
-    columns = REJECT_SCHEMA.fields
-    files = lines.select(F.col("file_name").alias("source_file")).distinct()
-    marks = files.select(*[F.col(c.name) if c.name == "source_file" else F.lit(None).cast(c.dataType).alias(c.name) for c in columns])
-    (
-        rej.select(*REJECT_SCHEMA.fieldNames())
-        .unionByName(marks)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(reject_path(root, spec))
-    )
+    marks = files.select(*[F.col(c.name) if c.name == "source_file" else F.lit(None).cast(c.dataType).alias(c.name) for c in REJECT_SCHEMA])
+    rows = rej.select(*REJECT_SCHEMA.fieldNames()).unionByName(marks).withColumn("load_no", F.lit(time.time_ns()))
+    rows.hint("rebalance").write.mode("append").parquet(reject_path(root, spec))
 
 
 def read_rejects(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    path = reject_path(root, spec)
+    """The quarantined lines of every file as of its latest load."""
+    schema = T.StructType([*REJECT_SCHEMA.fields, T.StructField("load_no", T.LongType())])
     try:
-        return spark.read.schema(REJECT_SCHEMA).parquet(path).where("reason IS NOT NULL")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], REJECT_SCHEMA)
-        raise
+        rows = spark.read.schema(schema).parquet(reject_path(root, spec))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], REJECT_SCHEMA)
+    latest = rows.where("reason IS NULL").groupBy("source_file").agg(F.max("load_no").alias("load_no"))
+    return rows.where("reason IS NOT NULL").join(latest, ["source_file", "load_no"], "left_semi").select(*REJECT_SCHEMA.fieldNames())
 
 
-def touched_part(target: DataFrame, source: DataFrame, day_column: str | None = None) -> DataFrame:
-    """The rows of ``target`` that can share a key with ``source``.
+def touched_part(target: DataFrame, source: DataFrame, day_column: str | None = None, key=TRANSACTIONS.key) -> DataFrame:
+    """The rows of ``target`` that can share a key with ``source``, and few others.
 
     Both hold ``transaction_dt``, which every merge key contains. Its range in ``source``
     bounds the scan of the target, and with ``day_column`` the days between unused ones
     are left out by a join, which prunes partitions. There is a row for each calendar day
-    at most, 60 MB for all of them, so the days can always be broadcast.
+    at most, 60 MB for all of them, so the days can always be broadcast. A filter of the
+    source's keys then drops most other rows before anything is shuffled; a source too large
+    for one goes without.
     """
     time = F.col("transaction_dt")
     # Text, because Python has no dates before year 1.
-    low, high, nulls = source.agg(F.min(time).cast("string"), F.max(time).cast("string"), F.count_if(time.isNull())).first()
+    low, high, nulls, n = source.agg(F.min(time).cast("string"), F.max(time).cast("string"), F.count_if(time.isNull()), F.count(F.lit(1))).first()
     known = target.where(
         time.between(F.lit(low).cast("timestamp_ntz"), F.lit(high).cast("timestamp_ntz")) if low else F.lit(False)
     )
     if day_column and low:
         days = source.select(business_date(time).alias(day_column)).where(F.col(day_column).isNotNull()).distinct()
         known = known.join(F.broadcast(days), day_column, "left_semi").select(*target.columns)
-    return known.unionByName(target.where(time.isNull())) if nulls else known
+    known = known.unionByName(target.where(time.isNull())) if nulls else known
+    return with_likely_keys(known, source, key, n) if 0 < n <= FILTERED_KEYS else known
 
 
 def batch_lines(lines: DataFrame) -> DataFrame:
@@ -114,21 +146,22 @@ def batch_lines(lines: DataFrame) -> DataFrame:
 
 def plan_insertions(
     spark: SparkSession,
-    lines: DataFrame,
+    parsed: DataFrame,
+    files: DataFrame,
     root: str,
     run: str,
     null_keys: str = "row",
     prior: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Parse batch lines, quarantine rejects and fix the rows staging will insert.
+) -> DataFrame:
+    """Quarantine the rejects of parsed batch lines and fix the rows staging will insert.
 
-    Returns ``(parsed, inserted)``, both written under ``run``: every data line with
-    its outcome, and the rows to insert with their ``source_file``. The staged table
-    itself is not changed here.
+    Returns those rows with their ``source_file``. They are written under ``run`` once and
+    for all; the staged table itself is not changed here.
     """
-    parsed = _materialize(parse_lines(batch_lines(lines), TRANSACTIONS), f"{run}/parsed")
-    write_rejects(rejects(parsed), root, TRANSACTIONS, batch_lines(lines))
-    return parsed, plan_good_rows(spark, good_rows(parsed, TRANSACTIONS), root, run, null_keys, prior)
+    if is_written(spark, f"{run}/inserted"):
+        return spark.read.parquet(f"{run}/inserted")
+    write_rejects(rejects(parsed), files, root, TRANSACTIONS)
+    return plan_good_rows(spark, good_rows(parsed, TRANSACTIONS), root, run, null_keys, prior)
 
 
 def plan_good_rows(
@@ -140,7 +173,14 @@ def plan_good_rows(
     # The good rows, read from the written parse, bound what is read of the staged table.
     target = touched_part(staged_rows(spark, root, TRANSACTIONS, prior), good, TRANSACTIONS.partition_by)
     fresh = new_rows(ordered, target, TRANSACTIONS.key, null_keys)
-    return _materialize(fresh.select("source_file", *TRANSACTIONS.stored_schema.fieldNames()), f"{run}/inserted")
+    planned = _materialize(fresh.select("source_file", *TRANSACTIONS.stored_schema.fieldNames()), f"{run}/inserted")
+    tell_mart(spark, root, run)
+    return planned
+
+
+def tell_mart(spark: SparkSession, root: str, run: str) -> None:
+    """Note that the mart hasn't caught up with the rows a staging run inserts."""
+    mark(spark, f"{root.rstrip('/')}/_late/new/{_run_name(run)}")
 
 
 def stage_transactions(
@@ -158,12 +198,13 @@ def stage_transactions(
     append is completed by the next one. ``prior`` holds rows staged before outside ``root``; they count as staged but stay put.
     """
     run = _run_folder(root, "stage_transactions")
-    parsed, planned = plan_insertions(spark, lines, root, run, null_keys, prior)
+    parsed, files = parse_once(batch_lines(lines), TRANSACTIONS, run)
+    planned = plan_insertions(spark, parsed, files, root, run, null_keys, prior)
     inserted = planned.select(*TRANSACTIONS.stored_schema.fieldNames())
     n = inserted.count()
     if n:
-        append_once(inserted, root, TRANSACTIONS, run.rsplit("/", 1)[-1])
-    return StageResult(inserted, rejects(parsed), n, run)
+        append_once(inserted, root, TRANSACTIONS, _run_name(run))
+    return StageResult(inserted, rejects(parsed), n, run, parsed)
 
 
 def stage_rates(spark: SparkSession, lines: DataFrame, root: str) -> StageResult:
@@ -174,42 +215,40 @@ def stage_rates(spark: SparkSession, lines: DataFrame, root: str) -> StageResult
     the load are stored in ``currencies_history_conflicts`` and returned as ``violations``.
     """
     run = _run_folder(root, "stage_rates")
-    parsed = _materialize(parse_lines(lines, RATES), f"{run}/parsed")
+    finish_loads(spark, root, RATES)
+    parsed, files = parse_once(lines, RATES, run)
     rej = rejects(parsed)
-    write_rejects(rej, root, RATES, lines)
+    write_rejects(rej, files, root, RATES)
     good = good_rows(parsed, RATES).select(*RATES.columns).distinct()
     target = read_table(spark, root, RATES)
     fresh = new_keys(good, target, RATES.key)
     inserted = _materialize(fresh.select(*RATES.columns), f"{run}/inserted")
+    tell_mart(spark, root, run)
     n = inserted.count()
     if n:
-        write_table(inserted, root, RATES)
+        append_once(inserted, root, RATES, _run_name(run))
     several = read_table(spark, root, RATES).groupBy(*RATES.key).agg(F.count_distinct("currency_with_div").alias("n_rates"))
     violations = _materialize(several.where("n_rates > 1"), f"{table_path(root, RATES)}_conflicts")
-    return StageResult(inserted, rej, n, run, violations)
+    return StageResult(inserted, rej, n, run, parsed, violations)
 
 
-def _publish_days(
-    spark: SparkSession,
-    root: str,
-    first: _dt.date,
-    last: _dt.date,
-    base: str,
-    prior: DataFrame | None = None,
-) -> DataFrame:
-    """Insert-only publish of the mart rows of business days [first, last]."""
-    tx = staged_rows(spark, root, TRANSACTIONS, prior)
-    rates = read_table(spark, root, RATES)
-    computed = global_metrics(tx, rates, first, last, base, day_column=TRANSACTIONS.partition_by)
-    published = read_table(spark, root, METRICS, days=(first, last)).select(*METRICS.key)
-    fresh = computed.join(published, list(METRICS.key), "left_anti")
-    run = _run_folder(root, "publish")
-    inserted = _materialize(fresh.select(*METRICS.columns), f"{run}/inserted")
+def _insert_metrics(spark: SparkSession, computed: DataFrame, root: str, run: str, days=None) -> DataFrame:
+    """Insert the mart rows whose day and currency aren't published yet; returns them."""
+    finish_loads(spark, root, METRICS)
+    published = read_table(spark, root, METRICS, days=days).select(*METRICS.key)
+    inserted = _materialize(computed.join(published, list(METRICS.key), "left_anti").select(*METRICS.columns), f"{run}/inserted")
     if inserted.count():
-        write_table(inserted, root, METRICS)
+        append_once(inserted, root, METRICS, _run_name(run))
     return inserted
 
 
+def _computed_days(
+    spark: SparkSession, root: str, first: _dt.date | None, last: _dt.date | None, base: str, prior: DataFrame | None
+) -> DataFrame:
+    tx = staged_rows(spark, root, TRANSACTIONS, prior)
+    return global_metrics(tx, read_table(spark, root, RATES), first, last, base, day_column=TRANSACTIONS.partition_by)
+
+
 def publish(
     spark: SparkSession,
     root: str,
@@ -221,25 +260,21 @@ def publish(
     """Publish the business day before ``run_date``.
 
     Insert-only by default: a published (day, currency) row never changes, a missing
-    currency is added. The day's published rows are also written as a CSV file. With ``restate=True`` the day's partition is replaced by the
+    currency is added. With ``restate=True`` the day's partition is replaced by the
     recomputation, removing currencies that no longer have rows; other days are not
-    touched. Returns the rows inserted, or with ``restate`` the day's rows after it.
+    touched. Either way all computed rows of the day are also written as a CSV file, those
+    with another published value included. Returns the rows inserted, or with ``restate`` the day's rows after it.
     """
     day = previous_day_of(run_date)
+    run = _run_folder(root, "restate" if restate else "publish")
+    rows = _materialize(_computed_days(spark, root, day, day, base, prior).select(*METRICS.columns), f"{run}/computed")
+    export_daily(rows, f"{root.rstrip('/')}/{METRICS.name}_csv")
     if not restate:
-        inserted = _publish_days(spark, root, day, day, base, prior)
-        export_daily(read_table(spark, root, METRICS, days=(day, day)), f"{root.rstrip('/')}/{METRICS.name}_csv")
-        return inserted
-    tx = staged_rows(spark, root, TRANSACTIONS, prior)
-    rates = read_table(spark, root, RATES)
-    computed = global_metrics(tx, rates, day, day, base, day_column=TRANSACTIONS.partition_by)
-    run = _run_folder(root, "restate")
-    rows = _materialize(computed.select(*METRICS.columns), f"{run}/rows")
+        return _insert_metrics(spark, rows, root, run, (day, day))
+    finish_loads(spark, root, METRICS)
     day_folder = f"{table_path(root, METRICS)}/{METRICS.partition_by}={day.isoformat()}"
     rows.drop(METRICS.partition_by).coalesce(1).write.mode("overwrite").parquet(day_folder)
-    restated = read_table(spark, root, METRICS, days=(day, day)).select(*METRICS.columns)
-    export_daily(restated, f"{root.rstrip('/')}/{METRICS.name}_csv")
-    return restated
+    return read_table(spark, root, METRICS, days=(day, day)).select(*METRICS.columns)
 
 
 def backfill(
@@ -257,23 +292,15 @@ def backfill(
     """
     first = previous_day_of(first_run)
     last = previous_day_of(last_run)
-    return _publish_days(spark, root, first, last, base, prior)
+    computed = _computed_days(spark, root, first, last, base, prior)
+    return _insert_metrics(spark, computed, root, _run_folder(root, "publish"), (first, last))
 
 
 def merge_metrics(
     spark: SparkSession, root: str, base: str = BASE_CURRENCY, prior: DataFrame | None = None
 ) -> DataFrame:
     """Insert computed mart rows of every staged day; published rows stay unchanged."""
-    tx = staged_rows(spark, root, TRANSACTIONS, prior)
-    rates = read_table(spark, root, RATES)
-    computed = global_metrics(tx, rates, base=base, day_column=TRANSACTIONS.partition_by)
-    published = read_table(spark, root, METRICS).select(*METRICS.key)
-    fresh = computed.join(published, list(METRICS.key), "left_anti")
-    run = _run_folder(root, "merge_metrics")
-    inserted = _materialize(fresh.select(*METRICS.columns), f"{run}/inserted")
-    if inserted.count():
-        write_table(inserted, root, METRICS)
-    return inserted
+    return _insert_metrics(spark, _computed_days(spark, root, None, None, base, prior), root, _run_folder(root, "merge_metrics"))
 
 
 def daily_run(
@@ -304,10 +331,11 @@ def merge_insert(
     never updated. The rows to insert are written under the run folder before the
     append, so the count and the append see the same rows. Returns them.
     """
+    finish_loads(spark, root, spec)
     target = read_table(spark, root, spec)
     source = with_partition_column(source, spec) if spec.partition_by == "transaction_date" else source
     if spec.partition_by == "transaction_date":
-        target = touched_part(target, source, spec.partition_by)
+        target = touched_part(target, source, spec.partition_by, spec.key)
     if spec.required and set(spec.key) <= set(spec.required):
         fresh = new_keys(source, target, spec.key)
     else:
@@ -315,7 +343,7 @@ def merge_insert(
     run = _run_folder(root, f"merge_{spec.name}")
     inserted = _materialize(fresh.select(*spec.stored_schema.fieldNames()), f"{run}/inserted")
     if inserted.count():
-        write_table(inserted, root, spec)
+        append_once(inserted, root, spec, _run_name(run))
     return inserted
 
 

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions import business_date
+from paymart.functions import effective_rate
 from paymart.operators.filters import eligible, on_days, with_business_date
 from paymart.specs import BASE_CURRENCY, TRANSACTION_COLUMNS
 
@@ -51,18 +51,12 @@ def base_rate_lookup(
             rates = rates.where(day >= F.lit(first))
         if last is not None:
             rates = rates.where(day <= F.lit(last))
-    code, code_with = F.col("currency_code"), F.col("currency_code_with")
-    to_base = rates.where((code_with == F.lit(base)) & (code != F.lit(base))).select(
+    usable = rates.where((F.col("currency_code_with") == F.lit(base)) | (F.col("currency_code") == F.lit(base)))
+    return usable.select(
         "currency_code",
         F.col("date_update").alias("transaction_date"),
-        F.col("currency_with_div").alias("rate"),
-    )
-    base_days = rates.where(code == F.lit(base)).select(
-        F.lit(base).alias("currency_code"),
-        F.col("date_update").alias("transaction_date"),
-        F.lit(1.0).alias("rate"),
-    )
-    return to_base.unionByName(base_days).distinct()
+        effective_rate(F.col("currency_code"), F.col("currency_with_div"), base).alias("rate"),
+    ).distinct()
 
 
 def distinct_eligible(

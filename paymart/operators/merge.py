@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from paymart.functions.keys import KEY_AMOUNT, has_null_key, key_match, sql_key_match, with_key_amount
 from paymart.specs import TableSpec
 
-BATCH_PATTERN = r"^transactions_batch_([1-9][0-9]*)\.csv$"
+# A folder in front of the name tells apart files of several providers.
+BATCH_PATTERN = r"^(?:.*/)?transactions_batch_([1-9][0-9]*)\.csv$"
 
 
 def batch_number(file_name, pattern: str = BATCH_PATTERN):

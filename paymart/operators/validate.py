@@ -50,6 +50,16 @@ def _raw(name: str) -> str:
     return f"_raw_{name}"
 
 
+def parse_places(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """:func:`parse_lines` for lines that have a place and no number yet, headers included."""
+    placed = lines.withColumn("line_no", F.struct("place", "row_id"))
+    split = placed.select(
+        F.col("file_name").alias("source_file"), "line_no", F.col("line").alias("raw_record"), parse_fields(F.col("line")).alias("_fields")
+    )
+    parsed = parse_fields_of(split.withColumn("n_fields", F.size("_fields")), spec)
+    return parsed.select("source_file", "line_no.*", *parsed.columns[2:])
+
+
 def parse_lines(lines: DataFrame, spec: TableSpec, header_lines: int = 1) -> DataFrame:
     """Every data line with typed values, its reject reason and failing column.
 

@@ -230,7 +230,9 @@ def dedup_within_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_rows_anti_join(spark: SparkSession, folder: str) -> DataFrame:
     """Batch rows whose merge key is not staged yet."""
-    source = dedup_within_file(spark, folder).drop("n_copies")
+    path = f"{new_workspace(spark, 'new_rows')}/batch"
+    dedup_within_file(spark, folder).drop("n_copies").write.parquet(path)  # read for its times, its keys and its rows
+    source = spark.read.parquet(path)
     staged = jobs.touched_part(inputs.payments(spark, folder), source)
     fresh = merge.new_rows(source, staged, TRANSACTIONS.key)
     return fresh.select("source_file", *TRANSACTION_COLUMNS)
@@ -399,10 +401,9 @@ def payments_day_scan(spark: SparkSession, folder: str, first: str = "2022-10-10
 def clustered_write(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
     """Payments stored in 16 buckets by sender, sorted within buckets, read back."""
     path = new_workspace(spark, "clustered_write")
-    tables.write_clustered(
-        inputs.payments(spark, folder), path, TRANSACTIONS.cluster_by, TRANSACTIONS.sort_by, buckets
-    )
-    return spark.read.schema(TRANSACTIONS.schema).parquet(path).select(*TRANSACTION_COLUMNS)
+    table = f"payments_by_sender_{path.rsplit('-', 1)[-1]}"
+    tables.save_bucketed_table(inputs.payments(spark, folder), table, TRANSACTIONS.cluster_by, TRANSACTIONS.sort_by, buckets, f"{path}/payments")
+    return spark.table(table).select(*TRANSACTION_COLUMNS)
 
 
 def clone_empty_table(spark: SparkSession, folder: str) -> DataFrame:

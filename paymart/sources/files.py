@@ -2,53 +2,65 @@
 
 Staging binds fields by position and keeps the raw text of every rejected line, so
 files are read as text, not through a CSV reader that would already have guessed,
-trimmed or dropped. Line numbers are rebuilt without funnelling a file through one
-task: each file split is counted, the counts give every split its first line number,
-and a row's number is that start plus its position in the split.
+trimmed or dropped. :func:`scan_lines` tells where each line stands in its part of a
+file. Once the lines of every part are counted, :func:`number_lines` turns that place into
+a line number, so a large file is never funnelled through one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paymart.specs import TableSpec
 
 
-def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """``(file_name, line_no, line)`` for every line of the text files under ``path``."""
+def line_place() -> Column:
+    """Where a line of a text file stands: its file, the start of the part read at once, its row there."""
+    return F.struct(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    )
+
+
+def scan_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """``(file_name, place, row_id, line)`` for every line of the text files under ``path``.
+
+    The staging jobs take such lines as they are and read each file once.
+    """
     reader = spark.read.format("text")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.load(path).select(
+    return reader.load(path).select(
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+        line_place().alias("place"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
-    return number_lines(raw)
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Give each line its number from (file_name, block_start, row_id) ordering.
+def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """``(file_name, line_no, line)`` for every line of the text files under ``path``.
 
-    ``row_id`` grows with the position inside a split, and a split is one
-    (file_name, block_start). The per-split summary is one row per split, so it is
-    small next to the lines themselves. ``raw`` is read twice (summary, then lines);
-    both reads plan the same splits, so ``row_id`` agrees between them.
+    The files are read twice, for the lines of each part and for the lines themselves; both
+    reads plan the same parts.
     """
-    splits = raw.groupBy("file_name", "block_start").agg(
-        F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row_id")
-    )
-    earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("first_line", F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.lit(1))
-    splits = splits.select("file_name", "block_start", "first_row_id", "first_line")
-    numbered = raw.join(splits, ["file_name", "block_start"])
-    return numbered.select(
-        "file_name",
-        (F.col("first_line") + F.col("row_id") - F.col("first_row_id")).cast("bigint").alias("line_no"),
-        "line",
-    )
+    raw = scan_lines(spark, path, glob)
+    return number_lines(raw, first_lines(raw)).select("file_name", "line_no", "line")
+
+
+def first_lines(places: DataFrame) -> DataFrame:
+    """For each part of a file, its first row and the number of its first line."""
+    parts = places.groupBy("place").agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row"))
+    earlier = Window.partitionBy("place.path").orderBy("place.block_start").rowsBetween(Window.unboundedPreceding, -1)
+    return parts.withColumn("first_line", F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.lit(1))
+
+
+def number_lines(raw: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add ``line_no`` to lines with a place, given :func:`first_lines` of all of them."""
+    number = F.col("first_line") + F.col("row_id") - F.col("first_row")
+    return raw.join(parts.drop("n"), "place").withColumn("line_no", number.cast("bigint"))
 
 
 def load_csv(spark: SparkSession, path: str, spec: TableSpec, glob: str | None = None) -> tuple[DataFrame, DataFrame]:

@@ -2,16 +2,22 @@
 
 Rows join a table by :func:`append_once` and take the place of files in it by
 :func:`replace_files`. Both write everything first and then only rename files, and both
-can be finished after an interruption: :func:`finish_loads` does so.
+can be finished after an interruption: :func:`finish_loads` does so. Unfinished work lies in
+a folder of its own, so looking for it costs the same after any number of loads.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart.sources.tables import table_path, write_rows
 from paymart.specs import TableSpec
 
+# Files renamed at the same time.
+MOVERS = 32
+
 
 def _file_system(spark: SparkSession, path: str):
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -52,6 +58,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     context.rename(fs.makeQualified(hadoop.Path(source)), fs.makeQualified(to), how)
 
 
+def move_all(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Rename many files, ``MOVERS`` at a time."""
+    with ThreadPoolExecutor(MOVERS) as movers:
+        list(movers.map(lambda names: move(spark, *names), moves))
+
+
+def _close(spark: SparkSession, folder: str, name: str) -> None:
+    """Take a finished piece of work off the open ones."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    fs, done = _file_system(spark, f"{folder}/done")
+    fs.mkdirs(done)
+    fs.rename(hadoop.Path(f"{folder}/open/{name}"), hadoop.Path(f"{folder}/done/{name}"))
+
+
 def _loads(root: str, spec: TableSpec) -> str:
     return f"{root.rstrip('/')}/_loads/{spec.name}"
 
@@ -64,28 +84,27 @@ def append_once(df: DataFrame, root: str, spec: TableSpec, load: str) -> None:
     left, and never writes different rows under the same load.
     """
     spark = df.sparkSession
-    folder = f"{_loads(root, spec)}/{load}"
+    if is_marked(spark, f"{_loads(root, spec)}/done/{load}"):
+        return
+    folder = f"{_loads(root, spec)}/open/{load}"
     if not is_written(spark, folder):
         write_rows(df, folder, spec, "overwrite")
     _move_load(spark, root, spec, load)
 
 
 def _move_load(spark: SparkSession, root: str, spec: TableSpec, load: str) -> None:
-    folder = f"{_loads(root, spec)}/{load}"
-    for below, name in data_files(spark, folder):
-        place = f"{below}/" if below else ""
-        move(spark, f"{folder}/{place}{name}", f"{table_path(root, spec)}/{place}{load}-{name}")
+    folder, table = f"{_loads(root, spec)}/open/{load}", table_path(root, spec)
+    places = [(f"{below}/" if below else "", name) for below, name in data_files(spark, folder)]
+    move_all(spark, [(f"{folder}/{place}{name}", f"{table}/{place}{load}-{name}") for place, name in places])
+    _close(spark, _loads(root, spec), load)
 
 
 def finish_loads(spark: SparkSession, root: str, spec: TableSpec) -> None:
     """Complete interrupted loads and replacements, as far as all their rows were written."""
     finish_replacements(spark, table_path(root, spec))
-    fs, top = _file_system(spark, _loads(root, spec))
-    if fs.exists(top):
-        for status in fs.listStatus(top):
-            load = status.getPath().getName()
-            if is_written(spark, f"{_loads(root, spec)}/{load}"):
-                _move_load(spark, root, spec, load)
+    for load in folders_in(spark, f"{_loads(root, spec)}/open"):
+        if is_written(spark, f"{_loads(root, spec)}/open/{load}"):
+            _move_load(spark, root, spec, load)
 
 
 def table_files(spark: SparkSession, table: str) -> list[tuple[str, str, int]]:
@@ -117,29 +136,27 @@ def replace_files(rows: DataFrame, table: str, partition_by: str, old: list[str]
     the table meanwhile are not touched.
     """
     spark = rows.sparkSession
-    folder = f"{_replacements(table)}/{name}"
+    folder = f"{_replacements(table)}/open/{name}"
     spark.createDataFrame([(path,) for path in old], "path string").coalesce(1).write.text(f"{folder}/old")
     rows.write.option("maxRecordsPerFile", 0).partitionBy(partition_by).parquet(f"{folder}/new")
     _finish_replacement(spark, table, name)
 
 
 def _finish_replacement(spark: SparkSession, table: str, name: str) -> None:
-    folder = f"{_replacements(table)}/{name}"
-    done = f"{folder}/done"
-    if is_marked(spark, done) or not is_written(spark, f"{folder}/new"):
+    folder = f"{_replacements(table)}/open/{name}"
+    if not is_written(spark, f"{folder}/new"):
         return
     present = {f"{below}/{file}" for below, file, _ in table_files(spark, table)}
-    for row in spark.read.text(f"{folder}/old").collect():
-        if row[0] in present:
-            move(spark, f"{table}/{row[0]}", f"{folder}/replaced/{row[0]}")
-    for below, file in data_files(spark, f"{folder}/new"):
-        move(spark, f"{folder}/new/{below}/{file}", f"{table}/{below}/{name}-{file}")
-    mark(spark, done)
+    old = [row[0] for row in spark.read.text(f"{folder}/old").collect()]
+    move_all(spark, [(f"{table}/{path}", f"{folder}/replaced/{path}") for path in old if path in present])
+    new = data_files(spark, f"{folder}/new")
+    move_all(spark, [(f"{folder}/new/{below}/{file}", f"{table}/{below}/{name}-{file}") for below, file in new])
+    _close(spark, _replacements(table), name)
 
 
 def finish_replacements(spark: SparkSession, table: str) -> None:
     """Complete the replacements in a table that were interrupted after their rows were written."""
-    for name in folders_in(spark, _replacements(table)):
+    for name in folders_in(spark, f"{_replacements(table)}/open"):
         _finish_replacement(spark, table, name)
 
 

@@ -110,9 +110,17 @@ def write_clustered(
 def save_bucketed_table(
     df: DataFrame, table: str, by, sort_by, buckets: int, path: str | None = None
 ) -> str:
-    """Catalog table bucketed by ``by`` and sorted within buckets by ``sort_by``."""
+    """Catalog table bucketed by ``by`` and sorted within buckets by ``sort_by``.
+
+    Spark knows that all rows of a key lie in one bucket, so grouping or joining by ``by``,
+    alone or with other columns, needs no shuffle. Tasks write ranges of (bucket,
+    ``sort_by``): a key with very many rows is written by several of them, into several
+    files of its bucket. It is read by one task; with ``spark.sql.sources.bucketing.enabled``
+    off, the table is read like any other.
+    """
     by = [by] if isinstance(by, str) else list(by)
-    writer = df.write.mode("overwrite").bucketBy(buckets, *by).sortBy(*sort_by).format("parquet")
+    order = [F.pmod(F.hash(*by), F.lit(buckets)), *sort_by]  # the bucket that Spark gives a key
+    writer = df.repartitionByRange(*order).write.mode("overwrite").bucketBy(buckets, *by).sortBy(*sort_by).format("parquet")
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(table)

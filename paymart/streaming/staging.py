@@ -10,10 +10,14 @@ staged like any other.
 Each micro-batch is made idempotent, so a replay after a failure neither loses nor
 repeats rows:
 
-1. the batch's numbered lines and its planned insertions are written under
-   ``<root>/_stream`` once, keyed by the micro-batch id, and reused on a replay;
-2. planned rows are written once and moved into the staged table file by file;
-3. rejects and monitor tables are replaced per file or per day, never appended.
+1. its lines are parsed in one pass, and its planned insertions are written once under a
+   name made of the stream and the micro-batch, and reused on a replay;
+2. planned rows are written once and moved into the staged table;
+3. rejects and monitor tables are replaced per file or per day, never appended;
+4. last, each file is noted as staged by its path and time of change.
+
+A file noted as staged is left out by every later stream on the same tables, so a lost
+checkpoint, a second one or another landing folder neither skips nor repeats a file.
 
 Monitor tables kept next to the staged data (all under ``<root>/_stream``):
 
@@ -31,6 +35,7 @@ A stream keeps the monitors it is asked for. Rates staged after their payments r
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Collection
 
@@ -44,8 +49,8 @@ from paymart.operators.currency import base_rate_lookup, to_base_currency
 from paymart.operators.merge import batch_number
 from paymart.operators.metrics import account_daily, global_metrics
 from paymart.operators.validate import good_rows
-from paymart.sources.files import number_lines
-from paymart.sources.moves import append_once
+from paymart.sources.files import line_place
+from paymart.sources.moves import append_once, is_marked, is_written, mark
 from paymart.sources.tables import read_table, staged_rows
 from paymart.specs import BASE_CURRENCY, METRICS, RATES, TRANSACTIONS
 
@@ -59,17 +64,6 @@ def stream_folder(root: str) -> str:
     return f"{root.rstrip('/')}/_stream"
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its success marker exists)."""
-    try:
-        spark.read.format("text").load(f"{path}/_SUCCESS").limit(1).collect()
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
-
-
 def _overwrite(df: DataFrame, path: str, partition: str) -> None:
     """Replace only the partitions present in ``df``."""
     (
@@ -99,13 +93,13 @@ def _on_days(df: DataFrame, days: list[str], column: str = "transaction_date") -
 
 
 def read_batch_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Lines of batch files arriving in ``landing``, with file name and split start."""
+    """Lines of batch files arriving in ``landing``, with file name and place."""
     reader = spark.readStream.format("text").option("pathGlobFilter", BATCH_GLOB)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(landing).select(
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+        line_place().alias("place"),
         F.col("value").alias("line"),
     )
 
@@ -120,6 +114,7 @@ class MicroBatchStager:
         monitors: Collection[str] = MONITORS,
         base: str = BASE_CURRENCY,
         prior: DataFrame | None = None,
+        provider: str | None = None,
     ):
         if unknown := set(monitors) - set(MONITORS):
             raise ValueError(f"unknown monitors: {sorted(unknown)}")
@@ -129,53 +124,55 @@ class MicroBatchStager:
         self.monitors = monitors
         self.base = base
         self.folder = stream_folder(root)
+        self.provider = provider
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        done = f"{self.folder}/done/epoch={epoch}"
-        if _committed(spark, done):
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load = f"stream-{stream}-{epoch}"
+        run = f"{self.root}/_runs/{load}"
+        lines = batch.withColumn("row_id", F.monotonically_increasing_id())
+        if self.provider:
+            lines = lines.withColumn("file_name", F.concat(F.lit(f"{self.provider}/"), "file_name"))
+        parsed, files = jobs.parse_once(lines, TRANSACTIONS, run)
+        # The file source itself lists the files of a micro-batch on the driver.
+        arrived = {row["source_file"]: self._note(row["path"], row["modified"]) for row in files.collect()}
+        new = {name: note for name, note in arrived.items() if not is_marked(spark, note)}
+        if not new:
             return
-        lines_path = f"{self.folder}/lines/epoch={epoch}"
-        if not _committed(spark, lines_path):
-            raw = batch.withColumn("row_id", F.monotonically_increasing_id())
-            number_lines(raw).write.mode("overwrite").parquet(lines_path)
-        lines = spark.read.parquet(lines_path)
-        planned_path = f"{self.folder}/inserted/epoch={epoch}"
-        run = f"{self.folder}/work/epoch={epoch}"
-        replay = _committed(spark, planned_path)
-        if replay:
-            parsed = spark.read.parquet(f"{run}/parsed")
-        else:
-            parsed, planned = jobs.plan_insertions(
-                spark, lines, self.root, run, self.null_keys, prior=self.prior
-            )
-            planned.write.mode("overwrite").partitionBy(TRANSACTIONS.partition_by).parquet(planned_path)
-        planned = spark.read.schema(PLANNED_SCHEMA).parquet(planned_path)
-        append_once(planned.drop("source_file"), self.root, TRANSACTIONS, f"epoch-{epoch}")
-        self._monitor(spark, lines, parsed, planned)
-        spark.createDataFrame([(epoch,)], "epoch long").write.mode("overwrite").parquet(done)
-
-    def _monitor(self, spark: SparkSession, lines: DataFrame, parsed: DataFrame, planned: DataFrame) -> None:
+        if len(new) < len(arrived):
+            parsed, files = (df.where(F.col("source_file").isin(list(new))) for df in (parsed, files))
+        planned = jobs.plan_insertions(spark, parsed, files, self.root, run, self.null_keys, self.prior)
+        by_day = f"{self.folder}/inserted/load={load}"
+        if not is_written(spark, by_day):
+            planned.write.mode("overwrite").partitionBy(TRANSACTIONS.partition_by).parquet(by_day)
+        planned = spark.read.schema(PLANNED_SCHEMA).parquet(by_day)
+        append_once(planned.drop("source_file"), self.root, TRANSACTIONS, load)
+        self._monitor(spark, files, parsed, planned)
+        for note in new.values():
+            mark(spark, note)
+
+    def _note(self, path: str, modified) -> str:
+        return f"{self.folder}/staged/{hashlib.sha256(f'{path} {modified}'.encode()).hexdigest()}"
+
+    def _monitor(self, spark: SparkSession, files: DataFrame, parsed: DataFrame, planned: DataFrame) -> None:
         if "progress" in self.monitors:
-            self._progress(lines, parsed, planned)
+            self._progress(files, parsed, planned)
         if "reject_counts" in self.monitors:
             counts = parsed.where(F.col("reason").isNotNull()).groupBy("source_file", "reason").agg(
                 F.count(F.lit(1)).alias("n_lines")
             )
             _overwrite(counts.select("reason", "n_lines", "source_file"), f"{self.folder}/reject_counts", "source_file")
         if "late_rows" in self.monitors:
-            self._late_rows(spark, lines.where(F.col("line_no") > 1), good_rows(parsed, TRANSACTIONS))
+            self._late_rows(spark, files.where("data_lines > 0").select("source_file"), good_rows(parsed, TRANSACTIONS))
         if {"account_totals", "live_mart"} & set(self.monitors):
             self.refresh_days(spark, planned.select("transaction_date"))
 
-    def _progress(self, lines: DataFrame, parsed: DataFrame, planned: DataFrame) -> None:
-        per_file = lines.groupBy(F.col("file_name").alias("source_file")).agg(
-            F.count(F.when(F.col("line_no") > 1, F.lit(1))).alias("data_lines")
-        )
+    def _progress(self, files: DataFrame, parsed: DataFrame, planned: DataFrame) -> None:
         good_per_file = good_rows(parsed, TRANSACTIONS).groupBy("source_file").agg(F.count(F.lit(1)).alias("good_lines"))
         inserted_per_file = planned.groupBy("source_file").agg(F.count(F.lit(1)).alias("inserted_rows"))
         progress = (
-            per_file.join(good_per_file, "source_file", "left")
+            files.join(good_per_file, "source_file", "left")
             .join(inserted_per_file, "source_file", "left")
             .select(
                 "data_lines",
@@ -203,9 +200,8 @@ class MicroBatchStager:
             self._live_mart(spark, days)
         new_rates.write.mode("append").parquet(f"{f}/rates_used")
 
-    def _late_rows(self, spark: SparkSession, data: DataFrame, good: DataFrame) -> None:
+    def _late_rows(self, spark: SparkSession, files: DataFrame, good: DataFrame) -> None:
         f = self.folder
-        files = data.select(F.col("file_name").alias("source_file")).distinct()
         batch_max = (
             good.groupBy("source_file")
             .agg(F.max("transaction_dt").alias("max_dt"))
@@ -280,17 +276,19 @@ def stage_incremental(
     available_now: bool = True,
     base: str = BASE_CURRENCY,
     prior: DataFrame | None = None,
+    provider: str | None = None,
 ) -> StreamingQuery:
     """Start staging the batch files of ``landing`` as they arrive.
 
     With ``available_now`` the query processes what has landed and stops; a later
     start with the same ``checkpoint`` resumes with the files that arrived since.
     ``prior`` holds rows staged before outside ``root`` (read, never rewritten).
-    ``monitors`` names the monitor tables to keep.
+    ``monitors`` names the monitor tables to keep. ``provider`` goes in front of the file
+    names, as in ``a/transactions_batch_1.csv``, where several folders hold the same names.
     """
     stream = read_batch_stream(spark, landing, max_files_per_trigger)
     writer = (
-        stream.writeStream.foreachBatch(MicroBatchStager(root, null_keys, monitors, base, prior))
+        stream.writeStream.foreachBatch(MicroBatchStager(root, null_keys, monitors, base, prior, provider))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -17,10 +17,10 @@ from paymart.functions import business_date
 from paymart.functions.keys import has_null_key
 from paymart.operators.merge import batch_number
 from paymart.operators.metrics import global_metrics
-from paymart.operators.validate import good_rows, parse_fields_of, parse_lines, raw_fields, rejects
-from paymart.sources.moves import append_once, finish_loads, finish_replacements, folders_in, is_marked, is_written, mark, replace_files, table_files
+from paymart.operators.validate import good_rows, parse_fields_of, raw_fields, rejects
+from paymart.sources.moves import append_once, finish_loads, folders_in, move_all, replace_files, table_files
 from paymart.sources.tables import read_table, staged_rows, table_path
-from paymart.specs import BASE_CURRENCY, METRICS, RATES, REJECT_SCHEMA, TRANSACTIONS, TableSpec
+from paymart.specs import BASE_CURRENCY, METRICS, RATES, TRANSACTIONS, TableSpec
 
 # A day below this size is one file; a larger day has no smaller file than half of it.
 SMALL_DAY = 128 << 20
@@ -44,7 +44,7 @@ def correct_amounts(spark: SparkSession, lines: DataFrame, root: str) -> DataFra
     """
     result = jobs.stage_transactions(spark, lines, root)
     run, key = result.run_folder, list(TRANSACTIONS.key)
-    good = good_rows(spark.read.parquet(f"{run}/parsed"), TRANSACTIONS)
+    good = good_rows(result.parsed, TRANSACTIONS)
     good = good.where(~has_null_key(key) & F.col("amount").isNotNull())
     latest = good.groupBy(*key, "source_file").agg(F.sort_array(F.collect_set("amount")).alias("new_amounts"))
     latest = latest.groupBy(*key).agg(F.max(F.struct(batch_number(F.col("source_file")).alias("n"), "source_file", "new_amounts")).alias("last"))
@@ -86,8 +86,6 @@ def recover_rejects(spark: SparkSession, root: str, prior: DataFrame | None = No
     stay. Returns the inserted rows.
     """
     finish_loads(spark, root, TRANSACTIONS)
-    quarantine = jobs.reject_path(root, TRANSACTIONS)
-    finish_replacements(spark, quarantine)
     run = jobs._run_folder(root, "recover_rejects")
     bad = jobs.read_rejects(spark, root, TRANSACTIONS).where("reason = 'bad_cast'")
     split = raw_fields(bad.select(F.col("source_file").alias("file_name"), "line_no", F.col("raw_record").alias("line")))
@@ -100,12 +98,11 @@ def recover_rejects(spark: SparkSession, root: str, prior: DataFrame | None = No
     name = run.rsplit("/", 1)[-1]
     if not inserted.isEmpty():
         append_once(inserted, root, TRANSACTIONS, name)
-    files = good.select("source_file").distinct()
-    old = _files_of(spark, quarantine, "source_file", files)
-    if old:
-        rows = spark.read.schema(REJECT_SCHEMA).parquet(quarantine).join(files, "source_file", "left_semi")
-        rest = rows.join(good.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
-        replace_files(rest.select(*REJECT_SCHEMA.fieldNames()), quarantine, "source_file", old, name)
+    if not good.isEmpty():
+        files = good.select("source_file").distinct()
+        rest = jobs.read_rejects(spark, root, TRANSACTIONS).join(files, "source_file", "left_semi")
+        rest = rest.join(good.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
+        jobs.write_rejects(rest, files, root, TRANSACTIONS)
     return inserted
 
 
@@ -119,8 +116,8 @@ def load_metrics(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """
     finish_loads(spark, root, METRICS)
     run = jobs._run_folder(root, "load_metrics")
-    parsed = jobs._materialize(parse_lines(lines, METRICS), f"{run}/parsed")
-    jobs.write_rejects(rejects(parsed), root, METRICS, lines)
+    parsed, files = jobs.parse_once(lines, METRICS, run)
+    jobs.write_rejects(rejects(parsed), files, root, METRICS)
     key = list(METRICS.key)
     published = read_table(spark, root, METRICS).select(*key, F.lit(True).alias("published")).distinct()
     place = F.row_number().over(Window.partitionBy(*key).orderBy("source_file", "line_no"))
@@ -137,12 +134,6 @@ def load_metrics(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     return outcomes
 
 
-def _unseen_runs(spark: SparkSession, root: str) -> list[str]:
-    """Staging runs whose rows the mart hasn't caught up with."""
-    runs = [f"{root.rstrip('/')}/_runs/{name}" for name in folders_in(spark, f"{root.rstrip('/')}/_runs") if name.startswith("stage_")]
-    return [run for run in runs if is_written(spark, f"{run}/inserted") and not is_marked(spark, f"{run}/in_mart")]
-
-
 def refresh_late_days(
     spark: SparkSession,
     rate_file_lines: DataFrame,
@@ -161,14 +152,15 @@ def refresh_late_days(
     jobs.stage_rates(spark, rate_file_lines, root)
     jobs.stage_transactions(spark, batch_file_lines, root, prior=prior)
     finish_loads(spark, root, METRICS)
-    runs = _unseen_runs(spark, root)
+    late = f"{root.rstrip('/')}/_late"
+    runs = folders_in(spark, f"{late}/new")
 
-    def days_of(label: str, column: str) -> DataFrame:
-        written = [f"{run}/inserted" for run in runs if run.rsplit("/", 1)[-1].startswith(label)]
+    def days_of(column: str, rates: bool) -> DataFrame:
+        written = [f"{root.rstrip('/')}/_runs/{run}/inserted" for run in runs if run.startswith("stage_rates") == rates]
         days = spark.read.schema(f"{column} date").parquet(*written) if written else spark.createDataFrame([], f"{column} date")
         return days.select(F.col(column).alias("date_update")).distinct()
 
-    new = days_of("stage_transactions", "transaction_date").union(days_of("stage_rates", "date_update"))
+    new = days_of("transaction_date", rates=False).union(days_of("date_update", rates=True))
     published = read_table(spark, root, METRICS)
     run = jobs._run_folder(root, "refresh")
     days = jobs._materialize(published.select("date_update").distinct().join(new, "date_update", "left_semi"), f"{run}/days")
@@ -180,8 +172,7 @@ def refresh_late_days(
         rates = read_table(spark, root, RATES).join(few, "date_update", "left_semi")
         rows = global_metrics(payments, rates, first, last, base, day_column=TRANSACTIONS.partition_by)
         replace_files(rows.repartition("date_update"), table_path(root, METRICS), "date_update", old, run.rsplit("/", 1)[-1])
-    for seen in runs:
-        mark(spark, f"{seen}/in_mart")
+    move_all(spark, [(f"{late}/new/{run}", f"{late}/seen/{run}") for run in runs])
     flags = days.withColumn("restated", F.lit(True))
     mart = read_table(spark, root, METRICS).join(F.broadcast(flags), "date_update", "left")
     return mart.select(*METRICS.columns, F.coalesce("restated", F.lit(False)).alias("restated"))

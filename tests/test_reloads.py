@@ -1,5 +1,7 @@
 """Loads that are repeated, interrupted or corrected leave exactly the right rows."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,12 +53,13 @@ def test_interrupted_append_is_completed(spark, monkeypatch, null_keys):
     days = [f"2022-10-0{d} 10:00:00" for d in range(1, 5)]
     texts = [line(operation_id=f"o{i}", amount=a, transaction_dt=day) for i, day in enumerate(days) for a in ("5", "6")]
     batch = lines(spark, {"transactions_batch_1.csv": texts})
-    done = []
+    done, lock = [], threading.Lock()
 
     def stops(session, source, target, real=moves.move):
-        if len(done) == 2:
-            raise OSError("made up for the test: the driver stops here")
-        done.append(target)
+        with lock:
+            if len(done) == 2:
+                raise OSError("made up for the test: the driver stops here")
+            done.append(target)
         real(session, source, target)
 
     monkeypatch.setattr(moves, "move", stops)

@@ -1,5 +1,7 @@
 """Jobs that mend stored tables, on small hand-made files; every row is invented for the tests."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,12 +17,13 @@ RATE_HEADER = "currency_code,currency_code_with,date_update,currency_with_div"
 
 def stop_after(monkeypatch, n):
     """The n+1st rename fails, as if the driver stopped there."""
-    done = []
+    done, lock = [], threading.Lock()
 
     def stops(session, source, target, real=moves.move):
-        if len(done) == n:
-            raise OSError("made up for the test: the driver stops here")
-        done.append(target)
+        with lock:
+            if len(done) == n:
+                raise OSError("made up for the test: the driver stops here")
+            done.append(target)
         real(session, source, target)
 
     monkeypatch.setattr(moves, "move", stops)
