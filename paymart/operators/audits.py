@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.functions import converted_amount
-from paymart.functions.keys import has_null_key
+from paymart.functions.keys import KEY_AMOUNT, has_null_key, with_key_amount
 from paymart.operators.currency import base_rate_lookup, distinct_eligible, rows_without_rate
 from paymart.operators.filters import eligible, with_business_date
+from paymart.operators.merge import batch_number
 from paymart.specs import BASE_CURRENCY, DONE, METRICS, TRANSACTION_COLUMNS, TRANSACTIONS
 
 
@@ -248,3 +249,41 @@ def chargeback_impact(tx: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY
         F.count_if(is_back).alias("n_charged_back"),
         F.coalesce(F.sum(F.when(is_back, value)), F.lit(0.0)).alias("amount_charged_back"),
     )
+
+
+def line_outcomes(parsed: DataFrame, staged: DataFrame, key) -> DataFrame:
+    """What staging does with every parsed batch line, given the payments staged before.
+
+    ``outcome`` is the first that holds: ``rejected``, ``already_staged``,
+    ``in_earlier_file``, ``repeated`` (within its file) or ``inserted``. ``amount_ignored``
+    marks good lines whose amount no staged row of their key has afterwards. Lines and
+    staged rows are laid side by side and grouped by key once, without a join.
+    """
+    values = [*key, "amount"]
+    good = F.col("reason").isNull()
+    lines = parsed.where(good).select("source_file", "line_no", batch_number(F.col("source_file")).alias("n"), *values)
+    held = staged.select(*values).distinct()
+    both = with_key_amount(lines.unionByName(held, allowMissingColumns=True), key)
+    same_key = Window.partitionBy(*key, KEY_AMOUNT)
+    same_amount = Window.partitionBy(*key, KEY_AMOUNT, "amount")
+    in_file = Window.partitionBy(*key, KEY_AMOUNT, "amount", "source_file").orderBy("line_no")
+    is_held = F.col("line_no").isNull()
+    rated = both.select(
+        "source_file",
+        "line_no",
+        "n",
+        F.max(is_held).over(same_key).alias("key_held"),
+        F.max(is_held).over(same_amount).alias("amount_held"),
+        F.min("n").over(same_key).alias("first"),
+        F.min("n").over(same_amount).alias("first_with_amount"),
+        F.row_number().over(in_file).alias("place"),
+    ).where(~is_held)
+    outcome = (
+        F.when(F.col("key_held"), "already_staged")
+        .when(F.col("n") > F.col("first"), "in_earlier_file")
+        .when(F.col("place") > 1, "repeated")
+        .otherwise("inserted")
+    )
+    kept = F.when(F.col("key_held"), F.col("amount_held")).otherwise(F.col("first_with_amount") == F.col("first"))
+    rejected = parsed.where(~good).select("source_file", "line_no", F.lit("rejected").alias("outcome"), F.lit(False).alias("amount_ignored"))
+    return rated.select("source_file", "line_no", outcome.alias("outcome"), (~kept).alias("amount_ignored")).unionByName(rejected)

@@ -84,3 +84,29 @@ def range_metrics(
         F.avg("c").alias("avg_transactions_per_account"),
         F.count(F.lit(1)).alias("cnt_accounts"),
     ).withColumnRenamed("currency_code", "currency_from")
+
+
+def turnover_breakdown(tx: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
+    """Turnover of each day by country and transaction type, with subtotals.
+
+    ``level`` says what a row is split by: ``day``, ``country``, ``type`` or
+    ``country_type``. Columns it isn't split by are NULL; where it is, NULL is a group.
+    Payments are summed up by sender first, so the levels are made from few rows.
+    """
+    split = ["transaction_date", "country", "transaction_type"]
+    per_sender = to_base_currency(tx, rates, base).groupBy(*split, "account_number_from").agg(
+        F.sum(converted_amount(F.col("amount"), F.col("rate"))).alias("s"), F.count("operation_id").alias("c")
+    )
+    day, country, kind = map(F.col, split)
+    levels = per_sender.groupingSets([[day], [day, country], [day, kind], [day, country, kind]], day, country, kind).agg(
+        F.grouping("country").alias("all_countries"),
+        F.grouping("transaction_type").alias("all_types"),
+        F.sum("s").alias("amount_total"),
+        F.sum("c").alias("cnt_transactions"),
+        F.count_distinct("account_number_from").alias("cnt_accounts"),
+    )
+    by_country, by_type = F.col("all_countries") == 0, F.col("all_types") == 0
+    level = F.when(by_country & by_type, "country_type").when(by_country, "country").when(by_type, "type").otherwise("day")
+    return levels.select(
+        day.alias("date_update"), level.alias("level"), "country", "transaction_type", "amount_total", "cnt_transactions", "cnt_accounts"
+    )

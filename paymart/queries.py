@@ -80,6 +80,11 @@ def range_metrics(spark: SparkSession, folder: str, first: str = "2022-10-01", l
     return metrics.range_metrics(inputs.payments(spark, folder), inputs.rate_history(spark, folder), first, last)
 
 
+def turnover_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's turnover by country and transaction type, with subtotals and the day's total."""
+    return metrics.turnover_breakdown(inputs.payments(spark, folder), inputs.rate_history(spark, folder))
+
+
 # ---------------------------------------------------------------- audits
 
 
@@ -244,6 +249,14 @@ def merge_batches_in_order(spark: SparkSession, folder: str) -> DataFrame:
     return ordered.select("batch_no", *TRANSACTION_COLUMNS)
 
 
+def batch_line_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What staging does with every line of the batch files."""
+    lines = jobs.batch_lines(inputs.payment_files(spark, folder))
+    parsed, _ = jobs.parse_once(lines, TRANSACTIONS, new_workspace(spark, "line_outcomes"))
+    staged = jobs.touched_part(inputs.payments(spark, folder), validate.good_rows(parsed, TRANSACTIONS))
+    return audits.line_outcomes(parsed, staged, TRANSACTIONS.key)
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -298,10 +298,10 @@ def stage_incremental(
 # ------------------------------------------------------------------ readers
 
 
-def inserted_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every row the stream inserted, in stored column order."""
+def inserted_rows(spark: SparkSession, root: str, with_source: bool = False) -> DataFrame:
+    """Every row that streams inserted, in stored column order, after its file if asked for."""
     df = _read_or_empty(spark, f"{stream_folder(root)}/inserted", PLANNED_SCHEMA)
-    return df.select(*TRANSACTIONS.stored_schema.fieldNames())
+    return df.select(*(["source_file"] if with_source else []), *TRANSACTIONS.stored_schema.fieldNames())
 
 
 def file_progress(spark: SparkSession, root: str) -> DataFrame:
