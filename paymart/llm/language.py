@@ -19,11 +19,8 @@ from pyspark.sql import functions as F
 
 from paymart.llm.storage import stored
 
-# Documents of each declared language to fit on, taken by a hash of their text, and how much of each is read.
+# Documents of each declared language to fit on, taken by a hash of their text.
 SAMPLE_ROWS = 300
-SAMPLE_CHARACTERS = 20_000
-# Shorter texts are only fitted on where a language has too few others.
-SHORT_CHARACTERS = 50
 SLOTS = 1 << 16
 # Neighbouring trigrams overlap, so a long text counts as no more than this many independent ones.
 MOST_TRIGRAMS = 40
@@ -99,18 +96,10 @@ def train(docs: DataFrame, declared: str = "lang", sample_rows: int = SAMPLE_ROW
     text = F.col("text").cast("string")
     named = docs.select(language_of_tag(F.col(declared)).alias("language"), text.alias("text"), F.xxhash64(text).alias("hash"))
     usable = named.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    long_enough = F.char_length("text") >= SHORT_CHARACTERS
     # A share of each language's hashes: copies of a text have one hash and count once.
-    n, n_long = F.approx_count_distinct("hash"), F.approx_count_distinct(F.when(long_enough, F.col("hash")))
-    wanted = usable.groupBy("language").agg(n.alias("n"), n_long.alias("n_long")).select(
-        "language",
-        (F.col("n_long") < sample_rows).alias("with_short"),
-        (1.5e6 * sample_rows / F.when(F.col("n_long") < sample_rows, F.col("n")).otherwise(F.col("n_long"))).alias("share"),
-    )
-    drawn = usable.join(F.broadcast(wanted), "language").where(
-        (long_enough | F.col("with_short")) & (F.pmod("hash", F.lit(1_000_000)) < F.col("share"))
-    )
-    texts = drawn.groupBy("language", "hash").agg(F.first(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"))
+    wanted = usable.groupBy("language").agg((1.5 * (1 << 62) * sample_rows / F.approx_count_distinct("hash")).alias("share"))
+    drawn = usable.join(F.broadcast(wanted), "language").where(F.pmod("hash", F.lit(1 << 62)) < F.col("share"))
+    texts = drawn.groupBy("language", "hash").agg(F.first("text").alias("text"))
     place = F.row_number().over(Window.partitionBy("language").orderBy("hash"))
     rows = texts.withColumn("place", place).where(F.col("place") <= sample_rows).select("language", "text")
     return fit((r["language"], r["text"]) for r in rows.toLocalIterator())
