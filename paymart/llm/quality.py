@@ -66,7 +66,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     """Fit on labelled documents; without labels of both kinds every document gets even odds."""
     labelled = labels.where("quality in (0, 1)").select("doc_id", "quality")
     share = min(1.0, sample_rows / max(labelled.count(), 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 62)) < int(share * (1 << 62)))
     chosen = chosen.limit(2 * sample_rows)  # only reached if ids repeat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
