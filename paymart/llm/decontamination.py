@@ -59,6 +59,12 @@ def closest(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """False if the part of the text begins or ends inside a word."""
+    begins_inside = start > 0 and text[start - 1].isalnum() and text[start].isalnum()
+    return not begins_inside and not (end < len(text) and text[end - 1].isalnum() and text[end].isalnum())
+
+
 class ItemIndex:
     """All pieces of some test items, searchable in one scan."""
 
@@ -81,6 +87,8 @@ class ItemIndex:
             for i, offset in owners:
                 key, item, errors = self.items[i]
                 start = last + 1 - length - offset
+                if not errors and not stands_alone(text, start, last + 1):
+                    continue
                 if i in tried and tried[i] <= start <= tried[i] + errors:
                     continue  # any passage around this piece lies in that stretch
                 # A passage begins up to `errors` from where this piece, or one skipped later, puts it.
@@ -117,7 +125,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERR
     """Every test item found in a document: doc_id, item_id, edits, ends_at.
 
     Case and white space don't count. An item of n characters may differ by up to
-    ``error_rate`` x n edits. ``ends_at`` is the character at which the best passage ends
+    ``error_rate`` x n edits; one too short for any must stand there as whole words. ``ends_at`` is the character at which the best passage ends
     in the text with single spaces. Each document and item pair gives one row, rows that
     repeat a document included. Empty and null items and texts match nothing.
     """

@@ -47,16 +47,18 @@ BLOCKS = frozenset(
 CONTAINERS = frozenset(
     "article aside body details dialog div dl fieldset figure footer form head header main menu nav ol section table ul".split()
 )
-# Words in a class, id or role that mark furniture, adverts, notices and reader comments. A
-# layout such as "has-sidebar" is none.
+# Words in a class, id or role that mark furniture, adverts, notices and reader comments. They
+# end a name or stand before a word for a part of the page: "related-posts" is marked,
+# "related-work" isn't, nor is a layout such as "has-sidebar".
 MARKED = re.compile(
     r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bwithout)(?<!\bno)[_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|menu"
     r"|masthead|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond"
-    r"|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])",
+    r"|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|\s|[_-]+(?:$|\s|\d|(?:area|banner|bar|block|box|buttons?|container|content"
+    r"|form|icons?|inner|items?|left|links?|list|media|menu|notice|overlay|panel|popup|posts?|right|section|slot|text|top|unit|widget|wrap|wrapper)\b))",
     re.I,
 )
 TOKENS = re.compile(
-    rf"<!--.*?(?:-->|$)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|$)|<svg\b[^>]*/>|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>",
     re.S | re.I,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)

@@ -276,3 +276,18 @@ def test_sparse_sections_shrink_towards_their_site(spark):
     table = spark.createDataFrame(rows, "site string, section string, good double, n long")
     got = {r.section: r.prior for r in quality._shrink(table, F.col("good"), F.col("n"), F.lit(0.8)).collect()}
     assert 0.8 < got["big"] < 0.91 and 0.3 < got["small"] < 0.8
+
+
+def test_odd_markup_keeps_the_article():
+    def text(html):
+        return wrappers.main_text(wrappers.blocks(html), frozenset())
+
+    assert text('<article><svg class="i"/><p>Text</p></article>') == ["Text"]
+    assert text('<article><div class="social-history">On society</div><section id="related-work">Others</section><div class="related-posts">Next</div></article>') == ["On society", "Others"]
+    assert text('<article><div title="5" tall">Text</div><p title="a > b">More</p></article>') == ["Text", "More"]
+
+
+def test_short_items_are_found_as_whole_words_only(spark):
+    docs = spark.createDataFrame([(1, "It was yesterday"), (2, "Oh yes, it was"), (3, "YES"), (4, "eyes")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "yes")], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_passages(docs, items).collect()} == {2, 3}
