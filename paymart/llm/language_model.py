@@ -36,14 +36,16 @@ PRIOR = 100.0
 SMOOTHING = 0.1
 LEVEL_BASE = 1.5
 # Filter bits spent on each level of each pair, and how many of them it sets.
-BITS_PER_LEVEL, SET_BITS = 10, 4
+BITS_PER_LEVEL, SET_BITS = 8, 3
 # A pair's levels share one block of eight words; a slice of the filter is built by one task.
 BLOCK_WORDS, SLICE_BLOCKS = 8, 1 << 14
 # Most slices (1 MB each) and words (16 bytes each) in one broadcast.
 PART_SLICES, PART_WORDS = 96, 4_000_000
 # The filter is sized by the pairs whose hash ends in this many zero bits.
 SIZING_BITS = 8
-CHUNK = 1_000_000
+# Words gathered before their counts are sent on.
+GATHERED_WORDS = 1_000_000
+CHUNK = 500_000
 END = np.uint64(0)
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -77,6 +79,20 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(np.concatenate(hashes), before, END), before + np.arange(1, len(texts) + 1)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The word hashes of many texts at a time; each run of them begins with a text."""
+    held, n = [], 0
+    for batch in batches:
+        for texts in text_slices(batch.column(0), CHUNK):
+            held.append(word_hashes(texts)[0])
+            n += len(held[-1])
+            if n >= GATHERED_WORDS:
+                yield np.concatenate(held)
+                held, n = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
 def pair_hashes(words: np.ndarray) -> np.ndarray:
     """A hash for each word with the one before it; the first follows an end mark."""
     before = np.concatenate(([END], words[:-1]))
@@ -146,7 +162,8 @@ class LanguageModel:
         words = self.words.where(share).select("hash", "n").toArrow()
         hashes = words["hash"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
-        return hashes[order], words["n"].to_numpy()[order]
+        n = words["n"].to_numpy()[order]
+        return hashes[order], n.astype(np.uint32) if self.n_tokens < 1 << 32 else n
 
 
 def train(texts: DataFrame) -> LanguageModel:
@@ -156,13 +173,11 @@ def train(texts: DataFrame) -> LanguageModel:
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column(0)):
-                words, _ = word_hashes(part)
-                pairs = pair_hashes(words)
-                for is_pair, found in ((False, words), (True, pairs[pairs & np.uint64((1 << SIZING_BITS) - 1) == 0])):
-                    values, n = np.unique(found, return_counts=True)
-                    yield _emit(["is_pair", "hash", "n"], np.full(len(n), is_pair), values, n)
+        for words in _gathered(batches):
+            pairs = pair_hashes(words)
+            for is_pair, found in ((False, words), (True, pairs[pairs & np.uint64((1 << SIZING_BITS) - 1) == 0])):
+                values, n = np.unique(found, return_counts=True)
+                yield _emit(["is_pair", "hash", "n"], np.full(len(n), is_pair), values, n)
 
     raw = texts.select(F.col("text").cast("string"))
     counted = raw.mapInArrow(count_words, "is_pair boolean, hash long, n long")
@@ -176,10 +191,9 @@ def train(texts: DataFrame) -> LanguageModel:
     n_blocks = n_levels * BITS_PER_LEVEL // (64 * BLOCK_WORDS) + 1
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column(0)):
-                values, n = np.unique(pair_hashes(word_hashes(part)[0]), return_counts=True)
-                yield _emit(["slice", "hash", "n"], _blocks(values, n_blocks) // SLICE_BLOCKS, values, n)
+        for words in _gathered(batches):
+            values, n = np.unique(pair_hashes(words), return_counts=True)
+            yield _emit(["slice", "hash", "n"], _blocks(values, n_blocks) // SLICE_BLOCKS, values, n)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices: dict[int, np.ndarray] = {}
@@ -198,7 +212,8 @@ def train(texts: DataFrame) -> LanguageModel:
         for number, held in slices.items():
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([held.tobytes()], pa.binary())], ["slice", "data"])
 
-    pairs = raw.mapInArrow(count_pairs, "slice long, hash long, n long").repartition("slice")
+    n_slices = -(-n_blocks // SLICE_BLOCKS)  # tasks grow in number with the corpus, not in size
+    pairs = raw.mapInArrow(count_pairs, "slice long, hash long, n long").repartition(n_slices, "slice")
     filled = pairs.groupBy("slice", "hash").agg(F.sum("n").alias("n")).mapInArrow(build, "slice long, data binary")
     return LanguageModel(n_tokens, n_words, n_texts, n_blocks, words, stored(filled, "pair_filter"))
 
@@ -221,7 +236,7 @@ def word_counts(words: np.ndarray, known: np.ndarray, n: np.ndarray) -> np.ndarr
     if not len(known):
         return np.zeros(len(words), np.int64)
     places = np.minimum(np.searchsorted(known, words), len(known) - 1)
-    return np.where(known[places] == words, n[places], 0)
+    return np.where(known[places] == words, n[places], 0).astype(np.int64)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
