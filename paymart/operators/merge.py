@@ -78,6 +78,14 @@ def new_rows(source: DataFrame, target: DataFrame, key, null_keys: str = "row")
     raise ValueError(f"null_keys must be 'row' or 'sql', not {null_keys!r}")
 
 
+def rows_with_keys_of(rows: DataFrame, other: DataFrame, key) -> DataFrame:
+    """Rows whose merge key ``other`` holds too; the counterpart of :func:`new_rows`."""
+    key = list(key)
+    left = with_key_amount(rows, key)
+    right = with_key_amount(other.select(*key, "amount"), key).select(*key, KEY_AMOUNT)
+    return left.join(right, key_match(left, right, key + [KEY_AMOUNT]), "left_semi").drop(KEY_AMOUNT)
+
+
 def new_keys(source: DataFrame, target: DataFrame, key) -> DataFrame:
     """Source rows whose key columns (never NULL) are absent from the target."""
     key = list(key)

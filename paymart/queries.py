@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart import jobs, upkeep
-from paymart.operators import approx, audits, currency, filters, merge, metrics, preview, timelines, validate
+from paymart.operators import approx, audits, currency, filters, merge, metrics, preview, timelines, tracing, validate
 from paymart.plans import load_sql, run_sql
 from paymart.session import new_workspace
 from paymart.sources import inputs, jdbc, sinks, tables
@@ -163,6 +163,11 @@ def account_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.account_ledger(inputs.payments(spark, folder))
 
 
+def trace_charged_back_money(spark: SparkSession, folder: str) -> DataFrame:
+    """Charged-back payments and those that passed their money on within a day each."""
+    return tracing.trace_chargebacks(inputs.payments(spark, folder), new_workspace(spark, "chargeback_trace"))
+
+
 def operation_history(spark: SparkSession, folder: str) -> DataFrame:
     """The statuses of every operation, each with the period it held."""
     return timelines.operation_history(inputs.payments(spark, folder))
@@ -359,6 +364,14 @@ def apply_amount_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.correct_amounts(spark, inputs.payment_files(spark, folder), root)
 
 
+def apply_rate_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Turnover of the published days whose rates the rate file corrected, before and after."""
+    root = _staging_root(spark, folder, "rate_corrections", with_mart=True, with_rates=True)
+    prior = inputs.payments(spark, folder)
+    jobs.merge_metrics(spark, root, prior=prior)
+    return upkeep.correct_rates(spark, inputs.rate_lines(spark, folder), root, prior=prior)
+
+
 def recover_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Rows inserted from quarantined lines whose values are only written differently."""
     root = _staging_root(spark, folder, "recover_rejects")

@@ -128,7 +128,7 @@ def _replacements(table: str) -> str:
     return f"{parent}/_replacements/{name}"
 
 
-def replace_files(rows: DataFrame, table: str, partition_by: str, old: list[str], name: str) -> None:
+def replace_files(rows: DataFrame, table: str, partition_by: str | None, old: list[str], name: str) -> None:
     """Put ``rows`` into a table in place of its files ``old`` (paths below the table).
 
     The rows and the list of old files are written first. Then the old files move to a
@@ -138,7 +138,7 @@ def replace_files(rows: DataFrame, table: str, partition_by: str, old: list[str]
     spark = rows.sparkSession
     folder = f"{_replacements(table)}/open/{name}"
     spark.createDataFrame([(path,) for path in old], "path string").coalesce(1).write.text(f"{folder}/old")
-    rows.write.option("maxRecordsPerFile", 0).partitionBy(partition_by).parquet(f"{folder}/new")
+    rows.write.option("maxRecordsPerFile", 0).partitionBy(*filter(None, [partition_by])).parquet(f"{folder}/new")
     _finish_replacement(spark, table, name)
 
 

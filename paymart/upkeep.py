@@ -1,4 +1,4 @@
-"""Jobs that mend stored tables: corrected amounts, repaired lines, late days, small files.
+"""Jobs that mend stored tables: corrected amounts, rates and files, repaired lines, late days, small files.
 
 Staging and publishing only ever insert. The jobs here change what they left behind. Each
 writes its result first and then swaps files (:func:`paymart.sources.moves.replace_files`),
@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 from paymart import jobs
 from paymart.functions import business_date
 from paymart.functions.keys import has_null_key
-from paymart.operators.merge import batch_number
+from paymart.operators.merge import batch_number, merge_order_rows, new_rows, rows_with_keys_of
 from paymart.operators.metrics import global_metrics
 from paymart.operators.validate import good_rows, parse_fields_of, raw_fields, rejects
-from paymart.sources.moves import append_once, finish_loads, folders_in, move_all, replace_files, table_files
-from paymart.sources.tables import read_table, staged_rows, table_path
+from paymart.sources.moves import append_once, finish_loads, folders_in, mark, move_all, replace_files, table_files
+from paymart.sources.tables import read_table, staged_rows, table_path, with_partition_column
 from paymart.specs import BASE_CURRENCY, METRICS, RATES, TRANSACTIONS, TableSpec
 
 # A day below this size is one file; a larger day has no smaller file than half of it.
@@ -69,6 +69,94 @@ def correct_amounts(spark: SparkSession, lines: DataFrame, root: str) -> DataFra
     return changes
 
 
+def replace_batch_files(spark: SparkSession, old: DataFrame, lines: DataFrame, root: str, prior: DataFrame | None = None) -> DataFrame:
+    """Bring staged payments up to date with batch files that were sent again.
+
+    ``old`` holds the lines of those files as they were staged, ``lines`` those of all staged
+    batch files as they are now. Afterwards staged payments and the quarantine are as if only
+    the new versions had ever arrived: a key that a new version lacks gets its rows from the
+    next file holding it. Rows of ``prior`` always stay. Only days whose rows change are
+    rewritten. Returns the rows that staged payments lost or gained, with ``change``
+    (``removed`` or ``added``); none if the new versions are staged already.
+    """
+    finish_loads(spark, root, TRANSACTIONS)
+    run, key = jobs._run_folder(root, "replace_batch_files"), TRANSACTIONS.key
+    columns, day = TRANSACTIONS.stored_schema.fieldNames(), TRANSACTIONS.partition_by
+    before, names = jobs.parse_once(jobs.batch_lines(old), TRANSACTIONS, f"{run}/old")
+    now, files = jobs.parse_once(jobs.batch_lines(lines), TRANSACTIONS, f"{run}/now")
+    names = names.select("source_file")
+    sent_again = now.join(names, "source_file", "left_semi")
+    jobs.write_rejects(rejects(sent_again), names, root, TRANSACTIONS)
+
+    good = good_rows(now, TRANSACTIONS)
+    versions = good_rows(before, TRANSACTIONS).unionByName(good_rows(sent_again, TRANSACTIONS))
+    versions = jobs._materialize(versions.select(*TRANSACTIONS.columns).distinct(), f"{run}/versions")
+    held = rows_with_keys_of(jobs.touched_part(read_table(spark, root, TRANSACTIONS), versions, day), versions, key)
+    right = merge_order_rows(rows_with_keys_of(good, versions, key), TRANSACTIONS)
+    if prior is not None:
+        right = new_rows(right, jobs.touched_part(prior, versions), key)
+    right = jobs._materialize(with_partition_column(right, TRANSACTIONS).select(*columns), f"{run}/right")
+    removed = held.select(*columns).exceptAll(right).select(F.lit("removed").alias("change"), "*")
+    added = right.exceptAll(held.select(*columns)).select(F.lit("added").alias("change"), "*")
+    changes = jobs._materialize(removed.unionByName(added), f"{run}/inserted")  # where refresh_late_days looks for touched days
+    if changes.isEmpty():
+        return changes
+
+    jobs.tell_mart(spark, root, run)
+    table, days = table_path(root, TRANSACTIONS), changes.select(F.col(day).alias("_day")).distinct()
+    on_days = F.col(day).eqNullSafe(F.col("_day"))
+    rows = right.join(F.broadcast(days), on_days, "left_semi")  # a row for each day at most
+    replaced = _files_of(spark, table, day, days)
+    if replaced:
+        stored = spark.read.schema(TRANSACTIONS.stored_schema).option("basePath", table).parquet(*[f"{table}/{path}" for path in replaced])
+        rows = rows.unionByName(new_rows(stored, versions, key))
+    replace_files(rows.hint("rebalance", day), table, day, replaced, run.rsplit("/", 1)[-1])
+    return changes
+
+
+def correct_rates(spark: SparkSession, lines: DataFrame, root: str, base: str = BASE_CURRENCY, prior: DataFrame | None = None) -> DataFrame:
+    """Stage a rate file, then let its last rate of each pair and day replace the staged ones.
+
+    Rates of 0 or less correct nothing. A key that isn't staged as exactly one row with its
+    last rate gets that row; all other rates stay, and only files that hold such a key are
+    rewritten. Published days of corrected keys are restated, also if an earlier run stopped
+    before it did so. Returns the turnover of those days before and after, one row per day
+    and currency: date_update, currency_from, old_amount_total, new_amount_total.
+    """
+    result = jobs.stage_rates(spark, lines, root)
+    finish_loads(spark, root, METRICS)
+    run, key, table = jobs._run_folder(root, "correct_rates"), list(RATES.key), table_path(root, RATES)
+    name, todo = run.rsplit("/", 1)[-1], f"{root.rstrip('/')}/_corrected_rates"
+    last = F.max_by("currency_with_div", F.struct("source_file", "line_no")).alias("valid")
+    valid = good_rows(result.parsed, RATES).where("currency_with_div > 0").groupBy(*key).agg(last)
+    staged = read_table(spark, root, RATES)
+    held = staged.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min("currency_with_div").alias("rate"))
+    wrong = held.join(valid, key).where("n > 1 OR NOT rate <=> valid")
+    changes = jobs._materialize(wrong.select(*key, F.col("valid").alias("currency_with_div")), f"{run}/changes")
+    if not changes.isEmpty():
+        mark(spark, f"{todo}/open/{name}")
+        files = staged.select(*key, F.col("_metadata.file_name").alias("file")).join(changes.select(*key), key, "left_semi")
+        old = [f"/{row.file}" for row in files.select("file").distinct().collect()]
+        kept = spark.read.schema(RATES.schema).parquet(*[f"{table}{path}" for path in old]).join(changes.select(*key), key, "left_anti")
+        replace_files(kept.select(*RATES.columns).unionByName(changes.select(*RATES.columns)), table, None, old, name)
+
+    corrections = folders_in(spark, f"{todo}/open")
+    corrected = [f"{root.rstrip('/')}/_runs/{correction}/changes" for correction in corrections]
+    days = spark.read.schema(RATES.schema).parquet(*corrected) if corrected else changes
+    published = read_table(spark, root, METRICS)
+    days = jobs._materialize(published.select("date_update").distinct().join(days, "date_update", "left_semi"), f"{run}/days")
+
+    def turnover(column: str) -> DataFrame:
+        rows = read_table(spark, root, METRICS).join(F.broadcast(days), "date_update", "left_semi")  # a row for each day at most
+        return jobs._materialize(rows.select(*METRICS.key, F.col("amount_total").alias(column)), f"{run}/{column}")
+
+    before = turnover("old_amount_total")
+    _restate(spark, root, days, run, base, prior)
+    report = before.join(turnover("new_amount_total"), list(METRICS.key), "full")
+    move_all(spark, [(f"{todo}/open/{correction}", f"{todo}/done/{correction}") for correction in corrections])
+    return report
+
+
 def other_notation(field: Column, data_type: T.DataType) -> Column:
     """A whole number without its '.0', a time with a space in place of the 'T'; else unchanged."""
     if isinstance(data_type, T.LongType):
@@ -134,6 +222,19 @@ def load_metrics(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     return outcomes
 
 
+def _restate(spark: SparkSession, root: str, days: DataFrame, run: str, base: str, prior: DataFrame | None) -> None:
+    """Replace the mart rows of published ``days`` by what the staged tables give now."""
+    old = _files_of(spark, table_path(root, METRICS), "date_update", days)
+    if not old:
+        return
+    first, last = days.agg(F.min("date_update"), F.max("date_update")).first()
+    few = F.broadcast(days)  # a row for each published day at most
+    payments = staged_rows(spark, root, TRANSACTIONS, prior).join(few.withColumnRenamed("date_update", "transaction_date"), "transaction_date", "left_semi")
+    rates = read_table(spark, root, RATES).join(few, "date_update", "left_semi")
+    rows = global_metrics(payments, rates, first, last, base, day_column=TRANSACTIONS.partition_by)
+    replace_files(rows.repartition("date_update"), table_path(root, METRICS), "date_update", old, run.rsplit("/", 1)[-1])
+
+
 def refresh_late_days(
     spark: SparkSession,
     rate_file_lines: DataFrame,
@@ -164,14 +265,7 @@ def refresh_late_days(
     published = read_table(spark, root, METRICS)
     run = jobs._run_folder(root, "refresh")
     days = jobs._materialize(published.select("date_update").distinct().join(new, "date_update", "left_semi"), f"{run}/days")
-    old = _files_of(spark, table_path(root, METRICS), "date_update", days)
-    if old:
-        first, last = days.agg(F.min("date_update"), F.max("date_update")).first()
-        few = F.broadcast(days)  # a row for each published day at most
-        payments = staged_rows(spark, root, TRANSACTIONS, prior).join(few.withColumnRenamed("date_update", "transaction_date"), "transaction_date", "left_semi")
-        rates = read_table(spark, root, RATES).join(few, "date_update", "left_semi")
-        rows = global_metrics(payments, rates, first, last, base, day_column=TRANSACTIONS.partition_by)
-        replace_files(rows.repartition("date_update"), table_path(root, METRICS), "date_update", old, run.rsplit("/", 1)[-1])
+    _restate(spark, root, days, run, base, prior)
     move_all(spark, [(f"{late}/new/{run}", f"{late}/seen/{run}") for run in runs])
     flags = days.withColumn("restated", F.lit(True))
     mart = read_table(spark, root, METRICS).join(F.broadcast(flags), "date_update", "left")

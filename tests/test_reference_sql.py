@@ -25,6 +25,7 @@ JOBS = {
     "daily_run",
     "late_rows_after_publish",
     "apply_amount_corrections",
+    "apply_rate_corrections",
     "daily_metrics_export",
     "csv_sink",
     "partitioned_write",
