@@ -14,18 +14,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one type, ``a`` and ``b``; direction, repeats and
     loops don't matter. Nodes of one component, and only those, share a root.
 
-    Each round sends every node to its smallest neighbour (or itself) and that
-    neighbour's own choice, then keeps the edges between different choices. At least
-    every node that isn't a local minimum disappears, so the edges run out after a few
-    rounds. Minima are aggregated before the shuffle, and every join has one row per
+    Each round puts the nodes in a new random order, sends every node to the first of its
+    neighbours and itself, and on to that one's own choice, then keeps the edges between
+    different choices. In a random order a fixed share of the nodes disappears in each
+    round, whatever the graph looks like, so the rounds grow with the logarithm of the
+    longest chain. Choices are aggregated before the shuffle, and every join has one row per
     node on one side, so a node with very many edges doesn't fill one task.
     """
     edges = stored(edges.where("a <> b").select("a", "b").distinct(), "edges")
-    roots = None
+    roots, n_round = None, 0
     while not edges.isEmpty():
+        n_round += 1
+        placed = lambda node: F.struct(F.xxhash64(node, F.lit(n_round)).alias("place"), F.col(node).alias("up"))
         both = edges.union(edges.select("b", "a"))
-        step = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
-        step = step.select("node", F.least("node", "low").alias("up"))
+        step = both.groupBy(F.col("a").alias("node")).agg(F.min(placed("b")).alias("first"))
+        step = step.select("node", F.least("first", placed("node"))["up"].alias("up"))
         above = step.select(F.col("node").alias("up"), F.col("up").alias("top"))
         step = stored(step.join(above, "up").select("node", F.col("top").alias("root")), "contraction")
         if roots is None:

@@ -157,12 +157,22 @@ def test_licence_phrases_equal_a_plain_scan(spark, odd, empty):
     got = {r.doc_id: r for r in licences.licence_report(docs).collect()}
     for i, text in enumerate(texts):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
-        places = [k for p in licences.PHRASES for k in range(len(words)) if words[k : k + len(p.key.split())] == p.key.split()]
+        places = [k for p in licences.PHRASES for k in range(len(words)) if words[k : k + len(p.words)] == p.words]
         assert (got[i].n_words, got[i].n_base, got[i].first_word) == (len(words), len(places), min(places, default=None))
     assert got[3].labels == "gpl,gpl-3" and got[3].score == pytest.approx(1.0) and got[4].labels == "mit"
     assert licences.licence_report(odd).count() == odd.count() and licences.licence_report(empty).count() == 0
 
 
+def test_changed_notices_are_found_and_lone_key_phrases_are_not(spark):
+    mit = next(n for n in licences.NOTICES if n.label == "mit" and len(n.words) > 20)
+    changed = mit.text.replace("any person obtaining a copy of", "everybody who gets hold of").replace("modify, merge, publish, ", "")
+    texts = [f"Intro.\n{mit.text}.", f"word {changed} and more", "Permission is hereby granted, free of charge.", "I like the MIT License.",
+             "CC BY-NC", "This text is licensed under the terms of the GNU General Public License version 3", "all rights reserved " * 3000]
+    got = {r.doc_id: r for r in licences.licence_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i].labels for i in range(7)] == ["mit", "mit", "", "", "cc-by", "gpl,gpl-3", "reserved"]
+    assert got[0].score == pytest.approx(1.0) and 0.5 < got[1].score < 1 and got[6].n_base == 3000
+
+
 # Made-up pages of two sites, one with an article element and one without.
 PAGE = """<html lang="en"><head><title>T</title><script>x("<p>")</script></head><body><nav><a>Home</a></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>Title {0}</h1><p>First &amp; best {0}<br>line<p>Second  {0}</p>
