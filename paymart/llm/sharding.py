@@ -127,16 +127,20 @@ def assign_shards(df: DataFrame, key: str, tree: Node, into: str = "shard") -> D
     return df.withColumn(into, place(F.coalesce(F.col(key).cast("string"), F.lit("")), tree).cast("int"))
 
 
-def shard_documents(docs: DataFrame, n_shards: int = 16) -> DataFrame:
+def shard_documents(docs: DataFrame, n_shards: int = 16, joined: int = 0) -> DataFrame:
     """Place documents on shards; one row per document, without its text.
 
+    ``n_shards`` is the number of shards the tree was laid out for, ``joined`` that of shards
+    added since. Raise ``joined`` to grow: a tree laid out anew for more shards moves rows
+    between old ones.
+
     Columns: doc_id; size (UTF-8 bytes of the text plus 1); text_crc32; law, always
     ``key``, as the id and the shard count alone decide; shard; slot, the document's
     place within its shard, from 0 without gaps; grown_shard, the shard once one more
     has joined. A null text counts as no bytes. Equal ids, null ones included, share a
     shard and take separate slots. An empty table gives no rows.
     """
-    tree = shard_tree(n_shards)
+    tree = reduce(with_new_shard, range(n_shards, n_shards + joined), shard_tree(n_shards))
     text = F.coalesce(F.col("text"), F.lit(""))
     narrow = docs.select(
         "doc_id",
@@ -145,7 +149,7 @@ def shard_documents(docs: DataFrame, n_shards: int = 16) -> DataFrame:
         F.lit("key").alias("law"),
     )
     placed = assign_shards(narrow, "doc_id", tree)
-    placed = assign_shards(placed, "doc_id", with_new_shard(tree, n_shards), "grown_shard")
+    placed = assign_shards(placed, "doc_id", with_new_shard(tree, n_shards + joined), "grown_shard")
     return number_within(placed, "shard", "doc_id", "slot").select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"
     )

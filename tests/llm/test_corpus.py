@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from paymart.llm import byte_bpe, decontamination, fingerprints, language, licences, near_dups, quality, sharding, token_store, wrappers
+from paymart.llm import byte_bpe, components, decontamination, fingerprints, language, licences, near_dups, quality, sharding, token_store, wrappers
 
 SCHEMA = "doc_id long, text string, lang string, source string, path string"
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -44,6 +44,13 @@ def test_shards_are_gapless_and_grow_only_into_the_new_one(spark, odd, empty):
     assert sharding.shard_documents(odd).count() == odd.count() and sharding.shard_documents(empty).count() == 0
 
 
+def test_every_growth_step_takes_rows_only_into_the_new_shard(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"))
+    before, after = (sharding.shard_documents(docs, 16, joined).select("doc_id", "shard", "grown_shard").collect() for joined in (7, 8))
+    assert {r.doc_id: r.grown_shard for r in before} == {r.doc_id: r.shard for r in after}
+    assert all(r.grown_shard in (r.shard, 23) for r in before) and {r.shard for r in after} == set(range(24))
+
+
 def test_weight_change_moves_rows_only_through_that_subtree(spark):
     leaf = lambda s, w=1.0: sharding.Node(f"shard{s}", shard=s, own_weight=w)
     tree = lambda w: sharding.Node("root", (sharding.Node("r0", (leaf(0), leaf(1))), sharding.Node("r1", (leaf(2), leaf(3, w)))))
@@ -76,6 +83,15 @@ def test_near_duplicate_groups_equal_brute_force(spark, odd, empty):
     assert near_dups.drop_near_duplicates(empty).count() == 0
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    rounds, write = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df, label: rounds.append(label) or write(df, label))
+    chain = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    roots = components.connected_components(chain.union(spark.createDataFrame([(-5, -7)], chain.schema)))
+    assert roots.count() == 1003 and roots.select("root").distinct().count() == 2
+    assert rounds.count("contraction") <= 20
+
+
 def test_hot_anchors_lose_no_link(spark, monkeypatch):
     rng = random.Random(5)
     base = rng.getrandbits(64)
