@@ -28,8 +28,8 @@ SEED = 42
 BLOCK_BITS = 31
 BLOCK_SHIFTS = (0, 32)
 
-# More fingerprints than this at home on one anchor are compared in several tasks.
-HOT_ANCHOR = 4_000
+# More fingerprints than this at one anchor are compared in several groups.
+HOT_ANCHOR = 16_000
 # Hot anchors are broadcast up to this many (24 bytes each) and joined by shuffle beyond.
 BROADCAST_ANCHORS = 500_000
 
@@ -83,8 +83,8 @@ def _syndrome_flips() -> list[list[int]]:
     return flips
 
 
-def _anchors(fp: Column, shift: int) -> tuple[Column, Column]:
-    """All anchors of one block within two bits of ``fp``, and the home anchor (within one)."""
+def _anchors(fp: Column, shift: int) -> Column:
+    """All anchors of one block within two bits of ``fp``."""
     block = F.shiftrightunsigned(fp, shift).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
     syndrome = F.lit(0)
     for k in range(5):
@@ -94,8 +94,7 @@ def _anchors(fp: Column, shift: int) -> tuple[Column, Column]:
     table = F.array(*[F.array(*[F.lit(x).cast("long") for x in row]) for row in _syndrome_flips()])
     base = F.lit(shift << BLOCK_BITS).cast("long")
     flips = F.element_at(table, syndrome.cast("int") + 1)
-    keys = F.transform(flips, lambda x: x.bitwiseXOR(block) + base)
-    return keys, F.element_at(flips, 1).bitwiseXOR(block) + base
+    return F.transform(flips, lambda x: x.bitwiseXOR(block) + base)
 
 
 def _tree_edges(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,15 +141,14 @@ def links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("the anchors cover distances of 0 to 3 bits")
-    found = [_anchors(F.col("fp"), shift) for shift in BLOCK_SHIFTS]
-    homes = nodes.select(F.explode(F.array(*[home for _, home in found])).alias("anchor"))
+    anchors = F.concat(*[_anchors(F.col("fp"), shift) for shift in BLOCK_SHIFTS])
+    members = nodes.select("fp", F.explode(anchors).alias("anchor"))
     hot = stored(
-        homes.groupBy("anchor").count().where(F.col("count") > HOT_ANCHOR)
+        members.groupBy("anchor").count().where(F.col("count") > HOT_ANCHOR)
         .select("anchor", F.ceil(F.col("count") / HOT_ANCHOR).cast("int").alias("parts")),
         "hot_anchors",
     )
     n_hot = hot.count()
-    members = nodes.select("fp", F.explode(F.concat(*[keys for keys, _ in found])).alias("anchor"))
     if n_hot:
         # A hot anchor's members are cut into parts; every two parts meet in one task.
         members = members.join(F.broadcast(hot) if n_hot <= BROADCAST_ANCHORS else hot, "anchor", "left")
