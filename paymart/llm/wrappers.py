@@ -3,9 +3,10 @@
 A page is a stream of text blocks, each under its path of container elements. The pages
 of a host are aligned one after another into a wrapper, a regular expression without
 unions: a block that repeats becomes a repeated group, a block that some pages lack
-becomes optional, and where texts differ stands a text slot. The main text of a page is
-what stands inside its article or main elements. On a page without them it is everything
-but the texts that the host's wrapper shows unchanged on several different pages.
+becomes optional, and where texts differ stands a text slot. Each page is then matched
+against its host's wrapper, and what fills the slots and groups is its main text; texts
+that stand unchanged on several different pages are not. Inside an article or main
+element all text counts, and only that.
 
 Wrappers merge like pages do. Each task aligns its own pages first, so a host with very
 many pages sends one small wrapper per task and never gathers its pages.
@@ -47,6 +48,21 @@ BLOCKS = frozenset(
 CONTAINERS = frozenset(
     "article aside body details dialog div dl fieldset figure footer form head header main menu nav ol section table ul".split()
 )
+# Elements that need no end tag, and the elements whose start ends them.
+ENDED_BY = {
+    "p": BLOCKS,
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
+# Elements other than containers that are left out if they are marked; buttons always are.
+SMALL = frozenset("a b em font h1 h2 h3 h4 h5 h6 i ins label small span strong".split()) | ENDED_BY.keys()
+# Marks that mean something else on a heading, a paragraph or part of a line: the header of
+# a section, or a comment in a program.
+ONLY_ON_CONTAINERS = frozenset(("header", "comment", "comments", "related"))
 # Words in a class, id or role that mark furniture, adverts, notices and reader comments. They
 # end a name or stand before a word for a part of the page: "related-posts" is marked,
 # "related-work" isn't, nor is a layout such as "has-sidebar".
@@ -64,6 +80,13 @@ TOKENS = re.compile(
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+@lru_cache(1 << 16)
+def furniture_marks(attributes: str) -> tuple[str, ...]:
+    """The words in an element's class, id and role that mark it as furniture."""
+    names = " ".join(next(filter(None, m), "") for m in NAMED.findall(attributes))
+    return tuple(sorted({m.strip(" _-").lower() for m in MARKED.findall(names)}))
+
+
 # An element is its name, then the words that mark it as furniture.
 Element = list[str]
 
@@ -81,6 +104,9 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
     path: list[Element] = []
     text: list[str] = []
     marked_article = False
+    # A marked paragraph, cell or part of a line whose text is left out: its name, how many
+    # such elements are open in each other, and the length of the path around it.
+    hidden, nested, around = "", 0, 0
 
     def end_block() -> None:
         joined = " ".join(unescape("".join(text)).split())
@@ -90,25 +116,42 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
 
     at = 0
     for token in TOKENS.finditer(html):
-        text.append(html[at : token.start()])
+        if not hidden:
+            text.append(html[at : token.start()])
         at = token.end()
-        name = (token[3] or "").lower()
+        name, closing = (token[3] or "").lower(), token[2]
+        if hidden and name in ARTICLE and not closing:  # no advert, but the layout around the article
+            hidden = ""
+        if hidden and len(path) == around:
+            if not closing and name in ENDED_BY.get(hidden, ()):
+                hidden = ""
+            elif name == hidden:
+                nested += -1 if closing else 1
+                hidden = hidden if nested else ""
         if name == "br":
             text.append(" ")
+        if not (closing or hidden or (token[4] or "").endswith("/")) and (
+            name == "button" or name in SMALL and set(furniture_marks(token[4])) - ONLY_ON_CONTAINERS
+        ):
+            if name in BLOCKS:
+                end_block()
+            hidden, nested, around = name, 1, len(path)
         if name not in BLOCKS:
             continue
         end_block()
         if name not in CONTAINERS:
             continue
-        if token[2]:
+        if closing:
             opened = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == name), None)
             if opened is not None:
                 del path[opened:]
+            if hidden and len(path) < around:  # the element around a hidden one ends it
+                hidden = ""
         elif not token[4].endswith("/"):
-            names = " ".join(next(filter(None, m), "") for m in NAMED.findall(token[4])) if name != "body" else ""
-            path.append([name, *sorted({m.strip(" _-").lower() for m in MARKED.findall(names)})])
+            path.append([name, *(furniture_marks(token[4]) if name != "body" else ())])
             marked_article = marked_article or name in ARTICLE and any(len(element) > 1 for element in path)
-    text.append(html[at:])
+    if not hidden:
+        text.append(html[at:])
     end_block()
     if marked_article:
         for element in article_elements(found):
@@ -215,19 +258,42 @@ def fold(items: Wrapper) -> Wrapper:
     return out
 
 
-def recurring_texts(wrapper: Wrapper) -> frozenset[tuple[str, str]]:
-    """Path and short text of what stands unchanged on several different pages of a host."""
-    return frozenset((item[0], item[1]) for item in wrapper if item[1] is not None and len(item) > 5)
+def match(page: list[tuple[str, str, list[str]]], wrapper: Wrapper) -> list[list | None]:
+    """The wrapper's item for each group of a page, None for what the wrapper doesn't have.
 
-
-def main_text(found: list[tuple[str, str]], recurring: frozenset[tuple[str, str]]) -> list[str]:
-    """The blocks inside article or main elements, else those that do not recur on the host, else all but furniture."""
-    open_blocks = [block for block in found if not is_furniture(block[0])]
-    article = [text for path, text in open_blocks if in_article(path)]
-    if article:
+    Further turns of a repeated group take the item of the turn before.
+    """
+    items: list[list | None] = [None] * len(page)
+    paths = SequenceMatcher(None, [path for path, _, _ in page], [item[0] for item in wrapper], autojunk=False)
+    for at, start, size in paths.get_matching_blocks():
+        items[at : at + size] = wrapper[start : start + size]
+    turns: dict[str, list] = {}
+    for i, (path, _, _) in enumerate(page):
+        if items[i] is None:
+            items[i] = turns.get(path)
+        elif items[i][3]:
+            turns[path] = items[i]
+    return items
+
+
+def main_text(found: list[tuple[str, str]], wrapper: Wrapper) -> list[str]:
+    """The blocks of a page that fill the slots and groups of its host's wrapper.
+
+    Furniture is left out. Where an article or main element has text, only its blocks
+    count, with those that the wrapper holds unchanged. A page with nothing of its own
+    keeps all its blocks.
+    """
+    open_blocks = [text for path, text in found if not is_furniture(path)]
+    article = [text for path, text in found if in_article(path) and not is_furniture(path)]
+    if article or not open_blocks:
         return article
-    own = [text for path, short, texts in groups(found) if not is_furniture(path) and (path, short) not in recurring for text in texts]
-    return own or [text for _, text in open_blocks]
+    page = list(groups(found))
+    own: list[str] = []
+    for (path, short, texts), item in zip(page, match(page, wrapper), strict=True):
+        unchanged = item is not None and item[1] == short and len(item) > 5  # on several pages
+        if not unchanged and not is_furniture(path):
+            own += texts
+    return own or open_blocks
 
 
 def host_of(url: Column) -> Column:
@@ -278,7 +344,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     joined = pages.join(F.broadcast(wrappers) if size <= BROADCAST_BYTES else wrappers, "host")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, frozenset[tuple[str, str]]] = {}
+        known: dict[str, Wrapper] = {}
         for batch in batches:
             texts = []
             for html, wrapper in zip(batch.column(2), batch.column(3), strict=True):
@@ -286,7 +352,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 if text not in known:
                     if len(known) > 20_000:
                         known.clear()
-                    known[text] = recurring_texts(json.loads(text))
+                    known[text] = json.loads(text)
                 texts.append("\n".join(main_text(blocks(html.as_py()), known[text])))
             columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])

@@ -221,7 +221,7 @@ def test_only_texts_on_several_pages_are_left_out(spark):
 
 def test_marks_around_and_in_an_article_keep_its_text():
     def text(html):
-        return wrappers.main_text(wrappers.blocks(html), frozenset())
+        return wrappers.main_text(wrappers.blocks(html), [])
 
     story = '<header class="entry-header"><h1>Headline</h1></header><p>A long enough story</p><div class="share">Share</div>'
     whole = ["Headline", "A long enough story"]
@@ -306,13 +306,35 @@ def test_sparse_sections_shrink_towards_their_site(spark):
 
 def test_odd_markup_keeps_the_article():
     def text(html):
-        return wrappers.main_text(wrappers.blocks(html), frozenset())
+        return wrappers.main_text(wrappers.blocks(html), [])
 
     assert text('<article><svg class="i"/><p>Text</p></article>') == ["Text"]
     assert text('<article><div class="social-history">On society</div><section id="related-work">Others</section><div class="related-posts">Next</div></article>') == ["On society", "Others"]
     assert text('<article><div title="5" tall">Text</div><p title="a > b">More</p></article>') == ["Text", "More"]
 
 
+def test_marked_paragraphs_cells_and_buttons_are_left_out():
+    def text(html):
+        return wrappers.main_text(wrappers.blocks(html), [])
+
+    assert text('<article><p>One<p class="ad">Buy<p>Two <span class="ad">now <span>only</span> here</span> three<button>Send</button></article>') == ["One", "Two three"]
+    assert text('<article><table><tr><td class="sidebar">Links<table><tr><td>More</table>end<td>Cell</table></article>') == ["Cell"]
+    assert text('<article><h2 class="section-header">Part</h2><code><span class="hljs-comment"># note</span></code></article>') == ["Part", "# note"]
+    assert text('<html class="sidebar"><table><tr><td class="sidebar"><article>Story</article></table>') == ["Story"]
+    assert text('<div><span class="ad">Never closed</div><p>Story</p>') == ["Story"]
+
+
+def test_page_text_comes_from_the_slots_of_the_wrapper(spark):
+    # A made-up site without article elements: one story reads like the site's own heading.
+    page = "<div>Daily</div><ul><li>Home<li>News</ul><section><h1>{0}</h1></section><dl><dd>{1}</dl><ul><li>Imprint</ul>"
+    stories = [("Daily", "First"), ("Rain", "Second"), ("Sun", "Third"), ("Home", "Fourth")]
+    rows = [(i, f"http://site.example/{i}", page.format(*story)) for i, story in enumerate(stories)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for parts in (1, 4):
+        got = {r.page_id: r.text for r in wrappers.extract_text(pages.repartition(parts)).collect()}
+        assert got == {i: "\n".join(story) for i, story in enumerate(stories)}
+
+
 def test_short_items_are_found_as_whole_words_only(spark):
     docs = spark.createDataFrame([(1, "It was yesterday"), (2, "Oh yes, it was"), (3, "YES"), (4, "eyes")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "yes")], "item_id long, text string")
