@@ -172,6 +172,12 @@ def mark(spark: SparkSession, path: str) -> None:
     fs.create(where, True).close()
 
 
+def mark_all(spark: SparkSession, paths: list[str]) -> None:
+    """Create many empty files, ``MOVERS`` at a time."""
+    with ThreadPoolExecutor(MOVERS) as movers:
+        list(movers.map(lambda path: mark(spark, path), paths))
+
+
 def is_marked(spark: SparkSession, path: str) -> bool:
     fs, where = _file_system(spark, path)
     return fs.exists(where)

@@ -2,10 +2,10 @@
 
 Batch files land whole (written elsewhere and renamed into the landing folder) in
 ascending number. A file stream picks up each new file once; its progress lives in
-the checkpoint. Every micro-batch runs the staging rules of
-:func:`paymart.jobs.stage_transactions` against the staged table as earlier files
-left it, so the end result equals the batch job. No watermark is set: late rows are
-staged like any other.
+the checkpoint. A micro-batch takes all files that have arrived, however many, and runs
+the staging rules of :func:`paymart.jobs.stage_transactions` against the staged table as
+earlier files left it. Those rules apply files in ascending number, so the end result
+equals the batch job. No watermark is set: late rows are staged like any other.
 
 Each micro-batch is made idempotent, so a replay after a failure neither loses nor
 repeats rows:
@@ -50,7 +50,7 @@ from paymart.operators.merge import batch_number
 from paymart.operators.metrics import account_daily, global_metrics
 from paymart.operators.validate import good_rows
 from paymart.sources.files import line_place
-from paymart.sources.moves import append_once, is_marked, is_written, mark
+from paymart.sources.moves import append_once, is_marked, is_written, mark_all
 from paymart.sources.tables import read_table, staged_rows
 from paymart.specs import BASE_CURRENCY, METRICS, RATES, TRANSACTIONS
 
@@ -92,7 +92,7 @@ def _on_days(df: DataFrame, days: list[str], column: str = "transaction_date") -
     return df
 
 
-def read_batch_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_batch_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of batch files arriving in ``landing``, with file name and place."""
     reader = spark.readStream.format("text").option("pathGlobFilter", BATCH_GLOB)
     if max_files_per_trigger:
@@ -149,8 +149,7 @@ class MicroBatchStager:
         planned = spark.read.schema(PLANNED_SCHEMA).parquet(by_day)
         append_once(planned.drop("source_file"), self.root, TRANSACTIONS, load)
         self._monitor(spark, files, parsed, planned)
-        for note in new.values():
-            mark(spark, note)
+        mark_all(spark, list(new.values()))
 
     def _note(self, path: str, modified) -> str:
         return f"{self.folder}/staged/{hashlib.sha256(f'{path} {modified}'.encode()).hexdigest()}"
@@ -271,7 +270,7 @@ def stage_incremental(
     root: str,
     checkpoint: str,
     null_keys: str = "row",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     monitors: Collection[str] = MONITORS,
     available_now: bool = True,
     base: str = BASE_CURRENCY,
@@ -283,8 +282,10 @@ def stage_incremental(
     With ``available_now`` the query processes what has landed and stops; a later
     start with the same ``checkpoint`` resumes with the files that arrived since.
     ``prior`` holds rows staged before outside ``root`` (read, never rewritten).
-    ``monitors`` names the monitor tables to keep. ``provider`` goes in front of the file
-    names, as in ``a/transactions_batch_1.csv``, where several folders hold the same names.
+    ``max_files_per_trigger`` bounds the files of one micro-batch; all that have arrived
+    otherwise. ``monitors`` names the monitor tables to keep. ``provider`` goes in front of
+    the file names, as in ``a/transactions_batch_1.csv``, where several folders hold the same
+    names.
     """
     stream = read_batch_stream(spark, landing, max_files_per_trigger)
     writer = (
