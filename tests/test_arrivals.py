@@ -33,3 +33,8 @@ def root(spark):
 def test_account_totals_over_all_files(spark, root):
     rows = staging.account_totals(spark, root).collect()
     assert [(r.account_number_from, str(r.transaction_date), r.amount_total, r.cnt_transactions) for r in rows] == [(1, "2022-10-01", 20.0, 2)]
+
+
+def test_progress_of_every_file(spark, root):
+    rows = {r.source_file.split("_")[-1]: tuple(r)[1:] for r in staging.file_progress(spark, root).collect()}
+    assert rows == {"2.csv": (3, 2, 1, 2), "9.csv": (2, 1, 1, 0), "10.csv": (2, 2, 0, 1), "11.csv": (0, 0, 0, 0)}
