@@ -38,3 +38,8 @@ def test_account_totals_over_all_files(spark, root):
 def test_progress_of_every_file(spark, root):
     rows = {r.source_file.split("_")[-1]: tuple(r)[1:] for r in staging.file_progress(spark, root).collect()}
     assert rows == {"2.csv": (3, 2, 1, 2), "9.csv": (2, 1, 1, 0), "10.csv": (2, 2, 0, 1), "11.csv": (0, 0, 0, 0)}
+
+
+def test_lines_late_against_files_of_the_same_load(spark, root):
+    rows = staging.late_rows(spark, root).collect()
+    assert sorted((r.source_file, r.line_no, str(r.max_seen)) for r in rows) == [("transactions_batch_10.csv", n, "2022-10-03 10:00:00") for n in (2, 3)]
