@@ -43,3 +43,10 @@ def test_progress_of_every_file(spark, root):
 def test_lines_late_against_files_of_the_same_load(spark, root):
     rows = staging.late_rows(spark, root).collect()
     assert sorted((r.source_file, r.line_no, str(r.max_seen)) for r in rows) == [("transactions_batch_10.csv", n, "2022-10-03 10:00:00") for n in (2, 3)]
+
+
+def test_keys_come_from_the_lowest_number(spark, root):
+    rows = staging.inserted_rows(spark, root, with_source=True).collect()
+    found = sorted((r.operation_id, r.amount, r.source_file) for r in rows)
+    assert [(o, f.split("_")[-1]) for o, _, f in found] == [("a", "2.csv"), ("b", "2.csv"), ("late", "10.csv")]
+    assert found[0][1] == 5
