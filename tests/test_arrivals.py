@@ -50,3 +50,8 @@ def test_keys_come_from_the_lowest_number(spark, root):
     found = sorted((r.operation_id, r.amount, r.source_file) for r in rows)
     assert [(o, f.split("_")[-1]) for o, _, f in found] == [("a", "2.csv"), ("b", "2.csv"), ("late", "10.csv")]
     assert found[0][1] == 5
+
+
+def test_live_mart_over_all_files(spark, root):
+    rows = staging.live_mart(spark, root).collect()
+    assert [(str(r.date_update), r.amount_total, r.cnt_transactions, r.cnt_accounts_make_transactions) for r in rows] == [("2022-10-01", 20.0, 2, 1)]
