@@ -55,3 +55,7 @@ def test_keys_come_from_the_lowest_number(spark, root):
 def test_live_mart_over_all_files(spark, root):
     rows = staging.live_mart(spark, root).collect()
     assert [(str(r.date_update), r.amount_total, r.cnt_transactions, r.cnt_accounts_make_transactions) for r in rows] == [("2022-10-01", 20.0, 2, 1)]
+
+
+def test_rejects_of_all_files_are_counted(spark, root):
+    assert [tuple(r) for r in staging.reject_counts(spark, root).collect()] == [("field_count", 2)]
