@@ -59,3 +59,13 @@ def test_live_mart_over_all_files(spark, root):
 
 def test_rejects_of_all_files_are_counted(spark, root):
     assert [tuple(r) for r in staging.reject_counts(spark, root).collect()] == [("field_count", 2)]
+
+
+def test_each_provider_takes_one_load(spark):
+    root = new_workspace(spark, "providers")
+    for provider, amount in (("a", "1"), ("b", "2")):
+        land(spark, f"{root}/{provider}", {f"transactions_batch_{n}.csv": [line(amount=amount), line(operation_id=f"{provider}{n}")] for n in (1, 2)})
+        staging.stage_incremental(spark, f"{root}/{provider}", root, f"{root}/progress-{provider}", monitors=(), provider=provider).awaitTermination()
+    assert len(folders_in(spark, f"{root}/_loads/{TRANSACTIONS.name}/done")) == 2
+    rows = staging.inserted_rows(spark, root, with_source=True).collect()
+    assert sorted((r.operation_id, r.source_file[0], r.amount) for r in rows) == [("a", "a", 1), ("a1", "a", 5), ("a2", "a", 5), ("b1", "b", 5), ("b2", "b", 5)]
