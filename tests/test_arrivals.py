@@ -69,3 +69,14 @@ def test_each_provider_takes_one_load(spark):
     assert len(folders_in(spark, f"{root}/_loads/{TRANSACTIONS.name}/done")) == 2
     rows = staging.inserted_rows(spark, root, with_source=True).collect()
     assert sorted((r.operation_id, r.source_file[0], r.amount) for r in rows) == [("a", "a", 1), ("a1", "a", 5), ("a2", "a", 5), ("b1", "b", 5), ("b2", "b", 5)]
+
+
+def test_a_restart_takes_in_all_files_since_the_stop(spark):
+    root = new_workspace(spark, "restart")
+    names = sorted(FILES, key=lambda name: int(name.split("_")[-1][:-4]))
+    for part in (names[:2], names[2:]):
+        land(spark, f"{root}/in", {name: FILES[name] for name in part})
+        staging.stage_incremental(spark, f"{root}/in", root, f"{root}/progress", monitors=()).awaitTermination()
+    assert len(folders_in(spark, f"{root}/_loads/{TRANSACTIONS.name}/done")) == 2
+    assert sorted((r.operation_id, r.amount) for r in staging.inserted_rows(spark, root).collect()) == [("a", 5), ("b", 5), ("late", 5)]
+    assert sorted(r.raw_record for r in jobs.read_rejects(spark, root, TRANSACTIONS).collect()) == ["x", "y"]
