@@ -4,7 +4,7 @@ import pytest
 
 from paymart import jobs
 from paymart.session import new_workspace
-from paymart.sources.moves import folders_in
+from paymart.sources.moves import folders_in, table_files
 from paymart.specs import TRANSACTIONS
 from paymart.streaming import staging
 from test_live_mart import rate
@@ -80,3 +80,8 @@ def test_a_restart_takes_in_all_files_since_the_stop(spark):
     assert len(folders_in(spark, f"{root}/_loads/{TRANSACTIONS.name}/done")) == 2
     assert sorted((r.operation_id, r.amount) for r in staging.inserted_rows(spark, root).collect()) == [("a", 5), ("b", 5), ("late", 5)]
     assert sorted(r.raw_record for r in jobs.read_rejects(spark, root, TRANSACTIONS).collect()) == ["x", "y"]
+
+
+def test_a_day_gets_one_file_from_all_batch_files(spark, root):
+    days = [day for day, _, _ in table_files(spark, f"{root}/{TRANSACTIONS.name}")]
+    assert sorted(days) == ["transaction_date=2022-10-01", "transaction_date=2022-10-03"]
