@@ -207,20 +207,18 @@ class MicroBatchStager:
             .join(files, "source_file", "right")
             .withColumn("batch_no", batch_number(F.col("source_file")))
         )
-        earlier = _read_or_empty(spark, f"{f}/file_max", "batch_no bigint, max_dt timestamp_ntz, source_file string")
-        earlier = earlier.join(batch_max.select("source_file"), "source_file", "left_anti")
+        _overwrite(batch_max.select("batch_no", "max_dt", "source_file"), f"{f}/file_max", "source_file")
         # One row per file: small, so a single ordered window over all files is cheap.
-        every = earlier.unionByName(batch_max.select("batch_no", "max_dt", "source_file"))
+        every = _read_or_empty(spark, f"{f}/file_max", "batch_no bigint, max_dt timestamp_ntz, source_file string")
         before = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
         seen = every.withColumn("max_seen", F.max("max_dt").over(before))
-        mine = seen.join(batch_max.select("source_file"), "source_file", "left_semi").select("source_file", "max_seen")
+        mine = seen.join(files, "source_file", "left_semi").select("source_file", "max_seen")
         late = (
             good.where(F.col("transaction_dt").isNotNull())
             .join(mine, "source_file")
             .where(F.col("transaction_dt") < F.col("max_seen") - F.expr("INTERVAL 24 HOURS"))
             .select("line_no", "transaction_dt", "max_seen", "source_file")
         )
-        _overwrite(batch_max.select("batch_no", "max_dt", "source_file"), f"{f}/file_max", "source_file")
         _overwrite(late, f"{f}/late_rows", "source_file")
 
     def _account_totals(self, spark: SparkSession, days: list) -> None:

@@ -1,14 +1,15 @@
 """Batch files that arrived together are staged in one load; every row is invented for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from paymart import jobs
+from paymart import jobs, upkeep
 from paymart.session import new_workspace
-from paymart.sources.moves import folders_in, table_files
+from paymart.sources.moves import append_once, finish_loads, folders_in, is_written, table_files
 from paymart.specs import TRANSACTIONS
 from paymart.streaming import staging
 from test_live_mart import rate
-from test_loads import land
+from test_loads import batch_lines, land
 from test_reloads import line
 
 FILES = {
@@ -85,3 +86,13 @@ def test_a_restart_takes_in_all_files_since_the_stop(spark):
 def test_a_day_gets_one_file_from_all_batch_files(spark, root):
     days = [day for day, _, _ in table_files(spark, f"{root}/{TRANSACTIONS.name}")]
     assert sorted(days) == ["transaction_date=2022-10-01", "transaction_date=2022-10-03"]
+
+
+def test_latest_times_are_kept_before_lines_are_compared(spark, monkeypatch):
+    root, written = new_workspace(spark, "latest"), []
+    overwrite = staging._overwrite
+    monkeypatch.setattr(staging, "_overwrite", lambda df, path, by: (written.append(path.rsplit("/", 1)[-1]), overwrite(df, path, by)))
+    land(spark, f"{root}/in", FILES)
+    staging.stage_incremental(spark, f"{root}/in", root, f"{root}/progress", monitors=["late_rows"]).awaitTermination()
+    assert written == ["file_max", "late_rows"]
+    assert staging.late_rows(spark, root).count() == 2
