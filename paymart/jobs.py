@@ -71,19 +71,24 @@ def _written_once(df: DataFrame, path: str) -> DataFrame:
 def parse_once(lines: DataFrame, spec: TableSpec, run: str) -> tuple[DataFrame, DataFrame]:
     """Parse lines in one pass over them and write the outcome under ``run``.
 
+def _with_rejected_text(parsed: DataFrame) -> DataFrame:
+    """Without the raw text of good lines, which nothing reads and which would double what is written."""
+    return parsed.withColumn("raw_record", F.when(F.col("reason").isNotNull(), F.col("raw_record")))
+
+
     ``lines`` come from a table of numbered lines or from
     :func:`paymart.sources.files.scan_lines`, whose lines get their numbers from the written
-    outcome. Returns the data lines as :func:`parse_lines` gives them, and for every file
-    its number of data lines, with its path and time of change where lines have a place.
+    outcome. Returns the data lines as :func:`parse_lines` gives them, but the raw text of
+    rejected ones only, and for every file its number of data lines, with its path and time of change where lines have a place.
     """
     if "line_no" in lines.columns:
-        every = _written_once(parse_lines(lines, spec, header_lines=0), f"{run}/parsed")
-        places = []
+        every = _written_once(_with_rejected_text(parse_lines(lines, spec, header_lines=0)), f"{run}/parsed")
+        files = every.groupBy("source_file").agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
     else:
-        placed = _written_once(parse_places(lines, spec), f"{run}/parsed")
-        every = number_lines(placed, _written_once(first_lines(placed), f"{run}/parts"))
-        places = ["place.path", "place.modified"]
-    files = every.groupBy("source_file", *places).agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
+        placed = _written_once(_with_rejected_text(parse_places(lines, spec)), f"{run}/parsed")
+        parts = _written_once(first_lines(placed, "source_file"), f"{run}/parts")
+        every = number_lines(placed, parts)
+        files = parts.groupBy(F.col("part_of").alias("source_file"), "place.path", "place.modified").agg((F.sum("n") - 1).alias("data_lines"))
     columns = ["source_file", "line_no", "raw_record", "n_fields", *spec.columns, "bad_columns", "reason", "column_name"]
     return every.where("line_no > 1").select(*columns), files
 

@@ -50,9 +50,9 @@ def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     return number_lines(raw, first_lines(raw)).select("file_name", "line_no", "line")
 
 
-def first_lines(places: DataFrame) -> DataFrame:
-    """For each part of a file, its first row and the number of its first line."""
-    parts = places.groupBy("place").agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row"))
+def first_lines(places: DataFrame, name: str = "file_name") -> DataFrame:
+    """For each part of a file, the file's name, the part's first row and the number of its first line."""
+    parts = places.groupBy("place", F.col(name).alias("part_of")).agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row"))
     earlier = Window.partitionBy("place.path").orderBy("place.block_start").rowsBetween(Window.unboundedPreceding, -1)
     return parts.withColumn("first_line", F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.lit(1))
 
@@ -60,7 +60,7 @@ def first_lines(places: DataFrame) -> DataFrame:
 def number_lines(raw: DataFrame, parts: DataFrame) -> DataFrame:
     """Add ``line_no`` to lines with a place, given :func:`first_lines` of all of them."""
     number = F.col("first_line") + F.col("row_id") - F.col("first_row")
-    return raw.join(parts.drop("n"), "place").withColumn("line_no", number.cast("bigint"))
+    return raw.join(parts.drop("n", "part_of"), "place").withColumn("line_no", number.cast("bigint"))
 
 
 def load_csv(spark: SparkSession, path: str, spec: TableSpec, glob: str | None = None) -> tuple[DataFrame, DataFrame]:

@@ -96,3 +96,9 @@ def test_latest_times_are_kept_before_lines_are_compared(spark, monkeypatch):
     staging.stage_incremental(spark, f"{root}/in", root, f"{root}/progress", monitors=["late_rows"]).awaitTermination()
     assert written == ["file_max", "late_rows"]
     assert staging.late_rows(spark, root).count() == 2
+
+
+def test_line_counts_come_from_the_parts_of_files(spark, root):
+    [run] = [run for run in folders_in(spark, f"{root}/_runs") if run.startswith("stream-")]
+    parts = spark.read.parquet(f"{root}/_runs/{run}/parts")
+    assert {r.part_of: r.n for r in parts.collect()} == {name: len(lines) + 1 for name, lines in FILES.items()}
