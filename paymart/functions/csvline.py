@@ -44,10 +44,12 @@ def unquote(field: Column) -> Column:
 def parse_fields(line: Column) -> Column:
     """Unquoted fields of a CSV line; an empty field becomes NULL. No trimming.
 
-    An empty line has no fields at all, as CSV readers see it.
+    An empty line has no fields at all, as CSV readers see it. A line without quotes and
+    empty fields, the common case, is only split.
     """
     fields = F.transform(split_fields(line), lambda p: F.nullif(unquote(p), F.lit("")))
-    return F.when(line == F.lit(""), F.array().cast("array<string>")).otherwise(fields)
+    plain = ~(line.contains('"') | line.contains(",,") | line.startswith(",") | line.endswith(","))
+    return F.when(line == F.lit(""), F.array().cast("array<string>")).when(plain, F.split(line, ",", -1)).otherwise(fields)
 
 
 def field_at(fields: Column, position: int) -> Column:

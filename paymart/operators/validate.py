@@ -108,10 +108,9 @@ def parse_fields_of(split: DataFrame, spec: TableSpec) -> DataFrame:
         .when(_any([f for _, f in nulls]), _first(nulls))
         .when(_any([f for _, f in long]), _first(long))
     )
-    bad_columns = F.filter(
-        F.array(*[F.when(flag, F.lit(name)) for name, flag in bad]) if bad else F.array().cast("array<string>"),
-        lambda x: x.isNotNull(),
-    )
+    none = F.array().cast("array<string>")
+    named = F.filter(F.array(*[F.when(flag, F.lit(name)) for name, flag in bad]), lambda x: x.isNotNull()) if bad else none
+    bad_columns = F.when(_any([f for _, f in bad]), named).otherwise(none)
     return typed.select(
         "source_file",
         "line_no",
