@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.sources.tables import table_path, write_rows
+from paymart.sources.tables import WHOLE_FOLDER, table_path, write_rows
 from paymart.specs import TableSpec
 
 # Files renamed at the same time.
@@ -76,19 +76,20 @@ def _loads(root: str, spec: TableSpec) -> str:
     return f"{root.rstrip('/')}/_loads/{spec.name}"
 
 
-def append_once(df: DataFrame, root: str, spec: TableSpec, load: str) -> None:
+def append_once(df: DataFrame, root: str, spec: TableSpec, load: str, laid_out: bool = False) -> None:
     """Append rows to a table so that repeating the call adds nothing.
 
     The rows are written once under the load's own folder, then each file moves into the
     table under a name fixed by the load. A repeat after a failure moves only what is
-    left, and never writes different rows under the same load.
+    left, and never writes different rows under the same load. ``laid_out`` is for rows read
+    from folders by partition value.
     """
     spark = df.sparkSession
     if is_marked(spark, f"{_loads(root, spec)}/done/{load}"):
         return
     folder = f"{_loads(root, spec)}/open/{load}"
     if not is_written(spark, folder):
-        write_rows(df, folder, spec, "overwrite")
+        write_rows(df, folder, spec, "overwrite", laid_out, **WHOLE_FOLDER)
     _move_load(spark, root, spec, load)
 
 

@@ -16,6 +16,9 @@ from pyspark.errors import AnalysisException
 from paymart.functions import business_date
 from paymart.specs import TableSpec
 
+# Replacing single partitions leaves no success marker; replacing the whole folder does.
+WHOLE_FOLDER = {"partitionOverwriteMode": "static"}
+
 
 def table_path(root: str, spec: TableSpec) -> str:
     return f"{root.rstrip('/')}/{spec.name}"
@@ -73,12 +76,12 @@ def write_table(df: DataFrame, root: str, spec: TableSpec, mode: str = "append")
     return write_rows(df, table_path(root, spec), spec, mode)
 
 
-def write_rows(df: DataFrame, path: str, spec: TableSpec, mode: str) -> str:
-    """:func:`write_table` to any folder."""
+def write_rows(df: DataFrame, path: str, spec: TableSpec, mode: str, laid_out: bool = False, **options: str) -> str:
+    """:func:`write_table` to any folder. Rows ``laid_out`` by partition value already are not shuffled."""
     df = with_partition_column(df, spec).select(*spec.stored_schema.fieldNames())
-    if spec.partition_by is not None:
+    if spec.partition_by is not None and not laid_out:
         df = df.hint("rebalance", spec.partition_by)
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).options(**options)
     if spec.partition_by is not None:
         writer = writer.partitionBy(spec.partition_by)
     writer.parquet(path)

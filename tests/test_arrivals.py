@@ -102,3 +102,23 @@ def test_line_counts_come_from_the_parts_of_files(spark, root):
     [run] = [run for run in folders_in(spark, f"{root}/_runs") if run.startswith("stream-")]
     parts = spark.read.parquet(f"{root}/_runs/{run}/parts")
     assert {r.part_of: r.n for r in parts.collect()} == {name: len(lines) + 1 for name, lines in FILES.items()}
+
+
+def test_a_load_stopped_between_its_moves_is_completed_once(spark, monkeypatch):
+    from paymart.sources import moves
+
+    root = new_workspace(spark, "stopped")
+    payments = spark.createDataFrame([("a", "2022-10-01 10:00:00"), ("b", "2022-10-03 10:00:00")], "operation_id string, dt string")
+    rest = [F.lit(1).cast(f.dataType).alias(f.name) for f in TRANSACTIONS.schema if f.name not in ("operation_id", "transaction_dt")]
+    payments = payments.select("operation_id", F.col("dt").cast("timestamp_ntz").alias("transaction_dt"), *rest)
+
+    def stop_after_one(spark, files):
+        moves.move(spark, *files[0])
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(moves, "move_all", stop_after_one)
+        append_once(payments, root, TRANSACTIONS, "load")
+    finish_loads(spark, root, TRANSACTIONS)
+    append_once(payments, root, TRANSACTIONS, "load")
+    assert sorted(r.operation_id for r in jobs.read_table(spark, root, TRANSACTIONS).collect()) == ["a", "b"]
