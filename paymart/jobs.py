@@ -36,9 +36,12 @@ from paymart.operators.validate import good_rows, parse_lines, parse_places, rej
 from paymart.sources.files import first_lines, number_lines
 from paymart.sources.moves import append_once, finish_loads, is_written, mark
 from paymart.sources.sinks import export_daily
-from paymart.sources.tables import read_table, staged_rows, table_path, with_partition_column, write_table
+from paymart.sources.tables import WHOLE_FOLDER, read_table, staged_rows, table_path, with_partition_column, write_table
 from paymart.specs import BASE_CURRENCY, METRICS, RATES, REJECT_SCHEMA, TRANSACTIONS, TableSpec
 
+# Rows that staging will insert: their file, then the stored columns.
+PLANNED_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())] + TRANSACTIONS.stored_schema.fields)
+
 
 @dataclass
 class StageResult:
@@ -68,14 +71,14 @@ def _written_once(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path) if is_written(df.sparkSession, path) else _materialize(df, path)
 
 
-def parse_once(lines: DataFrame, spec: TableSpec, run: str) -> tuple[DataFrame, DataFrame]:
-    """Parse lines in one pass over them and write the outcome under ``run``.
-
 def _with_rejected_text(parsed: DataFrame) -> DataFrame:
     """Without the raw text of good lines, which nothing reads and which would double what is written."""
     return parsed.withColumn("raw_record", F.when(F.col("reason").isNotNull(), F.col("raw_record")))
 
 
+def parse_once(lines: DataFrame, spec: TableSpec, run: str) -> tuple[DataFrame, DataFrame]:
+    """Parse lines in one pass over them and write the outcome under ``run``.
+
     ``lines`` come from a table of numbered lines or from
     :func:`paymart.sources.files.scan_lines`, whose lines get their numbers from the written
     outcome. Returns the data lines as :func:`parse_lines` gives them, but the raw text of
@@ -125,22 +128,31 @@ def touched_part(target: DataFrame, source: DataFrame, day_column: str | None =
     """The rows of ``target`` that can share a key with ``source``, and few others.
 
     Both hold ``transaction_dt``, which every merge key contains. Its range in ``source``
-    bounds the scan of the target, and with ``day_column`` the days between unused ones
-    are left out by a join, which prunes partitions. There is a row for each calendar day
-    at most, 60 MB for all of them, so the days can always be broadcast. A filter of the
-    source's keys then drops most other rows before anything is shuffled; a source too large
-    for one goes without.
+    bounds the scan of the target, and with ``day_column`` the partitions read. Where the
+    source leaves out most days of its range, a join with its days prunes the others. There
+    is a row for each calendar day at most, 60 MB for all of them, so the days can always be
+    broadcast. A filter of the source's keys then drops most other rows before anything is
+    shuffled; a source too large for one goes without.
     """
     time = F.col("transaction_dt")
+    day = business_date(time)
     # Text, because Python has no dates before year 1.
-    low, high, nulls, n = source.agg(F.min(time).cast("string"), F.max(time).cast("string"), F.count_if(time.isNull()), F.count(F.lit(1))).first()
-    known = target.where(
-        time.between(F.lit(low).cast("timestamp_ntz"), F.lit(high).cast("timestamp_ntz")) if low else F.lit(False)
-    )
+    low, high, nulls, n, used, span = source.agg(
+        F.min(time).cast("string"), F.max(time).cast("string"), F.count_if(time.isNull()), F.count(F.lit(1)),
+        F.count_distinct(day), F.date_diff(F.max(day), F.min(day)),
+    ).first()
+    in_range = time.between(F.lit(low).cast("timestamp_ntz"), F.lit(high).cast("timestamp_ntz")) if low else F.lit(False)
+    without = time.isNull()
     if day_column and low:
-        days = source.select(business_date(time).alias(day_column)).where(F.col(day_column).isNotNull()).distinct()
-        known = known.join(F.broadcast(days), day_column, "left_semi").select(*target.columns)
-    known = known.unionByName(target.where(time.isNull())) if nulls else known
+        first, last = (business_date(F.lit(text).cast("timestamp_ntz")) for text in (low, high))
+        in_range &= F.col(day_column).between(first, last)
+        without &= F.col(day_column).isNull()
+    if day_column and low and 2 * used < span:
+        days = source.select(day.alias(day_column)).where(F.col(day_column).isNotNull()).distinct()
+        known = target.where(in_range).join(F.broadcast(days), day_column, "left_semi").select(*target.columns)
+        known = known.unionByName(target.where(without)) if nulls else known
+    else:
+        known = target.where(in_range | without if nulls else in_range)
     return with_likely_keys(known, source, key, n) if 0 < n <= FILTERED_KEYS else known
 
 
@@ -157,30 +169,50 @@ def plan_insertions(
     run: str,
     null_keys: str = "row",
     prior: DataFrame | None = None,
+    by_day: str | None = None,
 ) -> DataFrame:
     """Quarantine the rejects of parsed batch lines and fix the rows staging will insert.
 
-    Returns those rows with their ``source_file``. They are written under ``run`` once and
-    for all; the staged table itself is not changed here.
+    Returns those rows with their ``source_file``. They are written under ``run``, or in
+    folders by day to ``by_day``, once and for all; the staged table itself is not changed here.
     """
-    if is_written(spark, f"{run}/inserted"):
-        return spark.read.parquet(f"{run}/inserted")
+    if is_written(spark, by_day or f"{run}/inserted"):
+        return _planned(spark, by_day or f"{run}/inserted")
     write_rejects(rejects(parsed), files, root, TRANSACTIONS)
-    return plan_good_rows(spark, good_rows(parsed, TRANSACTIONS), root, run, null_keys, prior)
+    return plan_good_rows(spark, good_rows(parsed, TRANSACTIONS), root, run, null_keys, prior, by_day)
+
+
+def streamed_rows(root: str, load: str) -> str:
+    """Where a stream's micro-batch keeps the rows it inserts, in folders by day."""
+    return f"{root.rstrip('/')}/_stream/inserted/load={load}"
+
+
+def _planned(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(PLANNED_SCHEMA).parquet(path).select(*PLANNED_SCHEMA.fieldNames())
 
 
 def plan_good_rows(
-    spark: SparkSession, good: DataFrame, root: str, run: str, null_keys: str = "row", prior: DataFrame | None = None
+    spark: SparkSession,
+    good: DataFrame,
+    root: str,
+    run: str,
+    null_keys: str = "row",
+    prior: DataFrame | None = None,
+    by_day: str | None = None,
 ) -> DataFrame:
-    """Fix which of the good batch rows the staged table lacks; writes them under ``run``."""
+    """Fix which of the good batch rows the staged table lacks; writes them under ``run`` or to ``by_day``."""
     ordered = with_partition_column(merge_order_rows(good, TRANSACTIONS, null_keys), TRANSACTIONS)
     finish_loads(spark, root, TRANSACTIONS)
     # The good rows, read from the written parse, bound what is read of the staged table.
     target = touched_part(staged_rows(spark, root, TRANSACTIONS, prior), good, TRANSACTIONS.partition_by)
     fresh = new_rows(ordered, target, TRANSACTIONS.key, null_keys)
-    planned = _materialize(fresh.select("source_file", *TRANSACTIONS.stored_schema.fieldNames()), f"{run}/inserted")
+    fresh, day = fresh.select(*PLANNED_SCHEMA.fieldNames()), TRANSACTIONS.partition_by
+    if by_day:
+        fresh.hint("rebalance", day).write.mode("overwrite").options(**WHOLE_FOLDER).partitionBy(day).parquet(by_day)
+    else:
+        _materialize(fresh, f"{run}/inserted")
     tell_mart(spark, root, run)
-    return planned
+    return _planned(spark, by_day or f"{run}/inserted")
 
 
 def tell_mart(spark: SparkSession, root: str, run: str) -> None:

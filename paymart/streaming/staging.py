@@ -41,22 +41,20 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paymart import jobs
+from paymart.jobs import PLANNED_SCHEMA
 from paymart.operators.currency import base_rate_lookup, to_base_currency
 from paymart.operators.merge import batch_number
 from paymart.operators.metrics import account_daily, global_metrics
 from paymart.operators.validate import good_rows
 from paymart.sources.files import line_place
-from paymart.sources.moves import append_once, is_marked, is_written, mark_all
+from paymart.sources.moves import append_once, is_marked, mark_all
 from paymart.sources.tables import read_table, staged_rows
 from paymart.specs import BASE_CURRENCY, METRICS, RATES, TRANSACTIONS
 
 BATCH_GLOB = "transactions_batch_*.csv"
-# Planned insertions of one micro-batch: origin file, then the stored columns.
-PLANNED_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())] + TRANSACTIONS.stored_schema.fields)
 MONITORS = ("progress", "reject_counts", "late_rows", "account_totals", "live_mart")
 
 
@@ -142,12 +140,9 @@ class MicroBatchStager:
             return
         if len(new) < len(arrived):
             parsed, files = (df.where(F.col("source_file").isin(list(new))) for df in (parsed, files))
-        planned = jobs.plan_insertions(spark, parsed, files, self.root, run, self.null_keys, self.prior)
-        by_day = f"{self.folder}/inserted/load={load}"
-        if not is_written(spark, by_day):
-            planned.write.mode("overwrite").partitionBy(TRANSACTIONS.partition_by).parquet(by_day)
-        planned = spark.read.schema(PLANNED_SCHEMA).parquet(by_day)
-        append_once(planned.drop("source_file"), self.root, TRANSACTIONS, load)
+        by_day = jobs.streamed_rows(self.root, load)
+        planned = jobs.plan_insertions(spark, parsed, files, self.root, run, self.null_keys, self.prior, by_day)
+        append_once(planned.drop("source_file"), self.root, TRANSACTIONS, load, laid_out=True)
         self._monitor(spark, files, parsed, planned)
         mark_all(spark, list(new.values()))
 

@@ -18,7 +18,7 @@ from paymart.functions.keys import has_null_key
 from paymart.operators.merge import batch_number, merge_order_rows, new_rows, rows_with_keys_of
 from paymart.operators.metrics import global_metrics
 from paymart.operators.validate import good_rows, parse_fields_of, raw_fields, rejects
-from paymart.sources.moves import append_once, finish_loads, folders_in, mark, move_all, replace_files, table_files
+from paymart.sources.moves import append_once, finish_loads, folders_in, is_written, mark, move_all, replace_files, table_files
 from paymart.sources.tables import read_table, staged_rows, table_path, with_partition_column
 from paymart.specs import BASE_CURRENCY, METRICS, RATES, TRANSACTIONS, TableSpec
 
@@ -257,8 +257,13 @@ def refresh_late_days(
     runs = folders_in(spark, f"{late}/new")
 
     def days_of(column: str, rates: bool) -> DataFrame:
-        written = [f"{root.rstrip('/')}/_runs/{run}/inserted" for run in runs if run.startswith("stage_rates") == rates]
+        own = [run for run in runs if run.startswith("stage_rates") == rates]
+        by_day = [load for load in own if is_written(spark, jobs.streamed_rows(root, load))]
+        written = [f"{root.rstrip('/')}/_runs/{run}/inserted" for run in own if run not in by_day]
         days = spark.read.schema(f"{column} date").parquet(*written) if written else spark.createDataFrame([], f"{column} date")
+        if by_day:
+            streamed = [jobs.streamed_rows(root, load) for load in by_day]
+            days = days.union(spark.read.schema(f"{column} date").option("basePath", streamed[0].rsplit("/", 1)[0]).parquet(*streamed).select(column))
         return days.select(F.col(column).alias("date_update")).distinct()
 
     new = days_of("transaction_date", rates=False).union(days_of("date_update", rates=True))

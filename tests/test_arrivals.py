@@ -88,6 +88,13 @@ def test_a_day_gets_one_file_from_all_batch_files(spark, root):
     assert sorted(days) == ["transaction_date=2022-10-01", "transaction_date=2022-10-03"]
 
 
+def test_rows_are_planned_in_the_folders_they_stay_in(spark, root):
+    [run] = [run for run in folders_in(spark, f"{root}/_runs") if run.startswith("stream-")]
+    assert folders_in(spark, f"{root}/_runs/{run}") == ["parsed", "parts"]
+    assert len(table_files(spark, jobs.streamed_rows(root, run))) == 2
+    assert is_written(spark, jobs.streamed_rows(root, run))
+
+
 def test_latest_times_are_kept_before_lines_are_compared(spark, monkeypatch):
     root, written = new_workspace(spark, "latest"), []
     overwrite = staging._overwrite
@@ -98,6 +105,26 @@ def test_latest_times_are_kept_before_lines_are_compared(spark, monkeypatch):
     assert staging.late_rows(spark, root).count() == 2
 
 
+def test_a_refresh_sees_the_days_of_streamed_rows(spark):
+    root = new_workspace(spark, "streamed-days")
+    jobs.seed(spark, root, jobs.RATES, rate(spark, 2.0))
+    jobs.stage_transactions(spark, batch_lines(spark, {"transactions_batch_1.csv": [line()]}), root)
+    jobs.publish(spark, root, "2022-10-02")
+    land(spark, f"{root}/in", {"transactions_batch_2.csv": [line(operation_id="b")]})
+    staging.stage_incremental(spark, f"{root}/in", root, f"{root}/progress", monitors=()).awaitTermination()
+    nothing = batch_lines(spark, {"currencies_history.csv": []})
+    mart = upkeep.refresh_late_days(spark, nothing, batch_lines(spark, {"transactions_batch_3.csv": []}), root)
+    assert [(r.amount_total, r.restated) for r in mart.collect()] == [(20.0, True)]
+
+
+def test_payments_without_a_time_take_no_second_scan(spark, root):
+    payments = spark.read.schema(TRANSACTIONS.stored_schema).parquet(f"{root}/{TRANSACTIONS.name}")
+    batch = spark.createDataFrame(payments.select(*TRANSACTIONS.columns).take(1), TRANSACTIONS.schema)
+    batch = batch.unionByName(batch.withColumn("transaction_dt", F.lit(None).cast("timestamp_ntz")))
+    touched = jobs.touched_part(payments, batch, TRANSACTIONS.partition_by)
+    assert touched._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+
+
 def test_line_counts_come_from_the_parts_of_files(spark, root):
     [run] = [run for run in folders_in(spark, f"{root}/_runs") if run.startswith("stream-")]
     parts = spark.read.parquet(f"{root}/_runs/{run}/parts")
