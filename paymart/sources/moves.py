@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paymart.sources.tables import WHOLE_FOLDER, table_path, write_rows
 from paymart.specs import TableSpec
 
-# Files renamed at the same time.
+# Files renamed, or folders listed, at the same time.
 MOVERS = 32
 
 
@@ -30,20 +30,28 @@ def is_written(spark: SparkSession, folder: str) -> bool:
     return fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS"))
 
 
-def data_files(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    """(path below ``folder``, file name) of the data files that a Spark write left there."""
+def _files_below(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
+    """(path below ``folder``, file name, bytes) of every file in it, at any depth.
+
+    Folders of one level are listed side by side. Hadoop's own recursive listing also asks for
+    the owner of every file, which takes a process for each on a local disk.
+    """
     fs, top = _file_system(spark, folder)
-    if not fs.exists(top):
-        return []
-    base = fs.makeQualified(top).toString().rstrip("/") + "/"
-    found, files = [], fs.listFiles(top, True)
-    while files.hasNext():
-        path = files.next().getPath()
-        if path.getName().startswith("part-"):
-            found.append((path.getParent().toString().removeprefix(base.rstrip("/")).strip("/"), path.getName()))
+    found, level = [], [("", top)] if fs.exists(top) else []
+    with ThreadPoolExecutor(MOVERS) as listers:
+        while level:
+            listed = list(listers.map(lambda place: fs.listStatus(place[1]), level))
+            entries = [(below, status, status.getPath()) for (below, _), statuses in zip(level, listed) for status in statuses]
+            found += [(below, path.getName(), status.getLen()) for below, status, path in entries if not status.isDirectory()]
+            level = [(f"{below}/{path.getName()}".strip("/"), path) for below, status, path in entries if status.isDirectory()]
     return found
 
 
+def data_files(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """(path below ``folder``, file name) of the data files that a Spark write left there."""
+    return [(below, name) for below, name, _ in _files_below(spark, folder) if name.startswith("part-")]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename one file; a file that has the target's name already is replaced."""
     hadoop = spark._jvm.org.apache.hadoop.fs
@@ -110,18 +118,7 @@ def finish_loads(spark: SparkSession, root: str, spec: TableSpec) -> None:
 
 def table_files(spark: SparkSession, table: str) -> list[tuple[str, str, int]]:
     """(partition folder, file name, bytes) of every data file of a table."""
-    fs, top = _file_system(spark, table)
-    if not fs.exists(top):
-        return []
-    base = fs.makeQualified(top).toString().rstrip("/")
-    found, files = [], fs.listFiles(top, True)
-    while files.hasNext():
-        status = files.next()
-        below = status.getPath().getParent().toString().removeprefix(base).strip("/")
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")) and not below.startswith(("_", ".")):
-            found.append((below, name, status.getLen()))
-    return found
+    return [file for file in _files_below(spark, table) if not file[1].startswith(("_", ".")) and not file[0].startswith(("_", "."))]
 
 
 def _replacements(table: str) -> str:
@@ -129,17 +126,29 @@ def _replacements(table: str) -> str:
     return f"{parent}/_replacements/{name}"
 
 
-def replace_files(rows: DataFrame, table: str, partition_by: str | None, old: list[str], name: str) -> None:
+def replace_files(
+    rows: DataFrame | None, table: str, partition_by: str | None, old: list[str], name: str, whole: dict[str, DataFrame] | None = None
+) -> None:
     """Put ``rows`` into a table in place of its files ``old`` (paths below the table).
 
+    ``whole`` holds the rows of further partition folders, without the partition column. Each of
+    those folders is written by a job of its own, many at a time, so its rows need no shuffle.
+
     The rows and the list of old files are written first. Then the old files move to a
     folder beside the table, where they stay, and the new ones move in. Files that join
     the table meanwhile are not touched.
     """
-    spark = rows.sparkSession
+    whole = whole or {}
+    spark = (next(iter(whole.values())) if rows is None else rows).sparkSession
     folder = f"{_replacements(table)}/open/{name}"
     spark.createDataFrame([(path,) for path in old], "path string").coalesce(1).write.text(f"{folder}/old")
-    rows.write.option("maxRecordsPerFile", 0).partitionBy(*filter(None, [partition_by])).parquet(f"{folder}/new")
+    with ThreadPoolExecutor(MOVERS) as writers:
+        list(writers.map(lambda part: part[1].write.option("maxRecordsPerFile", 0).parquet(f"{folder}/new/{part[0]}"), whole.items()))
+    # The marker that all rows are written comes last.
+    if rows is None:
+        mark(spark, f"{folder}/new/_SUCCESS")
+    else:
+        rows.write.mode("append").option("maxRecordsPerFile", 0).partitionBy(*filter(None, [partition_by])).parquet(f"{folder}/new")
     _finish_replacement(spark, table, name)
 
 

@@ -286,21 +286,25 @@ def compact(spark: SparkSession, root: str, spec: TableSpec = TRANSACTIONS) -> D
     """
     finish_loads(spark, root, spec)
     table, day = table_path(root, spec), spec.partition_by
-    before = _sizes(spark, table)
-    parts = {}
-    for folder, sizes in before.items():
-        small = sum(sizes) < SMALL_DAY
-        if len(sizes) > 1 and (small or min(sizes) < SMALL_DAY // 2):
-            parts[folder] = 1 if small else max(1, sum(sizes) // FILE_SIZE)
+    files = table_files(spark, table)
+    before = _sizes(files)
+    several = {folder: sizes for folder, sizes in before.items() if len(sizes) > 1}
+    small = [folder for folder, sizes in several.items() if sum(sizes) < SMALL_DAY]
+    parts = {folder: max(1, sum(sizes) // FILE_SIZE) for folder, sizes in several.items() if folder not in small and min(sizes) < SMALL_DAY // 2}
+    rows = None
     if parts:
         folders = [f"{table}/{folder}" for folder in parts]
         rows = spark.read.schema(spec.stored_schema).option("basePath", table).parquet(*folders)
         n_parts = _by_day(spark, parts, day, "n_parts bigint").withColumnRenamed(day, "_day")
         dealt = rows.select("*", F.col("_metadata.row_index").alias("_row")).join(F.broadcast(n_parts), F.col(day).eqNullSafe(F.col("_day")))
         dealt = dealt.withColumn("_part", F.pmod("_row", "n_parts")).repartition(day, "_part")
-        old = [f"{folder}/{name}" for folder, name, _ in table_files(spark, table) if folder in parts]
-        replace_files(dealt.select(*spec.stored_schema.fieldNames()), table, day, old, jobs._run_folder(root, "compact").rsplit("/", 1)[-1])
-    after = _sizes(spark, table)
+        rows = dealt.select(*spec.stored_schema.fieldNames())
+    if parts or small:
+        stored = T.StructType([field for field in spec.stored_schema if field.name != day])
+        whole = {folder: spark.read.schema(stored).parquet(f"{table}/{folder}").coalesce(1) for folder in small}
+        old = [f"{folder}/{name}" for folder, name, _ in files if folder in parts or folder in whole]
+        replace_files(rows, table, day, old, jobs._run_folder(root, "compact").rsplit("/", 1)[-1], whole)
+    after = _sizes(table_files(spark, table))
     counts = {folder: (len(sizes), len(after[folder])) for folder, sizes in before.items()}
     return _by_day(spark, counts, day, "files_before bigint, files_after bigint")
 
@@ -315,9 +319,9 @@ def compact_payments(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(files, F.col(day).eqNullSafe(F.col("_day"))).drop("_day")
 
 
-def _sizes(spark: SparkSession, table: str) -> dict[str, list[int]]:
+def _sizes(files: list[tuple[str, str, int]]) -> dict[str, list[int]]:
     found: dict[str, list[int]] = {}
-    for folder, _, size in table_files(spark, table):
+    for folder, _, size in files:
         found.setdefault(folder, []).append(size)
     return found
 

@@ -62,6 +62,17 @@ def test_interrupted_compaction_keeps_every_row(spark, monkeypatch, n_moves):
     assert all(r.files_before == r.files_after for r in upkeep.compact(spark, root).collect())
 
 
+def test_small_days_are_merged_without_a_shuffle(spark, monkeypatch):
+    root, taken = new_workspace(spark, "merged-days"), []
+    for i in (1, 2):
+        jobs.stage_transactions(spark, lines(spark, {f"transactions_batch_{i}.csv": [line(operation_id=f"o{i}")]}), root)
+    monkeypatch.setattr(upkeep, "replace_files", lambda *args: taken.append(args))
+    upkeep.compact(spark, root)
+    [(dealt, *_, whole)] = taken
+    assert dealt is None and list(whole) == ["transaction_date=2022-10-01"]
+    assert "Exchange" not in whole["transaction_date=2022-10-01"]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_in_another_notation_are_recovered(spark):
     root = new_workspace(spark, "recover")
     texts = [line(operation_id="a", amount="12.0", transaction_dt="2022-10-01T10:00:00"), line(operation_id="b", amount="12.5"),
