@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most keys in a filter. It has a word for every four keys, 50 MB in all when broadcast.
-FILTERED_KEYS = 4_000_000
+# Most keys in a filter. It has a word for every four keys as far as the words go, 50 MB in all when broadcast.
+FILTERED_KEYS, MOST_WORDS = 8_000_000, 1_000_000
 KEYS_PER_WORD, SET_BITS = 4, 4
 
 
@@ -24,8 +24,8 @@ def _place(key, n_words: int) -> tuple[Column, Column]:
 
 
 def with_likely_keys(rows: DataFrame, keyed: DataFrame, key, n: int) -> DataFrame:
-    """Rows whose ``key`` is in ``keyed``, a table of ``n`` rows, and about one in a hundred others."""
-    word, bits = _place(key, max(1, n // KEYS_PER_WORD))
+    """Rows whose ``key`` is in ``keyed``, a table of ``n`` rows, and about one in a hundred others, or five in a fuller filter."""
+    word, bits = _place(key, max(1, min(MOST_WORDS, n // KEYS_PER_WORD)))
     held = keyed.select(word.alias("_word"), bits.alias("_bits")).groupBy("_word").agg(F.bit_or("_bits").alias("_held"))
     found = rows.withColumns({"_word": word, "_bits": bits}).join(F.broadcast(held), "_word")
     return found.where(F.col("_held").bitwiseAND(F.col("_bits")) == F.col("_bits")).select(*rows.columns)

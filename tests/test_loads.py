@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import folder
 from paymart import jobs
-from paymart.operators import currency, metrics
+from paymart.operators import currency, key_filter, metrics
 from paymart.operators.validate import parse_places
 from paymart.session import new_workspace
 from paymart.sources import inputs, moves, tables
@@ -104,6 +104,12 @@ def test_one_old_row_does_not_bring_back_all_payments(spark, n_batch):
     assert left.count() < 3000
 
 
+def test_a_filter_with_more_keys_than_its_words_were_made_for_drops_most_rows(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "MOST_WORDS", 100)
+    left = {r.id for r in key_filter.with_likely_keys(spark.range(20_000), spark.range(800), ["id"], 800).collect()}
+    assert set(range(800)) <= left and len(left) < 3000
+
+
 def test_the_days_file_holds_computed_values_and_the_mart_published_ones(spark):
     root = new_workspace(spark, "computed-file")
     day = F.lit("2022-10-01").cast("date")
