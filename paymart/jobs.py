@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from paymart.functions import as_date, business_date, previous_day_of
 from paymart.operators.key_filter import FILTERED_KEYS, with_likely_keys
-from paymart.operators.merge import batch_number, merge_order_rows, new_keys, new_rows
+from paymart.operators.merge import batch_number, first_new_rows, new_keys, new_rows
 from paymart.operators.metrics import global_metrics
 from paymart.operators.validate import good_rows, parse_lines, parse_places, rejects
 from paymart.sources.files import first_lines, number_lines
@@ -201,11 +201,10 @@ def plan_good_rows(
     by_day: str | None = None,
 ) -> DataFrame:
     """Fix which of the good batch rows the staged table lacks; writes them under ``run`` or to ``by_day``."""
-    ordered = with_partition_column(merge_order_rows(good, TRANSACTIONS, null_keys), TRANSACTIONS)
     finish_loads(spark, root, TRANSACTIONS)
     # The good rows, read from the written parse, bound what is read of the staged table.
     target = touched_part(staged_rows(spark, root, TRANSACTIONS, prior), good, TRANSACTIONS.partition_by)
-    fresh = new_rows(ordered, target, TRANSACTIONS.key, null_keys)
+    fresh = with_partition_column(first_new_rows(good, target, TRANSACTIONS, null_keys), TRANSACTIONS)
     fresh, day = fresh.select(*PLANNED_SCHEMA.fieldNames()), TRANSACTIONS.partition_by
     if by_day:
         fresh.hint("rebalance", day).write.mode("overwrite").options(**WHOLE_FOLDER).partitionBy(day).parquet(by_day)

@@ -8,6 +8,8 @@ holds it, which equals merging the files one at a time.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +17,12 @@ from paymart.functions.keys import KEY_AMOUNT, has_null_key, key_match, sql_key_
 from paymart.specs import TableSpec
 
 # A folder in front of the name tells apart files of several providers.
-BATCH_PATTERN = r"^(?:.*/)?transactions_batch_([1-9][0-9]*)\.csv$"
+BATCH_PATTERN = r"(?:^|/)transactions_batch_([1-9][0-9]*)\.csv$"
 
 
 def batch_number(file_name, pattern: str = BATCH_PATTERN):
     """Number ``n`` of a batch file name, NULL for other names."""
-    number = F.regexp_extract(file_name, pattern, 1)
-    return F.when(number != F.lit(""), number.try_cast("bigint"))
+    return F.regexp_extract(file_name, pattern, 1).try_cast("bigint")
 
 
 def dedup_per_file(good: DataFrame, columns, file_column: str = "source_file") -> DataFrame:
@@ -98,6 +99,31 @@ def merge_order_rows(good: DataFrame, spec: TableSpec, null_keys: str = "row") -
     return earliest_batch(deduped, spec.key, "batch_no", null_keys)
 
 
+def first_new_rows(good: DataFrame, target: DataFrame, spec: TableSpec, null_keys: str = "row") -> DataFrame:
+    """:func:`new_rows` of :func:`merge_order_rows`, with one shuffle and one sort.
+
+    The target's keys count as batch 0, which comes before every file. Copies of a row within
+    a file follow each other in the sorted rows of a key, so each is compared with the row before it.
+    """
+    key = list(spec.key)
+    rows = good.select(batch_number(F.col("source_file")).alias("batch_no"), "source_file", *spec.columns)
+    held = target.select(F.lit(0).cast("bigint").alias("batch_no"), F.lit(None).cast("string").alias("source_file"), *spec.columns)
+    unmatched = None
+    if null_keys == "sql":
+        unmatched = rows.where(has_null_key(key)).distinct()
+        rows, held = rows.where(~has_null_key(key)), held.where(~has_null_key(key))
+    elif null_keys != "row":
+        raise ValueError(f"null_keys must be 'row' or 'sql', not {null_keys!r}")
+    keyed = with_key_amount(rows.unionByName(held), key)
+    order = ["batch_no", "source_file", "amount"]
+    of_key = Window.partitionBy(*key, KEY_AMOUNT).orderBy(*order)
+    copy = reduce(lambda a, b: a & b, [F.lag(c).over(of_key).eqNullSafe(F.col(c)) for c in order])
+    first = F.min("batch_no").over(of_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    kept = keyed.withColumns({"_first": first, "_copy": copy}).where("batch_no > 0 AND batch_no = _first AND NOT _copy")
+    kept = kept.drop(KEY_AMOUNT, "_first", "_copy")
+    return kept if unmatched is None else kept.unionByName(unmatched)
+
+
 def loadable_files(files: DataFrame, file_column: str = "file_name") -> DataFrame:
     """Batch files with their number and whether they lie before the first gap.
 
